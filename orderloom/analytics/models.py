@@ -16,22 +16,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.config import STANDARD, Conventions
+from orderloom.config import LINE_FIELDS, STANDARD, Conventions
 from orderloom.functions.text import matches
 from orderloom.functions.times import calendar_date, month_number
 from orderloom.operators.records import canonical_cells, header_names
-from orderloom.schemas import LINE, UNIT
+from orderloom.schemas import FILE, LINE, UNIT
 from orderloom.scratch import materialize, scratch_path
+from orderloom.session import spread
 
 FEATURE_SLOTS = 1 << 14
 
 # The header model chooses among so many of the commonest field names.
 MAX_FIELD_NAMES = 200
 
+_SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-4}
+_COLUMN = [*UNIT, "column_number"]
+
+# What a cell tells about its column. Its shape has 9 for each digit and a for each word.
+_CLUES = [
+    "shape",
+    "shape, source",
+    "shape, sheet_kind",
+    "shape, left(cell_value, 1), endswith(cell_value, '0')",
+    "cell_value",
+    "cell_value, source",
+]
+
 
 @dataclass(frozen=True)
 class Scored:
-    """``predictions`` for the held-out rows, and ``metrics`` on them (null where undefined)."""
+    """``predictions`` for the held-out rows, and ``metrics`` on them (``None`` where undefined)."""
 
     predictions: DataFrame
     metrics: dict[str, float | None]
@@ -39,8 +53,8 @@ class Scored:
 
 def _split_by_month(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Earlier lines to train on, and each source's latest month to hold out, with ``features``."""
-    examples = materialize(examples.withColumn("month", month_number("created_at")).drop("created_at"), "examples")
-    inputs = [name for name in examples.columns if name not in ("order_name", "lineitem_id", "month", "label")]
+    inputs = [name for name in examples.columns if name not in (*LINE_FIELDS, "created_at", "label")]
+    examples = materialize(examples.withColumn("month", month_number("created_at")), "examples")
     latest = examples.groupBy("source").agg(F.max("month").alias("latest"))
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=inputs, outputCol="features")
     hashed = hasher.transform(materialize(examples.join(latest, "source"), "examples"))
@@ -65,7 +79,7 @@ def cancellation_risk(lifecycle: DataFrame) -> Scored:
     lines, rate = training.selectExpr("count(*)", "coalesce(avg(label), 0)").first()
     if 0 < rate < 1:
         # A fixed prior on the weights: the penalty fades as the evidence grows.
-        learner = LogisticRegression(regParam=8 / lines, standardization=False, maxIter=25, tol=1e-4)
+        learner = LogisticRegression(regParam=8 / lines, **_SOLVER)
         # Read back, the model is rid of its training summary, which cannot always be sent to tasks.
         path = scratch_path(lifecycle.sparkSession, "model")
         learner.fit(training).save(path)
@@ -82,8 +96,9 @@ def lead_time_forecast(lifecycle: DataFrame) -> Scored:
     """Hours from order to shipment for each shop's newest month, by regression on their logarithm.
 
     Lead times are skewed, so the fit aims at their median, which is what absolute error rewards.
+    The baseline always predicts the median of the training lines.
     """
-    shipped = lifecycle.where("shipped_at >= created_at").withColumn("weekday", F.weekday(calendar_date("created_at")))
+    shipped = lifecycle.where("shipped_at >= created_at").withColumn("day", calendar_date("created_at"))
     examples = shipped.selectExpr(
         *LINE,
         "created_at",
@@ -93,12 +108,12 @@ def lead_time_forecast(lifecycle: DataFrame) -> Scored:
         "gateway",
         "concat_ws(':', shipping_code, product_type) AS handling",
         "string(least(quantity, 4)) AS quantity_band",
-        "string(weekday) AS weekday",
+        "string(weekday(day)) AS weekday",
     )
     training, held_out = _split_by_month(examples)
     lines, median, longest = training.selectExpr("count(*)", "percentile_approx(label, 0.5)", "max(label)").first()
     if lines:
-        learner = LinearRegression(labelCol="log_hours", regParam=2 / lines, standardization=False, maxIter=25, tol=1e-4)
+        learner = LinearRegression(labelCol="log_hours", regParam=2 / lines, **_SOLVER)
         model = learner.fit(training.withColumn("log_hours", F.log1p("label")))
         hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(longest))
         scored = model.transform(held_out).withColumn("predicted_hours", hours)
@@ -117,48 +132,37 @@ def suggest_field_names(grid: DataFrame, conventions: Conventions = STANDARD) ->
     Naive Bayes sees a column as the set of its values and their shapes. Each source's last file
     is held out and named too, to measure how far the suggestions can be trusted.
     """
-    column = [*UNIT, "column_number"]
-    cells = canonical_cells(grid).where("cell_value IS NOT NULL").select(*column, "cell_value").distinct()
-    shape = F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a")
-    slots = f"""explode(array({", ".join(
-        f"pmod(hash({index}, {clue}), {FEATURE_SLOTS})" for index, clue in enumerate(_CLUES)
-    )})) AS slot"""
-    clues = (
-        cells.withColumn("shape", shape)
-        .selectExpr(*column, slots)
-        .distinct()
-        .groupBy(column)
-        .agg(F.collect_list("slot").alias("clues"))
-    )
-    last_files = grid.select("source", "source_file_id").distinct().groupBy("source").agg(F.max("source_file_id").alias("last_file"))
-    columns = (
-        header_names(grid, conventions)
-        .where("in_payload")
-        .hint("shuffle_hash")
-        .join(clues, column)
-        .join(last_files, "source")
-        .select(
-            *column,
-            "field_name",
-            "clues",
-            matches("field_name", r"unnamed(?:_\d+)?").alias("unnamed"),
-            F.expr("source_file_id = last_file AS held_out"),
-        )
-    )
-    hasher = HashingTF(numFeatures=FEATURE_SLOTS, binary=True, inputCol="clues", outputCol="features")
-    columns = hasher.transform(materialize(columns, "columns"))
+    columns = _described_columns(grid, conventions)
     training, asked = columns.where("NOT (unnamed OR held_out)"), columns.where("unnamed OR held_out")
-
-    commonest = training.groupBy("field_name").count().orderBy(F.desc("count"), "field_name").limit(MAX_FIELD_NAMES)
-    names = [row["field_name"] for row in commonest.collect()]
+    commonest = training.groupBy("field_name").count().orderBy(F.desc("count"), "field_name")
+    names = [row["field_name"] for row in commonest.take(MAX_FIELD_NAMES)]
     if names:
         label = F.array_position(F.lit(names), F.col("field_name")) - 1
         model = NaiveBayes(smoothing=0.02).fit(training.withColumn("label", label).where("label >= 0"))
-        scored = model.transform(asked).withColumn("suggested_name", F.get(F.lit(names), F.col("prediction").cast("int")))
+        scored = model.transform(asked).withColumn("suggested_name", F.get(F.lit(names), F.expr("int(prediction)")))
     else:
-        scored = asked.withColumn("suggested_name", F.lit(None).cast("string"))
+        scored = asked.withColumn("suggested_name", F.expr("string(NULL)"))
     accuracy = scored.where("NOT unnamed").selectExpr("avg(int(suggested_name <=> field_name)) AS accuracy")
-    return Scored(scored.select(*column, "field_name", "suggested_name"), accuracy.first().asDict())
+    return Scored(scored.select(*_COLUMN, "field_name", "suggested_name"), accuracy.first().asDict())
 
 
-_CLUES = ["shape", "source, shape", "cell_value", "source, cell_value", "sheet_kind, shape", "shape, left(cell_value, 1), right(cell_value, 1) = '0'"]
+def _described_columns(grid: DataFrame, conventions: Conventions) -> DataFrame:
+    """Each payload column that holds a value, with ``features`` and whether it is unnamed or held out."""
+    # Clues are hashed before they are gathered, which bounds the sets however long a column is.
+    slots = [f"collect_set(pmod(hash({index}, {clue}), {FEATURE_SLOTS}))" for index, clue in enumerate(_CLUES)]
+    clues = (
+        canonical_cells(spread(grid, *UNIT))
+        .where("cell_value IS NOT NULL")
+        .withColumn("shape", F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a"))
+        .groupBy(_COLUMN)
+        .agg(F.expr(f"concat({', '.join(slots)}) AS clues"))
+    )
+    last_files = grid.select(FILE).distinct().groupBy("source").agg(F.expr("max(source_file_id) AS last_file"))
+    columns = (
+        clues.join(header_names(grid, conventions).where("in_payload").hint("merge"), _COLUMN)
+        .join(last_files, "source")
+        .withColumn("unnamed", matches("field_name", r"unnamed(?:_\d+)?"))
+        .selectExpr(*_COLUMN, "field_name", "clues", "unnamed", "source_file_id = last_file AS held_out")
+    )
+    hasher = HashingTF(numFeatures=FEATURE_SLOTS, binary=True, inputCol="clues", outputCol="features")
+    return hasher.transform(materialize(columns, "columns"))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.config import STANDARD, Conventions
-from orderloom.functions.cells import VALUE_ERROR, cell_text, cell_type, is_filled, recovered_text
-from orderloom.functions.sharing import with_struct_fields
+from orderloom.functions.cells import VALUE_ERROR, is_filled, recovered_text
 from orderloom.functions.text import column_letters
 from orderloom.operators.payloads import explode_fields
-from orderloom.operators.records import header_names, tab_headers
+from orderloom.operators.records import explode_cells, header_names, tab_headers, with_cell_value
 from orderloom.operators.running import max_before, with_running
 from orderloom.schemas import FILE, UNIT
 
@@ -18,19 +17,14 @@ _COLUMN = [*UNIT, "column_number"]
 _FIELD = ["source", "sheet_kind", "field_name"]
 
 
-def _cells(grid: DataFrame) -> DataFrame:
-    numbered = grid.selectExpr(*UNIT, "row_number", "posexplode(cells) AS (i, cell)")
-    return numbered.selectExpr(*UNIT, "row_number", "i + 1 AS column_number", "cell")
-
-
 def error_cells(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The cells that read as ``#VALUE!``, with the stored text recovered for each."""
     cell = F.col("cell")
     names = header_names(grid, conventions).select(*_COLUMN, "field_name")
     return (
-        _cells(grid.where(F.array_contains("cells.v", VALUE_ERROR)))
+        explode_cells(grid.where(F.array_contains("cells.v", VALUE_ERROR)))
         .where((cell["t"] == "string") & (cell["v"] == VALUE_ERROR))
-        .join(names.hint("shuffle_hash"), _COLUMN, "left")
+        .join(names.hint("merge"), _COLUMN, "left")
         .select(
             *UNIT,
             F.concat(column_letters(F.col("column_number")), "row_number").alias("cell_ref"),
@@ -43,29 +37,26 @@ def error_cells(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFra
 
 def respelled_values(grid: DataFrame) -> DataFrame:
     """The distinct cells whose canonical value is not their text, each rendered only once."""
-    cell = F.col("cell")
+    distinct = explode_cells(grid.where("row_number > 1")).groupBy("cell").count()
+    as_read = ["cell.t AS cell_tag", "cell.v AS cell_text", "cell.raw AS stored_text"]
     return (
-        _cells(grid.where("row_number > 1"))
-        .groupBy("cell")
-        .agg(F.count("*").alias("cell_count"))
-        .transform(with_struct_fields, F.struct(cell_text(cell).alias("cell_value")))
+        with_cell_value(distinct)
         .where("cell_value IS DISTINCT FROM cell.v")
-        .withColumn("value_type", cell_type(cell, F.col("cell_value")))
-        .selectExpr("cell.t AS cell_tag", "cell.v AS cell_text", "cell.raw AS stored_text", "value_type", "cell_value", "cell_count")
+        .selectExpr(*as_read, "value_type", "cell_value", "count AS cell_count")
     )
 
 
 def column_types(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """The share of each cell type in each field, to find times typed as text or ids as floats."""
     tags = (
-        _cells(grid.where("row_number > 1"))
+        explode_cells(grid.where("row_number > 1"))
         .where(is_filled(F.col("cell")))
         .groupBy(*_COLUMN, F.expr("coalesce(cell.t, 'other') AS cell_tag"))
         .count()
     )
     names = header_names(grid, conventions).where("in_payload").select(*_COLUMN, "field_name")
     counts = (
-        tags.join(names.hint("shuffle_hash"), _COLUMN)
+        tags.join(names.hint("merge"), _COLUMN)
         .groupBy(*_FIELD, "cell_tag")
         .agg(F.expr("sum(count) AS cell_count"), F.expr("count(*) AS file_count"))
     )
@@ -83,7 +74,7 @@ def header_drift(grid: DataFrame, targets: DataFrame, conventions: Conventions =
         tab_headers(grid, conventions)
         .selectExpr(*UNIT, "filter(columns, c -> c.in_payload).name AS names")
         .where("array_size(names) > 0")
-        .join(targets.hint("shuffle_hash"), FILE)
+        .join(targets.hint("merge"), FILE)
         .selectExpr(*UNIT, "source_yyyymm", "struct(source_yyyymm, source_file_id, names) AS tab")
     )
     order = ["source_yyyymm", "source_file_id"]

@@ -38,52 +38,66 @@ def _set_digest(*member: str) -> Column:
     return F.struct("source", *halves)
 
 
+def _contents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file with a digest of its ``content``, and each content with its first file and ``copies``."""
+    files = materialize(lines.groupBy(FILE).agg(_set_digest(*LINE_FIELDS).alias("content")), "contents")
+    first = F.min("source_file_id").alias("source_file_id")
+    return files, files.groupBy("source", "content").agg(first, F.count("*").alias("copies"))
+
+
+def exact_copies(lines: DataFrame) -> DataFrame:
+    """The files that hold just the same lines as another: one row per file, however many copies."""
+    files, contents = _contents(lines)
+    groups = contents.where("copies > 1").selectExpr("content", "source_file_id AS first_file_id", "copies")
+    return files.join(groups, "content").drop("content")
+
+
 def near_duplicates(lines: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of a source's files that share most of their lines, with an estimate of the share.
 
     Exact copies are folded into one content first, so that a large group of them costs nothing
     until its pairs are listed. Contents are compared only if a band of their signatures agrees.
     """
-    copies = materialize(lines.groupBy(FILE).agg(_set_digest(*LINE_FIELDS).alias("content")), "copies")
-    contents = copies.groupBy("source", "content").agg(
-        F.min("source_file_id").alias("source_file_id"), F.count("*").alias("copies")
+    files, contents = _contents(lines)
+    similar = _similar_contents(_signatures(lines.join(contents, FILE))).where(F.col("similarity") >= min_similarity)
+    identical = contents.where("copies > 1").selectExpr("content", "content AS other", "1D AS similarity")
+    ones = similar.unionByName(identical).join(files.withColumnRenamed("source_file_id", "one"), "content")
+    others = files.selectExpr("content AS other", "source_file_id AS another")
+    pair = ["least(one, another) AS file_a", "greatest(one, another) AS file_b"]
+    return (
+        fan_out(ones, others, "other", "one")
+        .where("content != other OR one < another")
+        .selectExpr("source", *pair, "similarity AS similarity_estimate")
     )
-    minima = F.expr(f"array({', '.join(f'min(xxhash64(line, band, {i}))' for i in range(HASHES_PER_BAND))})")
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    minima = ", ".join(f"min(xxhash64(line, band, {index}))" for index in range(HASHES_PER_BAND))
     signatures = (
-        lines.join(contents, FILE)
-        .select("content", F.xxhash64(*LINE_FIELDS).alias("line"))
+        lines.select("content", F.xxhash64(*LINE_FIELDS).alias("line"))
         .withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))"))
         .groupBy("content", "band")
-        .agg(minima.alias("minima"))
+        .agg(F.expr(f"array({minima}) AS minima"))
         .groupBy("content")
         .agg(F.expr("sort_array(collect_list(struct(band, minima))).minima AS bands"))
     )
-    signatures = materialize(signatures, "signatures")
+    return materialize(signatures, "signatures")
 
-    buckets = signatures.selectExpr("content", "explode(bands) AS band").selectExpr(
-        "content", "xxhash64(content.source, band) AS bucket"
-    )
+
+def _similar_contents(signatures: DataFrame) -> DataFrame:
+    bands = signatures.selectExpr("content", "explode(bands) AS band")
+    buckets = bands.selectExpr("content", "xxhash64(content.source, band) AS bucket")
     shared = buckets.groupBy("bucket").count().where("count > 1")
     buckets = materialize(buckets.join(shared, "bucket", "left_semi"), "buckets")
-    candidates = fan_out(buckets, buckets.withColumnRenamed("content", "other"), "bucket", "content")
-    agreeing = "array_size(filter(zip_with(mine, theirs, (a, b) -> a = b), same -> same))"
-    similar = (
-        candidates.where("content < other")
+    agreeing = "array_size(array_remove(zip_with(mine, theirs, (a, b) -> a = b), false))"
+    return (
+        fan_out(buckets, buckets.withColumnRenamed("content", "other"), "bucket", "content")
+        .where("content < other AND content.source = other.source")
         .select("content", "other")
         .distinct()
         .join(signatures.selectExpr("content", "flatten(bands) AS mine"), "content")
         .join(signatures.selectExpr("content AS other", "flatten(bands) AS theirs"), "other")
-        .selectExpr("content", "other", f"{agreeing} / {BANDS * HASHES_PER_BAND} AS similarity_estimate")
-        .where(F.col("similarity_estimate") >= min_similarity)
-    )
-    identical = contents.where("copies > 1").selectExpr("content", "content AS other", "1D AS similarity_estimate")
-
-    ones = similar.unionByName(identical).join(copies.withColumnRenamed("source_file_id", "one"), "content")
-    others = copies.selectExpr("content AS other", "source_file_id AS another")
-    return (
-        fan_out(ones, others, "other", "one")
-        .where("content != other OR one < another")
-        .selectExpr("source", "least(one, another) AS file_a", "greatest(one, another) AS file_b", "similarity_estimate")
+        .selectExpr("content", "other", f"{agreeing} / {BANDS * HASHES_PER_BAND} AS similarity")
     )
 
 

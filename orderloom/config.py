@@ -41,11 +41,14 @@ class KeySpec:
     """The business key of each sheet kind: order and line item, plus the parts given here.
 
     A part is a typed column of the main table or ``source_row_number``. Kinds that ``by_kind``
-    does not name add ``otherwise``.
+    does not name add ``otherwise``. Keys are checked as text but matched with their times parsed;
+    with ``strict`` they are checked parsed too, so a tab with an unparsable key time is rejected
+    rather than inserted again by every reload.
     """
 
     by_kind: Mapping[str, tuple[str, ...]]
     otherwise: tuple[str, ...] = ()
+    strict: bool = False
 
     @property
     def parts(self) -> tuple[str, ...]:

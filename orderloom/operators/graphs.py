@@ -26,11 +26,11 @@ def fan_out(rows: DataFrame, members: DataFrame, key: str, spread_by: str) -> Da
     Adaptive execution judges skew by input size and would leave a large group to a single task.
     So each row takes one of the group's salts, by ``spread_by``, and each member takes all of them.
     """
-    salts = members.groupBy(key).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts"))
-    left = rows.join(salts, key).withColumn("salt", F.pmod(F.xxhash64(spread_by), "salts")).drop("salts")
-    right = members.join(salts, key).withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return left.repartition(tasks, key, "salt").join(right, [key, "salt"]).drop("salt")
+    salts = members.groupBy(key).agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {tasks}) AS salts"))
+    left = rows.join(salts, key).selectExpr("* EXCEPT (salts)", f"pmod(xxhash64({spread_by}), salts) AS salt")
+    right = members.join(salts, key).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
+    return left.repartition(tasks, key, "salt").join(right.hint("merge"), [key, "salt"]).drop("salt")
 
 
 def component_roots(edges: DataFrame, near: str) -> DataFrame:

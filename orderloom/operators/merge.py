@@ -38,11 +38,12 @@ def with_match_key(typed: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
     return typed.withColumn("key", match_key(keys))
 
 
-def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
+def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: bool = False) -> DataFrame:
     """The typed row that each ``key`` of a validated batch ends on.
 
     ``revised`` says that the batch itself changed the key's row on the way. Rows with a null key
-    match nothing, not even each other, so all of them stay.
+    match nothing, not even each other, so all of them stay. ``distinct_hashes`` vouches that no two
+    rows share a hash, as when they were just hashed with their positions, and saves the check.
     """
     rows = with_match_key(promote(accepted), keys).selectExpr(
         *_VALUES,
@@ -50,7 +51,7 @@ def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
         f"struct(key, if(key IS NULL, struct(source, sheet_kind, {_TURN}, raw_payload), NULL)) AS claim",
     )
     values = f"struct({', '.join(_VALUES)})"
-    if _hashes_are_distinct(accepted):
+    if distinct_hashes or accepted.groupBy("row_hash").count().where("count > 1").isEmpty():
         winners = rows.groupBy("claim").agg(
             F.expr(f"max_by({values}, turn) AS row"), F.expr("count(*) > 1 AS revised")
         )
@@ -68,11 +69,6 @@ def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
     return with_match_key(materialize(winners.select("row.*", "revised"), "settled"), keys)
 
 
-def _hashes_are_distinct(staged: DataFrame) -> bool:
-    """True of any batch hashed by this library, since the hash covers the row's position."""
-    return staged.groupBy("row_hash").count().where("count > 1").isEmpty()
-
-
 def upsert(main: DataFrame, settled: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:
     """The whole main table after applying a settled batch."""
     stored_keys = with_match_key(main, keys).select("key").distinct()
@@ -99,14 +95,16 @@ def _inserted(settled: DataFrame, stored_keys: DataFrame, now: datetime) -> Data
     return new_rows.selectExpr(*schemas.MAIN.names)
 
 
-def merge_into(main: Table, accepted: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> None:
+def merge_into(
+    main: Table, accepted: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: bool = False
+) -> None:
     """Upsert a validated batch into a stored table, rewriting only the partitions that change.
 
     A key can be stored under any creation time, so the key columns of the whole table are read
     once. Payloads are read and written only in the partitions that a row enters, leaves or changes
     in; an exact replay writes nothing.
     """
-    settled = settle(accepted, keys)
+    settled = settle(accepted, keys, distinct_hashes=distinct_hashes)
     if not main.create().is_written():
         main.replace(upsert(main.read(), settled, now, keys))
         return

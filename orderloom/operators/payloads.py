@@ -6,7 +6,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from orderloom import schemas
 from orderloom.functions.json_text import all_fields, named_fields
@@ -42,6 +41,5 @@ def _every_field() -> Column:
 
 def promote(staged: DataFrame) -> DataFrame:
     """Add the main table's typed columns. A time that does not parse is null, never an error."""
-    times = [field.name for field in schemas.PROMOTED if field.dataType == TimestampType()]
     texts = with_fields(staged, *schemas.PROMOTED.names)
-    return texts.withColumns({name: parse_sheet_time(name) for name in times})
+    return texts.withColumns({name: parse_sheet_time(name) for name in schemas.PROMOTED_TIMES})

@@ -28,6 +28,9 @@ from orderloom.scratch import materialize
 # A tab meets its header in blocks of so many rows, so that a huge tab spreads over many tasks.
 ROWS_PER_BLOCK = 4096
 
+# The error that an unreadable unit is reported with.
+UNREADABLE_CELL = "unreadable cell"
+
 
 def tab_headers(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """One row per header: the unit, its ``cells`` and its ``columns`` (see ``header_columns``)."""
@@ -55,21 +58,26 @@ def header_names(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFr
     )
 
 
-def canonical_cells(grid: DataFrame) -> DataFrame:
-    """One row per cell below the header, with its ``value_type`` and canonical ``cell_value``."""
-    cells = grid.where("row_number > 1").selectExpr(*UNIT, "row_number", "posexplode(cells) AS (i, cell)")
-    return cells.withColumn("cell_value", _exploded_cell_text()).select(
-        *UNIT,
-        "row_number",
-        F.expr("i + 1 AS column_number"),
-        cell_type(F.col("cell"), F.col("cell_value")).alias("value_type"),
-        "cell_value",
-    )
+def explode_cells(grid: DataFrame) -> DataFrame:
+    """One row per ``cell``, with its ``column_number`` from 1."""
+    numbered = grid.selectExpr(*UNIT, "row_number", "posexplode(cells) AS (i, cell)")
+    return numbered.selectExpr(*UNIT, "row_number", "i + 1 AS column_number", "cell")
+
+
+def with_cell_value(cells: DataFrame) -> DataFrame:
+    """Add the ``value_type`` and the canonical ``cell_value`` of each row's ``cell``."""
+    value_type = cell_type(F.col("cell"), F.col("cell_value")).alias("value_type")
+    return with_struct_fields(cells, _cell_value()).select(*cells.columns, value_type, "cell_value")
 
 
 @cache
-def _exploded_cell_text() -> Column:
-    return cell_text(F.col("cell"))
+def _cell_value() -> Column:
+    return F.struct(cell_text(F.col("cell")).alias("cell_value"))
+
+
+def canonical_cells(grid: DataFrame) -> DataFrame:
+    """One row per cell below the header, with its type and canonical value."""
+    return with_cell_value(explode_cells(grid.where("row_number > 1"))).drop("cell")
 
 
 def data_rows(grid: DataFrame) -> DataFrame:
@@ -77,10 +85,15 @@ def data_rows(grid: DataFrame) -> DataFrame:
     return grid.where("row_number > 1").where(F.exists("cells", is_filled))
 
 
-def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame | None) -> DataFrame:
+def _identity(wanted: DataFrame) -> list[str]:
+    return UNIT if "sheet_kind" in wanted.columns else FILE
+
+
+def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame | None, *shared: Column) -> DataFrame:
     """Data rows with their unit's payload ``fields`` and the columns of its ``wanted`` row.
 
-    ``wanted`` has one row per file or per unit, and the rows of other units are dropped.
+    ``wanted`` has one row per file or per unit, and the rows of other units are dropped. The
+    ``shared`` columns are added too, but computed once per block rather than once per row.
     """
     block = F.expr(f"row_number div {ROWS_PER_BLOCK} AS block")
     fields = tab_headers(grid, conventions).selectExpr(
@@ -92,15 +105,14 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     )
     blocks = grid.where("row_number > 1").select(*UNIT, block).distinct()
     if wanted is not None:
-        blocks = blocks.join(wanted, UNIT if "sheet_kind" in wanted.columns else FILE)
-    # Headers and cells shrink a hundredfold in Parquet, so sizes on disk must not get them
-    # broadcast. Each side that is hashed holds one row per unit or block.
-    blocks = blocks.join(fields.hint("shuffle_hash"), UNIT, "left")
-    blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())"))
+        blocks = blocks.join(wanted, _identity(wanted))
+    # Headers and cells shrink a hundredfold in Parquet, so their size on disk must not get them broadcast.
+    blocks = blocks.join(fields.hint("merge"), UNIT, "left")
+    blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())")).select("*", *shared)
     return (
         data_rows(grid)
         .select("*", block)
-        .join(blocks.hint("shuffle_hash"), [*UNIT, "block"])
+        .join(blocks.hint("merge"), [*UNIT, "block"])
         .withColumnRenamed("row_number", "source_row_number")
     )
 
@@ -133,14 +145,22 @@ def to_staged(
 
     As in ``to_records``, a null payload marks a row with an unreadable cell.
     """
-    keys = UNIT if "sheet_kind" in lineage.columns else FILE
-    rows = _under_headers(grid, conventions, lineage.select(*keys, *schemas.FILE_DETAILS))
-    envelope = {
-        "row_hash": row_hash("entries", unit_entries()),
-        "ingested_at": F.lit(now),
-        "updated_ingestion_at": F.lit(None).cast("timestamp"),
-    }
-    return with_struct_fields(rows, _payload()).withColumns(envelope).selectExpr(*schemas.STAGING.names)
+    shared, hashed = _hash_steps()
+    wanted = lineage.select(*_identity(lineage), *schemas.FILE_DETAILS)
+    envelope = {"row_hash": hashed, "ingested_at": F.lit(now), "updated_ingestion_at": F.expr("timestamp(NULL)")}
+    rows = with_struct_fields(_under_headers(grid, conventions, wanted, shared), _payload())
+    return rows.withColumns(envelope).selectExpr(*schemas.STAGING.names)
+
+
+@cache
+def _hash_steps() -> tuple[Column, Column]:
+    """What is worked out once per unit, and the hash of each row from it."""
+    return unit_entries().alias("unit_entries"), row_hash("entries", "unit_entries")
+
+
+def tally(records: DataFrame) -> DataFrame:
+    """Per unit, its ``row_count`` and whether one of its records ``lacks_payload``."""
+    return records.groupBy(UNIT).agg(F.expr("count(*) AS row_count"), F.expr("any(raw_payload IS NULL) AS lacks_payload"))
 
 
 def unreadable_units(records: DataFrame) -> DataFrame:

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.config import LOAD_KEYS, KeySpec
+from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
 from orderloom.functions.times import parse_sheet_time
 from orderloom.operators.keys import has_blank_part, key_columns
 from orderloom.operators.payloads import with_fields
-from orderloom.schemas import FILE_DETAILS, UNIT
+from orderloom.schemas import FILE_DETAILS, PROMOTED_TIMES, UNIT
 from orderloom.scratch import materialize
 
 
+def _all_parts(specs: Iterable[KeySpec]) -> list[str]:
+    return list(dict.fromkeys(part for keys in specs for part in keys.parts))
+
+
 def with_key_texts(staged: DataFrame, *specs: KeySpec) -> DataFrame:
     """Add the payload fields that the given keys are made of, unparsed."""
-    parts = dict.fromkeys(part for keys in specs for part in keys.parts)
-    return with_fields(staged, *[part for part in parts if part not in schemas.STAGING.names])
+    return with_fields(staged, *[part for part in _all_parts(specs) if part not in schemas.STAGING.names])
 
 
-def _key_groups(texts: DataFrame, keys: KeySpec) -> DataFrame:
+def _key_groups(texts: DataFrame, keys: KeySpec, *measures: str) -> DataFrame:
     """One row per unit and distinct key, with its ``row_count`` and whether it ``is_blank``."""
-    groups = texts.groupBy(*UNIT, *key_columns(keys)).agg(F.expr("count(*) AS row_count"))
+    if keys.strict:
+        texts = texts.withColumns({part: parse_sheet_time(part) for part in keys.parts if part in PROMOTED_TIMES})
+    groups = texts.groupBy(*UNIT, *key_columns(keys)).agg(*map(F.expr, ["count(*) AS row_count", *measures]))
     return groups.withColumn("is_blank", has_blank_part(keys))
 
 
@@ -48,18 +53,25 @@ def unit_rollup(staged: DataFrame) -> DataFrame:
 
 
 def key_gate(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
-    """The ``unit_rollup`` with a verdict. One issue rejects the whole unit and no other."""
-    issues = key_issues(staged, keys).groupBy(UNIT).agg(F.expr("count(*) AS issues"))
-    return (
-        unit_rollup(staged)
-        .join(issues, UNIT, "left")
-        .selectExpr(
-            "* EXCEPT (issues)",
-            "coalesce(issues, 0) AS issue_count",
-            "issues IS NULL AS accepted",
-            "'primary key validation failed: ' || issues || ' issue rows' AS error_message",
-        )
+    """The verdict on each unit. One issue rejects the whole unit and no other.
+
+    ``issue_count`` counts the unit's rows in ``key_issues``, not its data rows. ``lacks_payload``
+    tells that one of the issues is a row without a payload.
+    """
+    groups = _key_groups(with_key_texts(staged, keys), keys, "any(raw_payload IS NULL) AS lacks_payload")
+    units = groups.groupBy(UNIT).agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(int(is_blank) + int(row_count > 1)) AS issue_count"),
+        F.expr("any(lacks_payload) AS lacks_payload"),
     )
+    message = "'primary key validation failed: ' || issue_count || ' issue rows'"
+    return units.selectExpr("*", "issue_count = 0 AS accepted", f"if(issue_count = 0, NULL, {message}) AS error_message")
+
+
+def unit_outcomes(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
+    """What the manifest records of each unit: its ``unit_rollup`` and the gate's ``error_message``."""
+    rejected = key_gate(staged, keys).where("NOT accepted").select(*UNIT, "error_message")
+    return unit_rollup(staged).join(rejected, UNIT, "left")
 
 
 def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -89,24 +101,27 @@ def weak_key_times(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, part: str = "
     An ``unparsed_time`` matches nothing, so every reload inserts the row again. Rows with the
     ``same_instant`` in different spellings collapse into one.
     """
-    texts = with_key_texts(accepted, keys).select(*UNIT, F.expr("source_row_number AS position"), *key_columns(keys))
-    timed = texts.where(F.isnotnull(part)).withColumns({f"{part}_text": F.col(part), part: parse_sheet_time(part)})
+    written = f"{part}_text"
+    timed = (
+        with_key_texts(accepted, keys)
+        .select(*UNIT, F.expr("source_row_number AS position"), *key_columns(keys))
+        .where(F.isnotnull(part))
+        .withColumns({written: F.col(part), part: parse_sheet_time(part)})
+    )
     timed = materialize(timed, "key-times").withColumn("key", F.struct(*UNIT, *keys.parts))
     shared = timed.where(F.isnotnull(part)).groupBy("key").count().where("count > 1")
-    problem = f"CASE WHEN {part} IS NULL THEN 'unparsed_time' WHEN count > 1 THEN 'same_instant' END"
+    problem = f"CASE WHEN {part} IS NULL THEN 'unparsed_time' WHEN count > 1 THEN 'same_instant' END AS problem"
     return (
         timed.join(shared, "key", "left")
-        .selectExpr(
-            *UNIT, "position AS source_row_number", "order_name", "lineitem_id", f"{part}_text", f"{problem} AS problem"
-        )
+        .selectExpr(*UNIT, "position AS source_row_number", *LINE_FIELDS, written, problem)
         .where("problem IS NOT NULL")
     )
 
 
 def compare_keys(staged: DataFrame, choices: Mapping[str, KeySpec]) -> DataFrame:
     """How each candidate key would fare, per source and kind."""
-    texts = with_key_texts(staged, *choices.values())
-    texts = materialize(texts.select(*UNIT, *{part for keys in choices.values() for part in keys.parts}), "key-texts")
+    texts = with_key_texts(staged, *choices.values()).select(*UNIT, *_all_parts(choices.values()))
+    texts = materialize(texts, "key-texts")
     groups = [
         _key_groups(texts, keys).select(*UNIT, F.lit(name).alias("key_choice"), "row_count", "is_blank")
         for name, keys in choices.items()

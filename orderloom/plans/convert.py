@@ -14,6 +14,7 @@ from orderloom.operators import discovery, records
 from orderloom.plans.inputs import LandedWorkbooks
 from orderloom.schemas import FILE, UNIT
 from orderloom.scratch import materialize
+from orderloom.session import spread
 from orderloom.sources import workbooks
 from orderloom.sources.jsonl import export_staged
 
@@ -33,8 +34,9 @@ class Conversion:
 def convert_workbooks(exports: DataFrame, now: datetime, conventions: Conventions = STANDARD) -> Conversion:
     """Convert a table of workbooks (``schemas.WORKBOOKS``); those with other names are ignored."""
     named = exports.where(matches("file_name", conventions.name_pattern))
-    contents = workbooks.spread(named.withColumnRenamed("file_id", "source_file_id"))
-    return _convert(discovery.named_targets(exports, conventions), contents, now, conventions)
+    contents = spread(named, "file_id").withColumnRenamed("file_id", "source_file_id")
+    targets = materialize(discovery.named_targets(exports, conventions), "targets")
+    return _convert(targets, contents, now, conventions)
 
 
 def convert_to_jsonl(
@@ -52,20 +54,17 @@ def _convert(targets: DataFrame, contents: DataFrame, now: datetime, conventions
     staged = materialize(records.to_staged(scan.rows, targets, now, conventions), "records")
     files = scan.tabs.where("tab_position = 0").selectExpr(*FILE, "error AS file_error")
     tabs = scan.tabs.groupBy(UNIT).agg(F.expr("true AS found"), F.expr("min(error) AS tab_error"))
-    counts = staged.groupBy(UNIT).agg(
-        F.expr("count(*) AS rows"),
-        F.expr("if(any(raw_payload IS NULL), 'unreadable cell', NULL) AS cell_error"),
-    )
+    cell_error = F.when(F.col("lacks_payload"), records.UNREADABLE_CELL)
     report = (
         discovery.expected_units(targets, conventions)
         .join(files, FILE, "left")
         .join(tabs, UNIT, "left")
-        .join(counts, UNIT, "left")
-        .withColumn("error_message", F.coalesce("file_error", "tab_error", "cell_error"))
+        .join(records.tally(staged), UNIT, "left")
+        .withColumn("error_message", F.coalesce("file_error", "tab_error", cell_error))
         .selectExpr(
             *UNIT,
             "CASE WHEN error_message IS NOT NULL THEN 'ERROR' WHEN found THEN 'OK' ELSE 'MISS' END AS outcome",
-            "if(error_message IS NULL, coalesce(rows, 0), 0) AS row_count",
+            "if(error_message IS NULL, coalesce(row_count, 0), 0) AS row_count",
             "error_message",
         )
     )

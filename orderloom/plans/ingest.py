@@ -106,14 +106,13 @@ def stage(
     """Replace the staging table with this run's records, check them and return the report."""
     plan, staged = _read(sheets, warehouse.create(), options, reload)
     staged = warehouse.staging.replace(staged).read()
-    verdicts = validation.key_gate(staged, options.keys)
-    return materialize(_report(plan, staged, verdicts, "OK"), "report")
+    return materialize(_report(plan, validation.key_gate(staged, options.keys), "OK"), "report")
 
 
 def merge(warehouse: Warehouse, report: DataFrame, options: RunOptions) -> None:
     """Upsert the staged rows of the sound units into the main table."""
     accepted = validation.accepted_rows(warehouse.staging.read(), report)
-    merge_into(warehouse.main, accepted, options.now, options.keys)
+    merge_into(warehouse.main, accepted, options.now, options.keys, distinct_hashes=True)
 
 
 def record(warehouse: Warehouse, report: DataFrame, options: RunOptions) -> None:
@@ -130,8 +129,7 @@ def rehearse(
     staged = materialize(staged, "records")
     readable = records.without_unreadable_units(staged)
     export_staged(readable, dry_run_folder(warehouse), payloads_are_canonical=True)
-    counts = validation.unit_rollup(staged).withColumn("error_message", F.lit(None).cast("string"))
-    return _report(plan, staged, counts, "DRY")
+    return _report(plan, records.tally(staged).withColumn("error_message", F.lit(None)), "DRY")
 
 
 def dry_run_folder(warehouse: Warehouse) -> str:
@@ -163,11 +161,9 @@ def _read(
     return plan, staged
 
 
-def _report(plan: DataFrame, staged: DataFrame, verdicts: DataFrame, success: str) -> DataFrame:
-    unreadable = records.unreadable_units(staged).withColumn("cell_error", F.lit("unreadable cell"))
-    checks = verdicts.join(unreadable, UNIT, "left").selectExpr(
-        *UNIT, "row_count", "coalesce(cell_error, error_message) AS problem"
-    )
+def _report(plan: DataFrame, verdicts: DataFrame, success: str) -> DataFrame:
+    problem = f"if(lacks_payload, '{records.UNREADABLE_CELL}', error_message) AS problem"
+    checks = verdicts.selectExpr(*UNIT, "row_count", problem)
     return plan.join(checks, UNIT, "left").selectExpr(
         *UNIT,
         *FILE_DETAILS,

@@ -23,7 +23,7 @@ def stage_jsonl(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def load_staged(warehouse: Warehouse, staged: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:
     """Validate a batch, merge its sound units, then record all of them. Returns the verdicts."""
-    verdicts = materialize(validation.key_gate(staged, keys), "verdicts")
+    verdicts = materialize(validation.unit_outcomes(staged, keys), "verdicts")
     merge_into(warehouse.main, validation.accepted_rows(staged, verdicts), now, keys)
     record_verdicts(warehouse, verdicts, now)
     return verdicts

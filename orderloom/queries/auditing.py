@@ -91,6 +91,11 @@ def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.near_duplicates(overlap.file_lines(Dataset(spark, data_dir)["sheet_rows"]))
 
 
+def exact_copy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheets with just the same order lines as another, grouped rather than paired."""
+    return overlap.exact_copies(overlap.file_lines(Dataset(spark, data_dir)["sheet_rows"]))
+
+
 def file_reload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of files that share order lines and so must be reloaded together, in order."""
     data = Dataset(spark, data_dir)

@@ -89,7 +89,7 @@ def record_staged_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after upserting the outcome and row count of every staged tab."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_of(data)
-    record_verdicts(warehouse, materialize(validation.key_gate(data["staging_rows"]), "verdicts"), RUN_TIME)
+    record_verdicts(warehouse, materialize(validation.unit_outcomes(data["staging_rows"]), "verdicts"), RUN_TIME)
     return warehouse.manifest.read()
 
 

@@ -10,6 +10,7 @@ from orderloom.functions import headers
 from orderloom.operators import records
 from orderloom.queries.common import RUN_TIME, targets_of
 from orderloom.schemas import FILE_DETAILS, UNIT
+from orderloom.session import spread
 from orderloom.sources.dataset import Dataset
 
 
@@ -37,7 +38,7 @@ def dedupe_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell below a header as canonical text, a boolean or null."""
-    return records.canonical_cells(_grid(spark, data_dir))
+    return records.canonical_cells(spread(_grid(spark, data_dir), *UNIT, "row_number"))
 
 
 def canonical_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def json_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safe_parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business time of the staged rows as written and as parsed, null if it does not parse."""
-    names = ["created_at", "updated_at", "cancelled_at"]
+    names = schemas.PROMOTED_TIMES
     texts = payloads.with_fields(_staged(spark, data_dir), *names).unpivot(_ROW, names, "field_name", "time_text")
     return texts.where("time_text IS NOT NULL").withColumn("parsed_time", parse_sheet_time("time_text"))
 
@@ -100,6 +102,12 @@ def strict_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.weak_key_times(validation.validated(events))
 
 
+def strict_key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each staged tab if keys were checked as they are matched, with parsed times."""
+    verdicts = validation.key_gate(_staged(spark, data_dir), replace(LOAD_KEYS, strict=True))
+    return verdicts.select(*UNIT, "row_count", "issue_count", "accepted")
+
+
 def key_choice_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the default and the fallback keys would fare on the batch, per source and kind."""
     choices = {"default": DEFAULT_KEYS, "fallback": FALLBACK_KEYS}

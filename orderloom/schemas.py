@@ -47,6 +47,8 @@ PROMOTED = StructType(
     ]
 )
 
+PROMOTED_TIMES = [field.name for field in PROMOTED if field.dataType == TimestampType()]
+
 MAIN = StructType([*STAGING, *PROMOTED])
 
 MANIFEST = StructType(

@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(task_files)
 
 WORKBOOK_EXTENSION = "xlsx"
 
-_INDEX = "_index"
+_INDEX = "_index/files"
 _INDEX_SCHEMA = "path string, file_id string, source string, file_name string, modified_time timestamp"
 
 # Zipped XML is slow to decode, so a task gets far fewer bytes of it than of Parquet.
@@ -83,7 +83,7 @@ def list_landed(spark: SparkSession, root: str) -> DataFrame:
         "modified_time": files["modified_time"],
     }
     if (zone / _INDEX).exists():
-        index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{zone.uri}/{_INDEX}/*.parquet")
+        index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{zone.uri}/{_INDEX}")
         files = files.join(index, "path", "left")
         identity = {name: F.coalesce(index[name], own) for name, own in identity.items()}
     listing = files.select(

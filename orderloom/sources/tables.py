@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,11 @@ DAILY = Layout(("created_date",), _BY_LINE)
 MONTHLY = Layout(("created_month",), (*_ROUTE, *_BY_LINE))
 
 
+def _partition_key(values: Iterable[Column]) -> Column:
+    """One text that names a partition, the null one too: its values as a JSON list."""
+    return F.to_json(F.array(*[value.cast("string") for value in values]))
+
+
 class Table:
     """A table whose rows are ordinary partitioned Parquet under ``<path>/data``.
 
@@ -75,31 +81,27 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, on which filters prune folders."""
-        derived = [StructField(name, _DERIVED[name][0]) for name in self._derived()]
         if self.is_written():
-            stored = StructType([*self.schema, *derived])
-            rows = self.spark.read.schema(stored).parquet(self.data_path)
-            # A folder name cannot tell an empty string from null, but these are never null.
+            # A folder name cannot tell an empty string from null, but required columns are never null.
             required = [field.name for field in self.schema if not field.nullable]
-            return rows.fillna("", [name for name in self.layout.partition_by if name in required])
+            return self._files().fillna("", [name for name in self.layout.partition_by if name in required])
         if self._seed is not None:
-            return self._seed.withColumns(self._derived())
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in [*self.schema, *derived]]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self._seed.withColumns(self._derived)
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self.spark.range(0).selectExpr(*nulls).withColumns(self._derived).limit(0)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those in the partitions with the given keys."""
+        """The table's rows, or only those in the folders with the given partition keys."""
         rows = self.scan()
         if partitions is not None:
             listed = ",".join(f"X'{key.encode().hex()}'" for key in partitions) or "NULL"
-            rows = rows.withColumn("_key", self.partition_key()).where(f"binary(_key) IN ({listed})")
+            key = _partition_key(map(F.col, self.layout.partition_by))
+            rows = rows.withColumn("_key", key).where(f"binary(_key) IN ({listed})")
         return rows.selectExpr(*self.schema.names)
 
     def partition_key(self) -> Column:
-        """The partition that a row belongs in, as a JSON list of its partition values."""
-        derived = self._derived()
-        values = [derived.get(name, F.col(name)).cast("string") for name in self.layout.partition_by]
-        return F.to_json(F.array(*values))
+        """The partition that a row of the table's schema belongs in."""
+        return _partition_key(self._derived.get(name, F.col(name)) for name in self.layout.partition_by)
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content. They must not be read from this table's own files."""
@@ -150,9 +152,7 @@ class Table:
         if not partitions:
             return
         view = f"table_{uuid4().hex}"
-        derived = [StructField(name, _DERIVED[name][0]) for name in self._derived()]
-        stored = self.spark.read.schema(StructType([*self.schema, *derived])).parquet(self.data_path)
-        stored.createTempView(view)
+        self._files().createTempView(view)
         names = self.layout.partition_by
         spec = ", ".join(f"{name} = :{name}" for name in names)
         nulls = ", ".join("NULL" for name in self.schema.names if name not in names)
@@ -163,6 +163,11 @@ class Table:
         finally:
             self.spark.catalog.dropTempView(view)
 
+    def _files(self) -> DataFrame:
+        derived = [StructField(name, _DERIVED[name][0]) for name in self._derived]
+        return self.spark.read.schema(StructType([*self.schema, *derived])).parquet(self.data_path)
+
+    @cached_property
     def _derived(self) -> dict[str, Column]:
         names = [name for name in self.layout.partition_by if name not in self.schema.names]
         return {name: _DERIVED[name][1]("created_at") for name in names}
@@ -179,7 +184,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, *, dynamic: bool = False) -> None:
         partition_by, cluster_by = self.layout.partition_by, self.layout.cluster_by
-        rows = self._checked(rows).withColumns(self._derived())
+        rows = self._checked(rows).withColumns(self._derived)
         if cluster_by:
             # Unlike a repartition, a rebalance splits a hot partition over several tasks.
             rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)

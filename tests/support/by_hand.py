@@ -58,7 +58,7 @@ _RENDER = {
     "decimal": lambda text: f"{Context(prec=999).normalize(Decimal(_number(text)))}",
     "bool": lambda text: {"true": True, "false": False}[text],
     "date": lambda text: f"{date.fromisoformat(text)}",
-    "datetime": lambda text: datetime.fromisoformat(text[:10] + text[10] + text[11:]).isoformat(" ")[:19],
+    "datetime": lambda text: datetime.fromisoformat(f"{text[:10]}T{text[11:]}").isoformat(" ")[:19],
 }
 
 

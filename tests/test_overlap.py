@@ -1,8 +1,10 @@
 """Files that share lines, against comparing every pair of files."""
 
 import math
-from itertools import combinations
+import random
+from itertools import combinations, pairwise
 
+from orderloom.operators import graphs
 from orderloom.queries import auditing
 from tests.support import by_hand
 from tests.support.samples import assert_same_rows, rows_of
@@ -54,6 +56,17 @@ def test_reload_cascade(spark, sample):
     assert_same_rows(auditing.reload_cascade(spark, sample.folder), expected)
 
 
+def test_exact_copies(spark, sample):
+    lines = lines_by_file(sample)
+    expected = [
+        {"source": source, "source_file_id": file_id, "first_file_id": min(files)[1], "copies": len(files)}
+        for files in by_hand.grouped(lines, lambda file: (file[0], frozenset(lines[file]))).values()
+        for source, file_id in files
+        if len(files) > 1
+    ]
+    assert_same_rows(auditing.exact_copy_files(spark, sample.folder), expected)
+
+
 def test_near_duplicates(spark, sample):
     lines = lines_by_file(sample)
     pairs = [(a, b) for a, b in combinations(sorted(lines), 2) if a[0] == b[0]]
@@ -65,3 +78,27 @@ def test_near_duplicates(spark, sample):
     close = {pair for pair, similarity in truth.items() if similarity >= 0.8}
     assert len(close - set(found)) <= math.ceil(0.05 * len(close))
     assert all(truth[pair] < 1 for pair in close - set(found))
+
+
+def test_components_that_no_single_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "NODES_PER_CONTRACTION", 2)
+    nodes = random.Random(1).sample([f"n{number:02}" for number in range(24)], 24)
+    chains = [nodes[:16], nodes[16:]]
+    edges = sorted(("shop", max(pair), min(pair)) for chain in chains for pair in pairwise(chain))
+    roots = graphs.component_roots(spark.createDataFrame(edges, "source string, node string, parent string"), "source")
+    assert_same_rows(roots, [{"node": node, "parent": min(chain)} for chain in chains for node in sorted(chain)[1:]])
+
+
+def test_paths_through_a_large_clique_and_down_a_long_chain(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(graphs, "MAX_PATHS_PER_PAIR", 2)
+    cliques = [(0, 5), range(1, 21), *pairwise(range(20, 29)), (22, 25)]
+    members = [(clique, node) for clique, nodes in enumerate(cliques) for node in nodes]
+    links = [pair for nodes in cliques for pair in combinations(nodes, 2)]
+    expected = [
+        {"origin": origin, "node": node, "hops": hops}
+        for origin in range(29)
+        for node, hops in distances(origin, links).items()
+        if hops
+    ]
+    assert_same_rows(graphs.reachable_later(spark.createDataFrame(members, "clique int, node int")), expected)

@@ -1,4 +1,4 @@
-"""Streaming jobs end in the same state however their input is ordered, cut and restarted."""
+"""Streaming jobs that have caught up with a table, against the same work done in one go."""
 
 from operator import itemgetter
 
