@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup
 
 # Once no basket has more candidates left than this, their 255 or fewer subsets are counted at once.
 FEW_CANDIDATES = 8
@@ -26,10 +27,10 @@ def frequent_sku_sets(main: DataFrame, min_baskets: int = 3, min_percent: int =
     items = materialize(items.dropna().distinct(), "basket-items")
     shops = items.groupBy("source").agg(F.expr("count(DISTINCT order_name) AS baskets"))
     shops = shops.withColumn("needed", F.expr(f"greatest({min_baskets}, (baskets * {min_percent} + 99) div 100)"))
-    frequent = items.groupBy("source", "sku").count().join(shops, "source").where("count >= needed")
+    frequent = items.groupBy("source", "sku").count().join(as_lookup(shops), "source").where("count >= needed")
     # Only frequent SKUs are gathered, and a shop has few of those however large an order is.
     baskets = (
-        items.join(frequent, ["source", "sku"])
+        items.join(as_lookup(frequent), ["source", "sku"])
         .groupBy(*_SHOP, "order_name")
         .agg(F.expr("sort_array(collect_list(sku)) AS candidates"))
         .withColumn("prefix", F.expr("CAST(array() AS array<string>)"))
@@ -66,7 +67,7 @@ def _extend(rows: DataFrame, additions: DataFrame) -> DataFrame:
     """Move each candidate that proved frequent into the prefix; the others cannot help any more."""
     proven = additions.groupBy("source", "prefix").agg(F.expr("collect_list(added[0]) AS proven"))
     return (
-        rows.join(proven, ["source", "prefix"])
+        rows.join(as_lookup(proven), ["source", "prefix"])
         .withColumn("candidates", F.array_intersect("candidates", "proven"))
         .selectExpr("*", "posexplode(candidates) AS (i, sku)")
         .selectExpr(

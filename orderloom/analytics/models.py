@@ -22,7 +22,7 @@ from orderloom.functions.times import calendar_date, month_number
 from orderloom.operators.records import canonical_cells, header_names
 from orderloom.schemas import FILE, LINE, UNIT
 from orderloom.scratch import materialize, scratch_path
-from orderloom.session import spread
+from orderloom.skew import as_lookup, spread
 
 FEATURE_SLOTS = 1 << 14
 
@@ -57,7 +57,7 @@ def _split_by_month(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     examples = materialize(examples.withColumn("month", month_number("created_at")), "examples")
     latest = examples.groupBy("source").agg(F.max("month").alias("latest"))
     hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=inputs, outputCol="features")
-    hashed = hasher.transform(materialize(examples.join(latest, "source"), "examples"))
+    hashed = hasher.transform(materialize(examples.join(as_lookup(latest), "source"), "examples"))
     return hashed.where("month < latest"), hashed.where("month = latest")
 
 
@@ -151,7 +151,7 @@ def _described_columns(grid: DataFrame, conventions: Conventions) -> DataFrame:
     # Clues are hashed before they are gathered, which bounds the sets however long a column is.
     slots = [f"collect_set(pmod(hash({index}, {clue}), {FEATURE_SLOTS}))" for index, clue in enumerate(_CLUES)]
     clues = (
-        canonical_cells(spread(grid, *UNIT))
+        canonical_cells(spread(grid, *UNIT, "row_number"))
         .where("cell_value IS NOT NULL")
         .withColumn("shape", F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a"))
         .groupBy(_COLUMN)
@@ -160,7 +160,7 @@ def _described_columns(grid: DataFrame, conventions: Conventions) -> DataFrame:
     last_files = grid.select(FILE).distinct().groupBy("source").agg(F.expr("max(source_file_id) AS last_file"))
     columns = (
         clues.join(header_names(grid, conventions).where("in_payload").hint("merge"), _COLUMN)
-        .join(last_files, "source")
+        .join(as_lookup(last_files), "source")
         .withColumn("unnamed", matches("field_name", r"unnamed(?:_\d+)?"))
         .selectExpr(*_COLUMN, "field_name", "clues", "unnamed", "source_file_id = last_file AS held_out")
     )

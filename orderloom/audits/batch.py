@@ -13,6 +13,7 @@ from orderloom.operators.merge import with_match_key
 from orderloom.operators.payloads import explode_fields, promote
 from orderloom.schemas import LOAD_ORDER, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup, distinct_keys
 
 
 def contested_keys(accepted: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
@@ -42,7 +43,7 @@ def _both_sides(accepted: DataFrame, main: DataFrame, keys: KeySpec) -> tuple[Da
     columns = ["key", "row_hash", "raw_payload"]
     staged = with_match_key(promote(accepted), keys).select(*UNIT, "source_row_number", *columns)
     staged = materialize(staged, "keyed-batch")
-    stored = with_match_key(main, keys).join(staged.select("key").distinct(), "key", "left_semi")
+    stored = with_match_key(main, keys).join(distinct_keys(staged, "key"), "key", "left_semi")
     return staged, stored.select(columns)
 
 
@@ -99,7 +100,7 @@ def field_changes(accepted: DataFrame, main: DataFrame, keys: KeySpec = LOAD_KEY
     )
     field = ["key", "new_rows", "old_rows", "field_name"]
     values = (
-        explode_fields(payloads.join(differing, "key"))
+        explode_fields(payloads.join(as_lookup(differing), "key"))
         .where("field_value IS NOT NULL")
         .groupBy(*field, "field_value")
         .agg(*both_counts)

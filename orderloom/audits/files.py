@@ -11,6 +11,7 @@ from orderloom.operators.discovery import rejection_reason, select_targets
 from orderloom.operators.manifest import latest_state
 from orderloom.operators.running import max_before, min_after, position, with_running
 from orderloom.schemas import FILE
+from orderloom.skew import as_lookup
 
 VERSION = ["source", "file_id", "modified_time"]
 
@@ -27,7 +28,7 @@ def rejected_files(listing: DataFrame, conventions: Conventions = STANDARD) -> D
         .where("reason IS NOT NULL")
         .distinct()
         .withColumn("month_hint", F.regexp_substr("file_name", F.lit(r"(?<!\d)\d{6}(?!\d)")))
-        .join(covered, ["source", "month_hint"], "left")
+        .join(as_lookup(covered), ["source", "month_hint"], "left")
         .fillna(False, ["month_has_target"])
         .select("file_id", "source", "file_name", "reason", "month_hint", "month_has_target")
     )

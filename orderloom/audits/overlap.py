@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import LINE_FIELDS, STANDARD, Conventions
-from orderloom.operators.graphs import component_roots, fan_out, reachable_later
+from orderloom.operators.graphs import component_roots, reachable_later
 from orderloom.operators.records import pick_fields
 from orderloom.operators.running import position, with_running
 from orderloom.schemas import FILE, LINE
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup, distinct_keys, fan_out
 
 # MinHash signatures of 256 values. Files with similarity 0.8 share a band 99.7% of the time, and
 # an estimate of 0.73 lies about three standard errors below 0.8 and over four above 0.6.
@@ -28,7 +29,7 @@ def file_lines(grid: DataFrame, targets: DataFrame | None = None, conventions: C
     wanted = None if targets is None else targets.select(*FILE, "source_yyyymm")
     picked = pick_fields(grid.where("sheet_kind = 'order'"), LINE_FIELDS, wanted, conventions)
     picked = materialize(picked.drop("sheet_kind", "source_row_number").distinct(), "file-lines")
-    unreadable = picked.where("NOT readable").select(FILE).distinct()
+    unreadable = distinct_keys(picked.where("NOT readable"), *FILE)
     return picked.dropna().join(unreadable, FILE, "left_anti").drop("readable")
 
 
@@ -88,7 +89,7 @@ def _similar_contents(signatures: DataFrame) -> DataFrame:
     bands = signatures.selectExpr("content", "explode(bands) AS band")
     buckets = bands.selectExpr("content", "xxhash64(content.source, band) AS bucket")
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    buckets = materialize(buckets.join(shared, "bucket", "left_semi"), "buckets")
+    buckets = materialize(buckets.join(as_lookup(shared), "bucket", "left_semi"), "buckets")
     agreeing = "array_size(array_remove(zip_with(mine, theirs, (a, b) -> a = b), false))"
     return (
         fan_out(buckets, buckets.withColumnRenamed("content", "other"), "bucket", "content")
@@ -105,7 +106,7 @@ def reload_groups(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """Every target file with the group of files that shared lines tie it to, and its turn there."""
     holders = lines.groupBy(LINE).agg(F.min("source_file_id").alias("parent"), F.count("*").alias("files"))
     edges = (
-        lines.join(holders.where("files > 1"), LINE)
+        lines.join(as_lookup(holders.where("files > 1")), LINE)
         .selectExpr("source", "source_file_id AS node", "parent")
         .where("node != parent")
         .distinct()
@@ -117,7 +118,7 @@ def reload_groups(lines: DataFrame, targets: DataFrame) -> DataFrame:
     sizes = roots.groupBy(F.expr("parent AS group_id")).agg(F.expr("count(*) + 1 AS group_size"))
     return (
         with_running(files, ["group_id"], ["source_yyyymm", "source_file_id"], reload_position=position())
-        .join(sizes, "group_id", "left")
+        .join(as_lookup(sizes), "group_id", "left")
         .fillna(1, ["group_size"])
         .select(*FILE, "group_id", "group_size", "reload_position")
     )
@@ -130,7 +131,7 @@ def reload_cascade(lines: DataFrame) -> DataFrame:
     """
     holders = lines.groupBy(LINE).agg(_set_digest("source_file_id").alias("clique"), F.count("*").alias("files"))
     members = (
-        lines.join(holders.where("files > 1"), LINE)
+        lines.join(as_lookup(holders.where("files > 1")), LINE)
         .select("clique", F.struct("source", "source_yyyymm", "source_file_id").alias("node"))
         .distinct()
     )

@@ -14,6 +14,7 @@ from orderloom.operators.discovery import required_tabs
 from orderloom.operators.records import pick_fields
 from orderloom.schemas import FILE, LINE, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup, distinct_keys
 
 EVENT_KINDS = ["shipping", "cancel", "expired"]
 
@@ -49,14 +50,14 @@ def stale_rows(
     """
     picked = pick_fields(grid, LINE_FIELDS, targets.select(FILE), conventions)
     picked = materialize(picked.select(*UNIT, *LINE_FIELDS, "readable").distinct(), "sheet-lines")
-    unreadable = picked.where("NOT readable").select(UNIT).distinct()
+    unreadable = distinct_keys(picked.where("NOT readable"), *UNIT)
     judged = required_tabs(targets, tabs, conventions).where("found").join(unreadable, UNIT, "left_anti")
     present = picked.join(unreadable, UNIT, "left_anti")
     anywhere = present.selectExpr(*LINE, "sheet_kind", "true AS found_elsewhere").distinct()
     return (
-        main.join(judged, UNIT, "left_semi")
+        main.join(as_lookup(judged), UNIT, "left_semi")
         .join(picked, [*UNIT, *LINE_FIELDS], "left_anti")
-        .join(anywhere, [*LINE, "sheet_kind"], "left")
+        .join(as_lookup(anywhere), [*LINE, "sheet_kind"], "left")
         .fillna(False, ["found_elsewhere"])
         .select(*UNIT, "source_row_number", *LINE_FIELDS, "row_hash", "found_elsewhere")
     )
@@ -71,7 +72,7 @@ def orphan_events(main: DataFrame) -> DataFrame:
         .groupBy(*LINE, "sheet_kind")
         .agg(F.expr("count(*) AS row_count"), F.expr("min(source_yyyymm) AS first_month"))
         .join(lines, LINE, "left_anti")
-        .join(orders, ["source", "order_name"], "left")
+        .join(as_lookup(orders), ["source", "order_name"], "left")
         .fillna(False, ["order_known"])
         .select("source", "sheet_kind", *LINE_FIELDS, "row_count", "first_month", "order_known")
     )

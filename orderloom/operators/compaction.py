@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions.json_text import named_fields
 from orderloom.functions.sharing import with_struct_fields
+from orderloom.skew import as_lookup
 
 
 def compact(main: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def compact(main: DataFrame) -> DataFrame:
     preferred = ["ingested_at", "row_hash"]
     columns = [*preferred, *(name for name in schemas.MAIN.names if name not in preferred)]
     return (
-        rows.join(latest, ["subject", "version"])
+        rows.join(as_lookup(latest), ["subject", "version"])
         .groupBy("subject", "source_row_number", "group_rows")
         .agg(F.min(F.struct(*columns)).alias("kept"))
         .selectExpr(*[f"kept.{name}" for name in schemas.MAIN.names], "subject.updated_at_text", "group_rows")

@@ -1,4 +1,4 @@
-"""Graph steps over files that share order lines: components, reachability and salted fan-out."""
+"""Graph steps over files that share order lines: components and reachability."""
 
 from __future__ import annotations
 
@@ -9,30 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup, fan_out
 
 # A task contracts at most so many nodes at a time.
 NODES_PER_CONTRACTION = 500_000
 
-# In a fan-out, a key gets one more salt for every so many rows that it fans out to.
-ROWS_PER_SALT = 256
-
 # Doubling path lengths may try at most so many paths per pair that is known already.
 MAX_PATHS_PER_PAIR = 16
 
 
-def fan_out(rows: DataFrame, members: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join ``rows`` to the ``members`` with the same ``key``, where the output dwarfs the input.
-
-    Adaptive execution judges skew by input size and would leave a large group to a single task.
-    So each row takes one of the group's salts, by ``spread_by``, and each member takes all of them.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = members.groupBy(key).agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {tasks}) AS salts"))
-    left = rows.join(salts, key).selectExpr("* EXCEPT (salts)", f"pmod(xxhash64({spread_by}), salts) AS salt")
-    right = members.join(salts, key).selectExpr("* EXCEPT (salts)", "explode(sequence(0, salts - 1)) AS salt")
-    return left.repartition(tasks, key, "salt").join(right.hint("merge"), [key, "salt"]).drop("salt")
-
-
 def component_roots(edges: DataFrame, near: str) -> DataFrame:
     """For every ``node`` with an edge the smallest node of its component, as ``parent``.
 
@@ -83,12 +68,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     links = _both_ways(edges)
-    least = links.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS parent"))
+    least = as_lookup(links.groupBy("node").agg(F.expr("least(node, min(neighbour)) AS parent")))
     return links.where("neighbour > node").join(least, "node").selectExpr("neighbour AS node", "parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.expr("min(parent) AS least"))
+    least = as_lookup(edges.groupBy("node").agg(F.expr("min(parent) AS least")))
     moved = edges.join(least, "node").selectExpr("explode(array(node, parent)) AS node", "least AS parent")
     return moved.where("node != parent").distinct()
 

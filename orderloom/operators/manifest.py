@@ -15,7 +15,7 @@ _STATE = ["drive_modified_time", "status", "last_ingested_at", "row_count", "err
 
 
 def rows_of_files(manifest: DataFrame, targets: DataFrame) -> DataFrame:
-    """The manifest rows of the given files, of which there must be one row each."""
+    """The manifest rows of the given files."""
     return manifest.join(targets.select(FILE), FILE, "left_semi")
 
 

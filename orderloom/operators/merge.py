@@ -24,6 +24,7 @@ from orderloom.config import LOAD_KEYS, KeySpec
 from orderloom.operators.keys import match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup, distinct_keys
 from orderloom.sources.tables import Table
 
 _AUDIT_TIMES = ["ingested_at", "updated_ingestion_at"]
@@ -58,10 +59,10 @@ def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: b
     else:
         # An equal hash changes nothing, so a key ends on the first row of its last run of them.
         last = rows.groupBy("claim").agg(F.expr("max_by(row_hash, turn) AS last_hash"))
-        others = rows.join(last, "claim").where("row_hash != last_hash")
+        others = rows.join(as_lookup(last), "claim").where("row_hash != last_hash")
         before_run = others.groupBy("claim").agg(F.expr("max(turn) AS last_other"))
         winners = (
-            rows.join(before_run, "claim", "left")
+            rows.join(as_lookup(before_run), "claim", "left")
             .where("last_other IS NULL OR turn > last_other")
             .groupBy("claim")
             .agg(F.expr(f"min_by({values}, turn) AS row"), F.expr("count(last_other) > 0 AS revised"))
@@ -71,7 +72,7 @@ def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: b
 
 def upsert(main: DataFrame, settled: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:
     """The whole main table after applying a settled batch."""
-    stored_keys = with_match_key(main, keys).select("key").distinct()
+    stored_keys = distinct_keys(with_match_key(main, keys), "key")
     return _updated(main, settled, now, keys).unionByName(_inserted(settled, stored_keys, now))
 
 

@@ -24,6 +24,7 @@ from orderloom.functions.json_text import json_object
 from orderloom.functions.sharing import bind, with_struct_fields
 from orderloom.schemas import FILE, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import distinct_keys
 
 # A tab meets its header in blocks of so many rows, so that a huge tab spreads over many tasks.
 ROWS_PER_BLOCK = 4096
@@ -164,7 +165,7 @@ def tally(records: DataFrame) -> DataFrame:
 
 
 def unreadable_units(records: DataFrame) -> DataFrame:
-    return records.where("raw_payload IS NULL").select(UNIT).distinct()
+    return distinct_keys(records.where("raw_payload IS NULL"), *UNIT)
 
 
 def without_unreadable_units(records: DataFrame) -> DataFrame:

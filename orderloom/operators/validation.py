@@ -15,6 +15,7 @@ from orderloom.operators.keys import has_blank_part, key_columns
 from orderloom.operators.payloads import with_fields
 from orderloom.schemas import FILE_DETAILS, PROMOTED_TIMES, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup
 
 
 def _all_parts(specs: Iterable[KeySpec]) -> list[str]:
@@ -112,7 +113,7 @@ def weak_key_times(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, part: str = "
     shared = timed.where(F.isnotnull(part)).groupBy("key").count().where("count > 1")
     problem = f"CASE WHEN {part} IS NULL THEN 'unparsed_time' WHEN count > 1 THEN 'same_instant' END AS problem"
     return (
-        timed.join(shared, "key", "left")
+        timed.join(as_lookup(shared), "key", "left")
         .selectExpr(*UNIT, "position AS source_row_number", *LINE_FIELDS, written, problem)
         .where("problem IS NOT NULL")
     )

@@ -14,7 +14,7 @@ from orderloom.operators import discovery, records
 from orderloom.plans.inputs import LandedWorkbooks
 from orderloom.schemas import FILE, UNIT
 from orderloom.scratch import materialize
-from orderloom.session import spread
+from orderloom.skew import spread
 from orderloom.sources import workbooks
 from orderloom.sources.jsonl import export_staged
 
@@ -44,7 +44,7 @@ def convert_to_jsonl(
 ) -> Conversion:
     """Convert landed workbooks and export the rows as JSON lines, replacing an earlier export."""
     targets = landed.targets(conventions)
-    conversion = _convert(targets, landed.contents(targets.select(FILE)), now, conventions)
+    conversion = _convert(targets, landed.locate(targets.select(FILE)), now, conventions)
     export_staged(conversion.rows, folder, payloads_are_canonical=True)
     return conversion
 

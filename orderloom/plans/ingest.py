@@ -21,6 +21,7 @@ from orderloom.operators.merge import merge_into
 from orderloom.plans.inputs import Spreadsheets
 from orderloom.schemas import FILE_DETAILS, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import distinct_keys
 from orderloom.sources.jsonl import export_staged
 from orderloom.sources.tables import Warehouse
 
@@ -82,7 +83,7 @@ def plan_units(
     targets = options.scope.apply(sheets.targets(options.conventions))
     inspection = sheets.inspect(targets)
     if reload is not None:
-        stored = stored.join(reload.select(UNIT).distinct(), UNIT, "left_anti")
+        stored = stored.join(distinct_keys(reload, *UNIT), UNIT, "left_anti")
     units = discovery.required_tabs(targets, inspection.tabs, options.conventions)
     outcome = f"""CASE WHEN message IS NOT NULL THEN 'ERROR'
                        WHEN NOT found THEN 'MISS'

@@ -97,19 +97,19 @@ class LandedWorkbooks:
     def targets(self, conventions: Conventions) -> DataFrame:
         return named_targets(self.files.where(F.col("extension") == landing.WORKBOOK_EXTENSION), conventions)
 
-    def contents(self, wanted: DataFrame) -> DataFrame:
-        """The rows of ``wanted``, one per file, with that file's bytes."""
+    def locate(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``wanted``, one per file, with that file's path and ready to be scanned."""
         paths = self.files.selectExpr("source", "file_id AS source_file_id", "file_path", "size_bytes")
-        return landing.with_content(wanted.join(paths, FILE))
+        return landing.share_out(wanted.join(paths, FILE))
 
     def inspect(self, targets: DataFrame) -> Inspection:
-        tabs = materialize(workbooks.list_tabs(self.contents(targets.select(FILE))), "tabs")
+        tabs = materialize(workbooks.list_tabs(self.locate(targets.select(FILE))), "tabs")
         failures = tabs.where("NOT readable").selectExpr("source_file_id", "error AS message")
         return Inspection(tabs.select(*FILE, "title").distinct(), failures)
 
     def export(self, units: DataFrame, conventions: Conventions) -> Export:
         wanted = units.groupBy(FILE).agg(F.collect_set("sheet_kind").alias("kinds"))
-        scan = workbooks.read_grid(self.contents(wanted), conventions)
+        scan = workbooks.read_grid(self.locate(wanted), conventions)
         failures = scan.tabs.where("error IS NOT NULL").selectExpr(
             *FILE, "sheet_kind AS broken_kind", "tab_position", "'failed to read tab: ' || error AS message"
         )

@@ -10,7 +10,7 @@ from orderloom.functions import headers
 from orderloom.operators import records
 from orderloom.queries.common import RUN_TIME, targets_of
 from orderloom.schemas import FILE_DETAILS, UNIT
-from orderloom.session import spread
+from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     # Split the partitions of a hot key even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cells and JSON cost much more CPU than their compressed size suggests.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
     "spark.sql.files.openCostInBytes": "512KB",
     # A sketch per payload field means a few hundred groups; keep them out of the sort fallback.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
@@ -23,9 +23,3 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
-
-
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Share out a scan that has too few splits to keep every core busy; a large one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, *columns)

@@ -1 +1,9 @@
 """Readers and writers: stored tables, landed workbooks, JSON lines and fetched value grids."""
+
+from pyspark import cloudpickle
+
+from orderloom.sources import task_files, xlsx
+
+# The only two modules that run inside tasks travel with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(task_files)
+cloudpickle.register_pickle_by_value(xlsx)

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
 from orderloom import schemas
-from orderloom.functions.json_text import (
-    canonical_json,
-    json_entry,
-    json_string,
-    json_type,
-    parse_document,
-)
+from orderloom.functions.json_text import canonical_json, json_entry, json_string, json_type, parse_document
 from orderloom.functions.sharing import bind, with_struct_fields
 from orderloom.functions.text import matches
 from orderloom.functions.times import format_iso_time, parse_iso_time
 from orderloom.scratch import materialize
+from orderloom.skew import as_lookup
 from orderloom.sources.landing import write_files
 from orderloom.storage import Location
 
@@ -165,5 +160,5 @@ def load_lines(lines: DataFrame) -> LoadedLines:
         .groupBy("jsonl_name")
         .agg(F.count("*").alias("bad_lines"), F.min("reason").alias("reason"))
     )
-    rows = judged.where("verdict = 'good'").join(rejected, "jsonl_name", "left_anti")
+    rows = judged.where("verdict = 'good'").join(as_lookup(rejected), "jsonl_name", "left_anti")
     return LoadedLines(rows.selectExpr(*schemas.STAGING.names), rejected)

@@ -7,19 +7,16 @@ Files that ``land_workbooks`` wrote keep the id, name and time they came with, t
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from orderloom.functions.text import matches
 from orderloom.scratch import materialize
 from orderloom.sources import task_files
 from orderloom.storage import Location
 
-# The helpers travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(task_files)
-
 WORKBOOK_EXTENSION = "xlsx"
 
 _INDEX = "_index/files"
@@ -95,12 +92,11 @@ def list_landed(spark: SparkSession, root: str) -> DataFrame:
     return materialize(listing, "landed-files")
 
 
-def with_content(files: DataFrame) -> DataFrame:
-    """Add the ``content`` of the listed files. Only their paths are shuffled to share out the work."""
+def share_out(files: DataFrame) -> DataFrame:
+    """Deal the listed files out to as many tasks as their bytes call for. Only paths are shuffled."""
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return files.repartition(tasks, "file_path").mapInArrow(task_files.read_contents, schema)
+    return files.repartition(tasks, "file_path")
 
 
 def with_checksums(files: DataFrame) -> DataFrame:
@@ -110,4 +106,5 @@ def with_checksums(files: DataFrame) -> DataFrame:
         "sha1_checksum": F.sha1("content"),
         "sha256_checksum": F.sha2("content", 256),
     }
-    return with_content(files).withColumns(digests).drop("content")
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return share_out(files).mapInArrow(task_files.read_contents, schema).withColumns(digests).drop("content")

@@ -14,6 +14,7 @@ from orderloom.operators.keys import has_blank_part, match_key
 from orderloom.operators.payloads import promote
 from orderloom.plans.convert import convert_workbooks
 from orderloom.schemas import LOAD_ORDER, UNIT
+from orderloom.skew import distinct_keys
 from orderloom.sources.jsonl import judge_lines
 from orderloom.sources.tables import MONTHLY, Table
 from orderloom.streaming.job import BatchLog, StreamJob
@@ -104,7 +105,8 @@ class CurrentRows(StreamJob):
         partitions = None
         if table.is_written():
             partition = table.partition_key().alias("partition")
-            rivals = table.read().select(key, partition).join(arrived.select(key).distinct(), "key", "left_semi")
+            claimed = distinct_keys(arrived.select(key), "key")
+            rivals = table.read().select(key, partition).join(claimed, "key", "left_semi")
             touched = rivals.select("partition").union(arrived.select(partition)).distinct()
             partitions = [row[0] for row in touched.collect()]
         last = F.max_by(F.struct(*schemas.MAIN.names), F.struct(*LOAD_ORDER, "drive_modified_time", "row_hash"))

@@ -4,6 +4,7 @@ import math
 import random
 from itertools import combinations, pairwise
 
+from orderloom import skew
 from orderloom.operators import graphs
 from orderloom.queries import auditing
 from tests.support import by_hand
@@ -90,7 +91,7 @@ def test_components_that_no_single_task_sees_whole(spark, monkeypatch):
 
 
 def test_paths_through_a_large_clique_and_down_a_long_chain(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(graphs, "MAX_PATHS_PER_PAIR", 2)
     cliques = [(0, 5), range(1, 21), *pairwise(range(20, 29)), (22, 25)]
     members = [(clique, node) for clique, nodes in enumerate(cliques) for node in nodes]

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Dataset, Warehouse, schemas
-from orderloom.operators import validation
 from orderloom.operators.compaction import compact
 from orderloom.operators.merge import merge_into
 from orderloom.scratch import materialize, scratch_scope, shared_folder
@@ -40,7 +39,7 @@ def test_a_partitioned_table_holds_exactly_its_input_in_cluster_order(spark, odd
     table.replace(rows.withColumn("created_at", F.lit(NOW))).replace(rows)
     assert_same_rows(table.read(), odd["main_rows"])
     for path in tmp_path.glob("data/*/*.parquet"):
-        stored = pq.read_table(path, columns=list(DAILY.cluster_by)).to_pylist()
+        stored = pq.ParquetFile(path).read(list(DAILY.cluster_by)).to_pylist()
         assert stored == sorted(stored, key=lambda row: [value or "" for value in row.values()])
 
 
