@@ -48,7 +48,8 @@ def frequent_sku_sets(main: DataFrame, min_baskets: int = 3, min_percent: int =
     return (
         reduce(DataFrame.unionByName, found)
         .withColumn("skus", F.concat("prefix", "added"))
-        .selectExpr("source", "skus", "array_size(skus) AS set_size", "basket_count", "basket_count / baskets AS support")
+        .withColumns({"set_size": F.array_size("skus"), "support": F.expr("basket_count / baskets")})
+        .select("source", "skus", "set_size", "basket_count", "support")
         .where("set_size > 1")
     )
 

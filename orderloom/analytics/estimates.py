@@ -37,7 +37,7 @@ def distinct_orders(main: DataFrame) -> DataFrame:
     return (
         months.rollup("source", "source_yyyymm")
         .agg(F.expr("sum(rows) AS row_count"), *estimates)
-        .selectExpr("CASE WHEN source IS NULL THEN 'all' WHEN source_yyyymm IS NULL THEN 'source' ELSE 'month' END AS grain", "*")
+        .selectExpr("if(source IS NULL, 'all', if(source_yyyymm IS NULL, 'source', 'month')) AS grain", "*")
     )
 
 

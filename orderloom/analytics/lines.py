@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from orderloom.functions.json_text import named_fields
 from orderloom.functions.sharing import bind
@@ -58,10 +58,7 @@ def order_lines(main: DataFrame) -> DataFrame:
         .agg(last.alias("last"))
         .selectExpr(*LINE, "last.created_at", "last.lineitem_sku", "last.raw_payload")
     )
-    typed = [
-        (F.when(matches(field, _SPELLINGS[kind]), F.col(field).cast(kind)) if kind in _SPELLINGS else F.col(field)).alias(name)
-        for name, (field, kind) in _FROM_PAYLOAD.items()
-    ]
+    typed = [_typed(field, kind).alias(name) for name, (field, kind) in _FROM_PAYLOAD.items()]
     return (
         with_fields(rows, *[field for field, _ in _FROM_PAYLOAD.values()])
         .select(*LINE, "created_at", "lineitem_sku", *typed)
@@ -69,6 +66,11 @@ def order_lines(main: DataFrame) -> DataFrame:
     )
 
 
+def _typed(field: str, kind: DataType) -> Column:
+    value = F.col(field).cast(kind)
+    return F.when(matches(field, _SPELLINGS[kind]), value) if kind in _SPELLINGS else value
+
+
 def with_lifecycle(lines: DataFrame, main: DataFrame) -> DataFrame:
     """Add each line's earliest ``shipped_at``, ``cancelled_at`` and ``expired_at``, and its state.
 

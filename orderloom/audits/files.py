@@ -39,7 +39,8 @@ def month_coverage(targets: DataFrame, manifest: DataFrame) -> DataFrame:
     files = targets.select(*FILE, label_month_number("source_yyyymm").alias("month")).where("month IS NOT NULL")
     loaded = latest_state(manifest).where("status = 'success'").select(*FILE, "sheet_kind")
     months = files.groupBy("source", "month").agg(F.expr("count(*) AS file_count"))
-    kinds = files.join(loaded, FILE).groupBy("source", "month").agg(F.expr("count(DISTINCT sheet_kind) AS loaded_kinds"))
+    loaded_months = files.join(loaded, FILE).groupBy("source", "month")
+    kinds = loaded_months.agg(F.expr("count(DISTINCT sheet_kind) AS loaded_kinds"))
     calendar = (
         months.groupBy("source")
         .agg(F.expr("sequence(min(month), max(month)) AS span"))

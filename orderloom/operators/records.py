@@ -161,7 +161,8 @@ def _hash_steps() -> tuple[Column, Column]:
 
 def tally(records: DataFrame) -> DataFrame:
     """Per unit, its ``row_count`` and whether one of its records ``lacks_payload``."""
-    return records.groupBy(UNIT).agg(F.expr("count(*) AS row_count"), F.expr("any(raw_payload IS NULL) AS lacks_payload"))
+    lacks_payload = F.expr("any(raw_payload IS NULL) AS lacks_payload")
+    return records.groupBy(UNIT).agg(F.expr("count(*) AS row_count"), lacks_payload)
 
 
 def unreadable_units(records: DataFrame) -> DataFrame:

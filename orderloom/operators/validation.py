@@ -66,7 +66,8 @@ def key_gate(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
         F.expr("any(lacks_payload) AS lacks_payload"),
     )
     message = "'primary key validation failed: ' || issue_count || ' issue rows'"
-    return units.selectExpr("*", "issue_count = 0 AS accepted", f"if(issue_count = 0, NULL, {message}) AS error_message")
+    judged = units.withColumn("accepted", F.expr("issue_count = 0"))
+    return judged.withColumn("error_message", F.expr(f"if(accepted, NULL, {message})"))
 
 
 def unit_outcomes(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:

@@ -34,7 +34,10 @@ def parse_iso_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry of the listing log with its time as an instant, null where it is no ISO time."""
     polls = Dataset(spark, data_dir)["listing_polls"]
     return polls.select(
-        "file_id", "polled_at", F.expr("modified_time AS modified_text"), parse_iso_time("modified_time").alias("modified_time")
+        "file_id",
+        "polled_at",
+        F.expr("modified_time AS modified_text"),
+        parse_iso_time("modified_time").alias("modified_time"),
     )
 
 

@@ -82,6 +82,11 @@ def route_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.inventory({role: table.read() for role, table in warehouse.create().tables.items()})
 
 
+def create_and_route_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows, read back from the stores of their own source and kind in new tables."""
+    return _routed(spark).staging.replace(Dataset(spark, data_dir)["staging_rows"]).read()
+
+
 def union_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate manifests of all sources and kinds as one, each row tagged by where it lay."""
     return _routed(spark).manifest.append(Dataset(spark, data_dir)["load_manifest"]).read()

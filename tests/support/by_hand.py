@@ -118,7 +118,8 @@ def instant(text) -> datetime | None:
 
 def hash_of(payload: dict, row: dict) -> str:
     lineage = {name: str(row[name]).strip() or None for name in schemas.STAGING.names[1:7]}
-    return sha256(dump(payload | lineage | {"drive_modified_time": iso(row["drive_modified_time"])}).encode()).hexdigest()
+    lineage["drive_modified_time"] = iso(row["drive_modified_time"])
+    return sha256(dump(payload | lineage).encode()).hexdigest()
 
 
 def targets_of(files: list[dict]) -> dict[tuple, dict]:
@@ -235,7 +236,7 @@ def record(manifest: list[dict], outcomes: list[dict], now: datetime = NOW) -> l
 def staged_outcomes(staged: list[dict]) -> list[dict]:
     return [
         pick(rows[0], *schemas.UNIT)
-        | {name: max((row[name] for row in rows if row[name] is not None), default=None) for name in schemas.FILE_DETAILS}
+        | {name: max({row[name] for row in rows} - {None}, default=None) for name in schemas.FILE_DETAILS}
         | {"row_count": len(rows), "error_message": key_error(rows)}
         for rows in grouped(staged, unit_of).values()
     ]

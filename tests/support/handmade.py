@@ -63,7 +63,8 @@ FILES = [
 ]
 
 _KEYS = ["Order Name", " LINEITEM-id "]
-_NOON = ("datetime", "2026-03-08T02:30:00.5+09:00")
+_LONG_ID = ("string", "#VALUE!", " 16729635193057")
+_ZONED_TIME = ("datetime", "2026-03-08T02:30:00.5+09:00")
 
 
 def _lines(*numbers):
@@ -74,14 +75,14 @@ def _lines(*numbers):
 GRIDS = {
     ("jan", "order"): [
         [*_KEYS, "Created At", "a", "a", "a_2", "注文", None, "Source", "Raw Payload", "İK", "Row Hash", "Gift"],
-        ["#1", ("float", "1.0"), _NOON, "x", ("other", "lost"), "z", "　全角 ", "", "s", "p", "\x1b\\u001B\n\"."],
+        ["#1", ("float", "1.0"), _ZONED_TIME, "x", ("other", "lost"), "z", "\u3000全角\xa0", "", "s", "p", "\x1b\\u001B\n\"."],
         [" ", (None, None), None],
         None,
-        ["#2", ("string", "#VALUE!", " 16729635193057"), ("date", "2026-01-02"), ("decimal", "1200"), "", ("float", "1.0E-5")],
-        ["#3", ("int", "+007"), "#VALUE!", "true", "", "😀", "a b", *[None] * 5, ("bool", "true"), ("other", "extra")],
+        ["#2", _LONG_ID, ("date", "2026-01-02"), ("decimal", "1200"), "", ("float", "1.0E-5")],
+        ["#3", ("int", "+007"), "#VALUE!", "true", "", "😀", "a\u2028b", *[None] * 5, ("bool", "true"), ("other", "extra")],
     ],
     ("jan", "shipping"): [_KEYS],
-    ("jan", "cancel"): [[*_KEYS, "Updated At"], ["#1", "1", _NOON], ["#1", "1", _NOON], ["#2", "1", "2026/01/05"]],
+    ("jan", "cancel"): [[*_KEYS, "Updated At"], ["#1", "1", _ZONED_TIME], ["#1", "1", _ZONED_TIME], ["#2", "1", "2026/01/05"]],
     ("jan", "expired"): [
         [*_KEYS, "Updated At"],
         ["#1", "1", "2026-1-5 1:02:03"],
@@ -122,10 +123,11 @@ def _sheet_rows():
 
 def _sheet_tabs():
     titles = {file_id: list(SHEET_TITLES.values()) for file_id, _ in GRIDS}
-    titles["may"] = ["注文", "注文 ", "ｷｬﾝｾﾙ", " キャンセル　", "メモ"]
+    titles["may"] = ["注文", "注文 ", "ｷｬﾝｾﾙ", " キャンセル\u3000", "メモ"]
     titles["refused"] = ["注文"]
     return [
-        dict(source=_owner(file_id), source_file_id=file_id, title=title, sheet_id=i or None, row_count=9, column_count=None)
+        dict(source=_owner(file_id), source_file_id=file_id, title=title)
+        | dict(sheet_id=i or None, row_count=9, column_count=None)
         for file_id, listed in titles.items()
         for i, title in enumerate(listed)
     ]
@@ -179,6 +181,9 @@ STAGED = [
 ]
 
 
+_ODD_NAMES = {"source": "shadowed", "": "x", "a b": "", "a": "\x0b", "😀": None, "ｱ": True}
+
+
 def _sale(order, line, created, sku, price="100", quantity="1", subtotal="100", **more):
     sold = {"lineitem_price": price, "lineitem_quantity": quantity, "subtotal": subtotal, "currency": "JPY"}
     return {"o": order, "l": line, "c": created, "sku": sku, "customer_id": "c1"} | sold | more
@@ -204,7 +209,10 @@ def _main_rows():
         ],
         staged("jan", "202601", "shipping", 2, {"o": "#1", SHIPPED: T1}),
         staged("Feb", "202602", "shipping", 2, {"o": "#12", SHIPPED: T1}),
-        *[staged("mar", "202603", "shipping", 2 + i, {"o": f"#b{i}", SHIPPED: t}) for i, t in enumerate([T1, T2, T3, "?"])],
+        *[
+            staged("mar", "202603", "shipping", 2 + order, {"o": f"#b{order}", SHIPPED: time})
+            for order, time in enumerate([T1, T2, T3, "?"])
+        ],
         staged("a", "202601", "cancel", 2, {"o": "#1", "u": T1, "cancelled_at": T1}, drive_modified_time=None),
         staged("a", "202601", "cancel", 7, {"o": "#1", "u": T1, "cancelled_at": T1}),
         staged("a", "202601", "cancel", 8, {"o": "#1", "u": T1, "cancelled_at": T1}),
@@ -212,7 +220,7 @@ def _main_rows():
         staged("a", "202601", "expired", 4, {"o": "#1", "u": "2026-02-30 00:00:00"}),
         staged("binned", "202512", "expired", 2, {"o": "#13", "u": T2}),
         staged("jan", "202601", "expired", 2, None, ODD_SHOP),
-        staged("odd", "202601", "order", 2, {"o": "#1", "source": "shadowed", "": "x", "a b": "", "a": "\x0b", "😀": None, "ｱ": True}, ODD_SHOP),
+        staged("odd", "202601", "order", 2, {"o": "#1"} | _ODD_NAMES, ODD_SHOP),
         staged("odd", "202601", "order", 3, '{ "order_name": "#7", "lineitem_id": "1" }', ODD_SHOP),
         staged("odd", "202601", "order", 4, {"o": "#8", "count": 1}, ODD_SHOP),
         staged("odd", "202601", "order", 5, "{}", ODD_SHOP),
@@ -276,7 +284,7 @@ def _polls():
 
 def _value_grids():
     responses = [
-        json.dumps({"range": "A1:C9", "values": [["Total", "", "Total"], [], ["1,200", " ", "TRUE"], [" "], ["x"]]}, indent=1),
+        json.dumps({"values": [["Total", "", "Total"], [], ["1,200", " ", "TRUE"], [" "], ["x"]]}, indent=1),
         '{"range":"A1"}',
         '{"values":null}',
         '{"values":[]}',
@@ -298,7 +306,8 @@ def _value_grids():
 
 def json_line(row: dict, **changes) -> str:
     times = {name: by_hand.iso(value) for name, value in row.items() if isinstance(value, datetime)}
-    return json.dumps(row | times | {"raw_payload": by_hand.parse_json(row["raw_payload"])} | changes, ensure_ascii=False)
+    payload = {"raw_payload": by_hand.parse_json(row["raw_payload"])}
+    return json.dumps(row | times | payload | changes, ensure_ascii=False)
 
 
 def _staging_lines():
@@ -317,9 +326,9 @@ def _staging_lines():
     ]
     files = {
         "_first 1+1%.jsonl.gz": [good, "", "  ", json_line(STAGED[2], ingested_at="2026-06-01T09:00:00.5+09:00")],
-        "注文/" * 40: [json_line(STAGED[3], raw_payload={"order_name": "#1", "note": "a \x1f", "lineitem_id": "1"})],
+        "注文/" * 40: [json_line(STAGED[3], raw_payload={"order_name": "#1", "note": "a\u2028\x1f", "lineitem_id": "1"})],
         "same unit": [json_line(STAGED[1]).replace(", ", ",\r ")],
-        "no objects": [json_line(spare, raw_payload=payload) for payload in (None, '{"a":1}', [1, {"b": 2, "a": 1}], {})],
+        "no objects": [json_line(spare, raw_payload=value) for value in (None, '{"a":1}', [1, {"b": 2, "a": 1}], {})],
         "blank": [""],
         **{f"fault {index}": [json_line(STAGED[4]), fault] for index, fault in enumerate(faults)},
     }

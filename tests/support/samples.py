@@ -70,4 +70,4 @@ def assert_same_rows(actual, expected) -> None:
         detail = f"{set(extra[0]) - set(nearest)} should be {set(nearest) - set(extra[0])} in {nearest}"
         raise AssertionError(f"{len(extra)} rows unexpected, {len(missing)} missing: {detail[:1500]}")
     if extra or missing:
-        raise AssertionError(f"{len(extra)} rows unexpected, {len(missing)} missing: {str((extra + missing)[:2])[:1500]}")
+        raise AssertionError(f"{len(extra)} rows unexpected, {len(missing)} missing: {(extra + missing)[:2]!s:.1500}")

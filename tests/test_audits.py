@@ -18,7 +18,8 @@ def test_required_tabs_and_near_titles(spark, sample):
     for file in by_hand.targets_of(sample["drive_files"]):
         titled = {tab["title"]: tab for tab in tabs[file]}
         for kind, title in SHEET_TITLES.items():
-            near = min((other for other in titled if unicodedata.normalize("NFKC", other).strip() == title), default=None)
+            alike = [other for other in titled if unicodedata.normalize("NFKC", other).strip() == title]
+            near = min(alike, default=None)
             details = {name: titled.get(title, {}).get(name) for name in ("sheet_id", "row_count", "column_count")}
             found = {"sheet_kind": kind, "found": title in titled, "near_title": None if title in titled else near}
             expected.append(dict(zip(FILE, file)) | found | details)
@@ -53,7 +54,8 @@ def test_stale_rows(spark, sample):
     expected = []
     for row in sample["main_rows"]:
         holders = {other["source_file_id"] for other in present[line_of(row)] if None not in line_of(row)}
-        is_judged = (*file_of(row), SHEET_TITLES.get(row["sheet_kind"])) in titles and payloads[unit_of(row)] is not None
+        is_found = (*file_of(row), SHEET_TITLES.get(row["sheet_kind"])) in titles
+        is_judged = is_found and payloads[unit_of(row)] is not None
         if is_judged and row["source_file_id"] not in holders:
             columns = [*UNIT, "source_row_number", "order_name", "lineitem_id", "row_hash"]
             expected.append(pick(row, *columns) | {"found_elsewhere": bool(holders)})

@@ -43,7 +43,8 @@ def test_rehearse_load_and_pick_up_an_edit(spark, tmp_path):
     main(command)
     drop_off(tmp_path / "in/south/monthly_order_202605.xlsx", "#1", "#3", day=2)
     main(command)
-    outcomes = {row["source"]: row["outcome"] for row in latest_report(warehouse, "run_report") if row["sheet_kind"] == "order"}
+    orders = [row for row in latest_report(warehouse, "run_report") if row["sheet_kind"] == "order"]
+    outcomes = {row["source"]: row["outcome"] for row in orders}
     assert outcomes == {"north": "SKIP", "south": "OK"}
     assert loaded_orders(spark, warehouse) == [("north", "#1"), ("north", "#2"), ("south", "#1"), ("south", "#3")]
 

@@ -23,7 +23,8 @@ def test_distinct_orders(spark, sample):
     groups = defaultdict(list)
     for row in order_rows(sample):
         row["customer_id"] = fields_of(row["raw_payload"]).get("customer_id")
-        for grain in [("month", row["source"], row["source_yyyymm"]), ("source", row["source"], None), ("all", None, None)]:
+        source, month = row["source"], row["source_yyyymm"]
+        for grain in [("month", source, month), ("source", source, None), ("all", None, None)]:
             groups[grain].append(row)
     found = rows_of(analysis.approx_distinct_orders(spark, sample.folder))
     assert len(found) == len(groups)
@@ -31,7 +32,8 @@ def test_distinct_orders(spark, sample):
         rows = groups[result["grain"], result["source"], result["source_yyyymm"]]
         assert result["row_count"] == len(rows)
         for estimate, name in [("orders_estimate", "order_name"), ("customers_estimate", "customer_id")]:
-            assert is_close(result[estimate], len({(row["source"], row[name]) for row in rows if row[name] is not None}))
+            distinct = {(row["source"], row[name]) for row in rows if row[name] is not None}
+            assert is_close(result[estimate], len(distinct))
 
 
 def test_field_cardinality(spark, sample):
@@ -48,9 +50,10 @@ def test_field_cardinality(spark, sample):
 
 
 def test_frequent_skus(spark, sample):
-    counts = Counter((row["source"], row["lineitem_sku"]) for row in order_rows(sample) if row["lineitem_sku"] is not None)
+    sku_of = itemgetter("source", "lineitem_sku")
+    counts = Counter(sku for sku in map(sku_of, order_rows(sample)) if None not in sku)
     totals = Counter(source for source, _ in counts.elements())
-    found = {(row["source"], row["lineitem_sku"]): row for row in rows_of(analysis.approx_frequent_skus(spark, sample.folder))}
+    found = {sku_of(row): row for row in rows_of(analysis.approx_frequent_skus(spark, sample.folder))}
     assert {sku for sku, count in counts.items() if count >= 0.02 * totals[sku[0]]} <= set(found)
     for sku, result in found.items():
         assert result["source_rows"] == totals[sku[0]]
@@ -63,11 +66,13 @@ def test_order_value_quantiles(spark, sample):
         " WHERE net_amount IS NOT NULL GROUP BY source, currency, order_name ORDER BY value"
     )
     market_of = itemgetter("source", "currency")
-    found = grouped(rows_of(analysis.approx_order_value_quantiles(spark, sample.folder).sort("percent_level")), market_of)
+    quantiles = analysis.approx_order_value_quantiles(spark, sample.folder)
+    found = grouped(rows_of(quantiles.sort("percent_level")), market_of)
     assert set(found) == set(map(market_of, orders))
     for market, rows in grouped(orders, market_of).items():
         values, estimates = [row["value"] for row in rows], [row["value_estimate"] for row in found[market]]
-        assert [(row["percent_level"], row["order_count"]) for row in found[market]] == [(p, len(values)) for p in (50, 90, 99)]
+        assert [row["percent_level"] for row in found[market]] == [50, 90, 99]
+        assert {row["order_count"] for row in found[market]} == {len(values)}
         assert estimates == sorted(estimates)
         for percent, estimate in zip((50, 90, 99), estimates):
             ranks = [rank for rank, value in enumerate(values, start=1) if value == estimate]
@@ -92,10 +97,13 @@ def test_frequent_sku_sets(spark, sample):
             shops[row["source"]][row["order_name"]].add(row["lineitem_sku"])
     for source, baskets in shops.items():
         sets = Counter(
-            skus for basket in baskets.values() for size in range(2, len(basket) + 1) for skus in combinations(sorted(basket), size)
+            skus
+            for basket in baskets.values()
+            for size in range(2, len(basket) + 1)
+            for skus in combinations(sorted(basket), size)
         )
         expected += [
-            {"source": source, "skus": list(skus), "set_size": len(skus), "basket_count": count, "support": count / len(baskets)}
+            dict(source=source, skus=list(skus), set_size=len(skus), basket_count=count, support=count / len(baskets))
             for skus, count in sets.items()
             if count >= 3 and 50 * count >= len(baskets)
         ]

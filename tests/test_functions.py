@@ -70,14 +70,14 @@ def test_cells_become_the_json_that_python_writes(spark, generated):
 
 
 @in_batches
-@given(st.lists(st.dictionaries(texts, st.one_of(texts, st.booleans(), st.none(), st.integers()), max_size=4), min_size=40))
+@given(st.lists(st.dictionaries(texts, texts | st.booleans() | st.none() | st.integers(), max_size=4), min_size=40))
 def test_any_spelling_of_an_object_has_one_canonical_form(spark, objects):
     spellings = [spell(members) for members in objects for spell in (json.dumps, dump)]
     assert evaluate(spark, spellings, "string", json_text.canonical_json) == [dump(json.loads(s)) for s in spellings]
 
 
 @in_batches
-@given(st.lists(st.lists(st.one_of(texts, st.sampled_from(["a", "A", "a 2", "source", "İ", "K"])).map(cell)), min_size=30))
+@given(st.lists(st.lists((texts | st.sampled_from(["a", "A", "a 2", "source", "İ", "\u212a"])).map(cell)), min_size=30))
 def test_header_names(spark, generated):
     found = evaluate(spark, generated, f"array<{schemas.CELL}>", headers.header_columns)
     named = [[(column["name"], column["in_payload"]) for column in columns] for columns in found]
@@ -93,7 +93,8 @@ def test_fields_are_read_as_written(spark):
         '{"a":"{\\"b\\":1}"}': '{"b":1}',
         '{"a":"1","a":"2"}': "2",
     }
-    nothing = ['{"a":{"b":1}}', '{"a":[]}', '{"A":"1"}', '{"b":{"a":"1"}}', "{'a':'1'}", '{"a":"1"', '{"a":"1"},{}', "7"]
+    nothing = ['{"a":{"b":1}}', '{"a":[]}', '{"A":"1"}', '{"b":{"a":"1"}}']
+    nothing += ["{'a':'1'}", '{"a":"1"', '{"a":"1"},{}', "7"]
     check(spark, lambda payload: json_text.named_fields(payload, ["a"])[0], cases | dict.fromkeys(nothing))
 
 
@@ -127,7 +128,8 @@ def stage_one_row(spark, header, row, conventions=Conventions()):
 
 def test_a_known_hash(spark):
     """Stored hashes decide what a reload rewrites, so the hashed bytes must never change."""
-    staged = stage_one_row(spark, ["Order Name", "Gift", "Note", "Total"], ["注文-1", ("bool", "true"), "", ("float", "1.0")])
+    row = ["注文-1", ("bool", "true"), "", ("float", "1.0")]
+    staged = stage_one_row(spark, ["Order Name", "Gift", "Note", "Total"], row)
     assert staged.raw_payload == '{"gift":true,"note":null,"order_name":"注文-1","total":"1"}'
     assert staged.row_hash == "c766c4be9cdd4f0cec1dec66e88e356b9175d8f1463da9ee7be38e5644987dea"
 

@@ -10,7 +10,8 @@ def test_export(spark, sample):
     expected = []
     for row in sample["staging_rows"]:
         payload = by_hand.parse_json(row["raw_payload"])
-        times = {name: by_hand.iso(row[name]) for name in ("drive_modified_time", "ingested_at", "updated_ingestion_at")}
+        timed = ("drive_modified_time", "ingested_at", "updated_ingestion_at")
+        times = {name: by_hand.iso(row[name]) for name in timed}
         read_back = {
             "modified_text": times["drive_modified_time"],
             "ingested_text": times["ingested_at"],

@@ -58,7 +58,9 @@ def test_outcomes_are_upserted_into_the_manifest(spark, sample):
     assert_same_rows(merging.record_staged_outcomes(spark, sample.folder), expected)
 
 
-@pytest.mark.parametrize(("query", "status"), [(merging.manifest_success, "success"), (merging.manifest_error, "error")])
+@pytest.mark.parametrize(
+    ("query", "status"), [(merging.manifest_success, "success"), (merging.manifest_error, "error")]
+)
 def test_recorded_rows_by_status(spark, odd, query, status):
     manifest = by_hand.record(odd["load_manifest"], by_hand.staged_outcomes(odd["staging_rows"]))
     expected = [row for row in manifest if (row["status"], row["updated_manifest_at"]) == (status, NOW)]

@@ -32,7 +32,7 @@ def files_and_links(sample) -> tuple[list, list]:
     """Target files as ``(source, month, id)``, and the pairs that share a line, earlier file first."""
     lines = lines_by_file(sample)
     targets = by_hand.targets_of(sample["drive_files"]).items()
-    files = {(source, target["source_yyyymm"], file_id): lines.get((source, file_id), set()) for (source, file_id), target in targets}
+    files = {(file[0], target["source_yyyymm"], file[1]): lines.get(file, set()) for file, target in targets}
     return list(files), [(a, b) for a, b in combinations(sorted(files), 2) if a[0] == b[0] and files[a] & files[b]]
 
 
@@ -41,7 +41,8 @@ def test_reload_groups(spark, sample):
     expected = []
     for file in files:
         group = sorted(distances(file, links + [(b, a) for a, b in links]))
-        found = {"group_id": min(f[2] for f in group), "group_size": len(group), "reload_position": group.index(file) + 1}
+        least = min(file_id for _, _, file_id in group)
+        found = {"group_id": least, "group_size": len(group), "reload_position": group.index(file) + 1}
         expected.append({"source": file[0], "source_file_id": file[2]} | found)
     assert_same_rows(auditing.file_reload_groups(spark, sample.folder), expected)
 
@@ -49,7 +50,7 @@ def test_reload_groups(spark, sample):
 def test_reload_cascade(spark, sample):
     files, links = files_and_links(sample)
     expected = [
-        {"source": file[0], "source_file_id": file[2], "affected_file_id": other[2], "affected_yyyymm": other[1], "hops": hops}
+        dict(source=file[0], source_file_id=file[2], affected_file_id=other[2], affected_yyyymm=other[1], hops=hops)
         for file in files
         for other, hops in distances(file, links).items()
         if hops

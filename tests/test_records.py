@@ -3,7 +3,7 @@
 from collections import Counter
 
 from orderloom.queries import normalizing
-from orderloom.schemas import FILE_DETAILS, UNIT
+from orderloom.schemas import UNIT
 from tests.support import by_hand
 from tests.support.by_hand import UNREADABLE, cell_value, dump, unit_of
 from tests.support.samples import assert_same_rows, pick, rows_of
@@ -20,7 +20,7 @@ def described(cell) -> dict:
 
 def test_headers(spark, sample):
     expected = [
-        pick(row, *UNIT) | {"column_number": number, "header_text": cell and cell["v"], "field_name": name, "in_payload": used}
+        dict(pick(row, *UNIT), column_number=number, header_text=cell and cell["v"], field_name=name, in_payload=used)
         for row in sample["sheet_rows"]
         if row["row_number"] == 1
         for number, (cell, (name, used)) in enumerate(zip(row["cells"], by_hand.columns_of(row["cells"])), start=1)
@@ -35,7 +35,11 @@ def test_headers(spark, sample):
     based = [row | {"base_name": by_hand.base_name(row["header_text"])} for row in expected]
     assert_same_rows(
         normalizing.dedupe_headers(spark, sample.folder),
-        [pick(row, *UNIT, "column_number", "base_name", "field_name") for row in based if row["base_name"] != row["field_name"]],
+        [
+            pick(row, *UNIT, "column_number", "base_name", "field_name")
+            for row in based
+            if row["base_name"] != row["field_name"]
+        ],
     )
 
 
@@ -52,7 +56,7 @@ def test_canonical_cells(spark, sample):
 def test_respelled_values(spark, sample):
     cells = (cell for row in sample["sheet_rows"] if row["row_number"] > 1 for cell in row["cells"] if cell)
     expected = [
-        {"cell_tag": t, "cell_text": v, "stored_text": raw, "cell_count": count} | described({"t": t, "v": v, "raw": raw})
+        dict(described({"t": t, "v": v, "raw": raw}), cell_tag=t, cell_text=v, stored_text=raw, cell_count=count)
         for (t, v, raw), count in Counter(tuple(cell.values()) for cell in cells).items()
     ]
     changed = [row for row in expected if row["cell_value"] != row["cell_text"]]
@@ -75,7 +79,8 @@ def test_error_cells(spark, sample):
 
 
 def test_blank_rows_are_dropped_and_the_rest_get_lineage(spark, sample):
-    kept = [row for row in sample["sheet_rows"] if row["row_number"] > 1 and set(map(cell_value, row["cells"])) - {None}]
+    below_header = [row for row in sample["sheet_rows"] if row["row_number"] > 1]
+    kept = [row for row in below_header if set(map(cell_value, row["cells"])) - {None}]
     assert_same_rows(
         normalizing.drop_blank_rows(spark, sample.folder),
         [pick(row, *UNIT, "row_number") | {"cell_count": len(row["cells"])} for row in kept],
@@ -84,7 +89,7 @@ def test_blank_rows_are_dropped_and_the_rest_get_lineage(spark, sample):
     assert_same_rows(
         normalizing.attach_lineage(spark, sample.folder),
         [
-            pick(row, *UNIT) | pick(targets[by_hand.file_of(row)], *FILE_DETAILS) | {"source_row_number": row["row_number"]}
+            dict(targets[by_hand.file_of(row)], sheet_kind=row["sheet_kind"], source_row_number=row["row_number"])
             for row in kept
             if by_hand.file_of(row) in targets
         ],

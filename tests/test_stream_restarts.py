@@ -60,7 +60,8 @@ def test_delta_ingest(spark, odd, feed):
 
     job = feed("listing_polls", make_job)
     assert_same_rows(job.warehouse.manifest.read(), final_manifest(odd))
-    assert_same_rows(job.set_aside(), [row for row in odd["listing_polls"] if not by_hand.instant(row["modified_time"])])
+    untimed = [row for row in odd["listing_polls"] if not by_hand.instant(row["modified_time"])]
+    assert_same_rows(job.set_aside(), untimed)
     assert job.warehouse.staging.read().where("sheet_kind = 'order'").isEmpty(), "the replay loaded sound tabs again"
 
 
@@ -88,7 +89,8 @@ def test_current_rows(spark, odd, feed):
         job.current.read().drop("source_file_name", "drive_modified_time", "ingested_at", "updated_ingestion_at"),
         odd.sql(sql.statement("stream_staging_upsert")),
     )
-    unusable = [row for row in odd["staging_rows"] if {None, ""} & set(by_hand.key_of(by_hand.typed(row), by_hand.LOAD))]
+    keyed = [(row, by_hand.key_of(by_hand.typed(row), by_hand.LOAD)) for row in odd["staging_rows"]]
+    unusable = [row for row, key in keyed if None in key or "" in key]
     assert_same_rows(job.quarantine.read(), unusable)
 
 
