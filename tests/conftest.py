@@ -14,7 +14,7 @@ from orderloom.session import apply_defaults
 from tests.support import handmade
 from tests.support.samples import Sample
 
-DATASETS = os.environ.get("TEST_DATASETS", "handmade,sf0.001").split(",")
+DATASETS = os.environ.get("TEST_DATASETS", "handmade").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -Xms2g")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -15,6 +15,7 @@ from orderloom.sources.dataset import TABLE_SCHEMAS
 class Sample:
     def __init__(self, folder: Path):
         self.folder = str(folder)
+        self._rows: dict[str, list[dict]] = {}
 
     @classmethod
     def write(cls, folder: Path, tables: dict[str, pa.Table]) -> "Sample":
@@ -27,7 +28,9 @@ class Sample:
         return pq.read_table(f"{self.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> list[dict]:
-        return self.arrow(name).to_pylist()
+        if name not in self._rows:
+            self._rows[name] = self.arrow(name).to_pylist()
+        return list(map(dict, self._rows[name]))
 
     @cached_property
     def _duckdb(self):
@@ -37,7 +40,7 @@ class Sample:
         return connection
 
     def sql(self, statement: str) -> list[dict]:
-        return pa.table(self._duckdb.sql(statement)).to_pylist()
+        return pa.table(self._duckdb.cursor().sql(statement)).to_pylist()
 
 
 def rows_of(frame) -> list[dict]:
