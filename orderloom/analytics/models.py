@@ -151,7 +151,7 @@ def _described_columns(grid: DataFrame, conventions: Conventions) -> DataFrame:
     # Clues are hashed before they are gathered, which bounds the sets however long a column is.
     slots = [f"collect_set(pmod(hash({index}, {clue}), {FEATURE_SLOTS}))" for index, clue in enumerate(_CLUES)]
     clues = (
-        canonical_cells(spread(grid, *UNIT, "row_number"))
+        canonical_cells(spread(grid))
         .where("cell_value IS NOT NULL")
         .withColumn("shape", F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a"))
         .groupBy(_COLUMN)

@@ -23,11 +23,11 @@ from orderloom.session import apply_defaults
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.landing import list_landed
 from orderloom.sources.reports import publish
-from orderloom.sources.tables import BY_DAY, BY_MONTH, BY_SOURCE, Warehouse
+from orderloom.sources.tables import BY_DAY, BY_MONTH, BY_SOURCE, BY_SOURCE_AND_MONTH, Warehouse
 from orderloom.streaming.listings import DeltaIngest
 
 KEYS = {"load": LOAD_KEYS, "default": DEFAULT_KEYS, "fallback": FALLBACK_KEYS}
-LAYOUTS = {"month": BY_MONTH, "day": BY_DAY, "source": BY_SOURCE}
+LAYOUTS = {"month": BY_MONTH, "day": BY_DAY, "source": BY_SOURCE, "source-month": BY_SOURCE_AND_MONTH}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -11,24 +11,25 @@ from pyspark.sql import functions as F
 from orderloom.scratch import materialize
 from orderloom.skew import as_lookup, fan_out
 
-# A task contracts at most so many nodes at a time.
-NODES_PER_CONTRACTION = 500_000
+# A task holds at most so many nodes at a time while it merges components.
+NODES_PER_TASK = 500_000
 
-# Doubling path lengths may try at most so many paths per pair that is known already.
+# Doubling path lengths may try at most so many paths per known pair, and through any one node.
 MAX_PATHS_PER_PAIR = 16
+MAX_PATHS_PER_NODE = 1_000_000
 
 
 def component_roots(edges: DataFrame, near: str) -> DataFrame:
     """For every ``node`` with an edge the smallest node of its component, as ``parent``.
 
     ``edges`` has ``node`` and a smaller ``parent``; roots themselves are left out of the result.
-    Edges with the same ``near`` value tend to share components. They are first contracted inside
+    Edges with the same ``near`` value tend to share components. They are first merged inside
     tasks, which usually finishes the job; large-star and small-star passes (Kiveris et al., 2014)
     join what was split over tasks, in a number of passes logarithmic in the component's size.
     """
-    limit = NODES_PER_CONTRACTION
+    limit = NODES_PER_TASK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[str, str] = {}
 
         def root(node: str) -> str:
@@ -50,7 +51,7 @@ def component_roots(edges: DataFrame, near: str) -> DataFrame:
                     yield stars()
         yield stars()
 
-    edges = edges.hint("rebalance", near).mapInArrow(contract, "node string, parent string")
+    edges = edges.hint("rebalance", near).mapInArrow(merge_locally, "node string, parent string")
     edges = materialize(edges, "stars")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "stars")
@@ -91,16 +92,17 @@ def reachable_later(members: DataFrame) -> DataFrame:
     while True:
         ends = known.selectExpr(f"stack(2, origin, 0, 1, node, int(hops = {depth}), 0) AS (node, arrives, leaves)")
         degrees = ends.groupBy("node").agg(F.sum("arrives").alias("arriving"), F.sum("leaves").alias("leaving"))
-        paths, pairs = degrees.selectExpr("sum(double(arriving) * leaving)", "sum(leaving)").first()
+        through = degrees.selectExpr("double(arriving) * leaving AS paths", "leaving")
+        paths, busiest, pairs = through.selectExpr("sum(paths)", "max(paths)", "sum(leaving)").first()
         if not paths:
             return known
         frontier = fresh.where(f"hops = {depth}").selectExpr("origin", "node AS via")
-        if paths <= MAX_PATHS_PER_PAIR * pairs:
+        if paths <= MAX_PATHS_PER_PAIR * pairs and busiest <= MAX_PATHS_PER_NODE:
             onward = known.selectExpr("origin AS via", "node", f"hops + {depth} AS hops")
             reached = frontier.join(onward, "via").groupBy("origin", "node").agg(F.min("hops").alias("hops"))
             depth *= 2
         else:
-            entered = frontier.join(members.withColumnRenamed("node", "via"), "via")
+            entered = fan_out(frontier, members.withColumnRenamed("node", "via"), "via", "origin")
             entries = entered.groupBy("origin", "clique").agg(F.min("via").alias("entry"))
             depth += 1
             reached = _leave_cliques(entries, members).withColumn("hops", F.lit(depth))

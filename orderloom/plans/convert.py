@@ -34,7 +34,7 @@ class Conversion:
 def convert_workbooks(exports: DataFrame, now: datetime, conventions: Conventions = STANDARD) -> Conversion:
     """Convert a table of workbooks (``schemas.WORKBOOKS``); those with other names are ignored."""
     named = exports.where(matches("file_name", conventions.name_pattern))
-    contents = spread(named, "file_id").withColumnRenamed("file_id", "source_file_id")
+    contents = spread(named).withColumnRenamed("file_id", "source_file_id")
     targets = materialize(discovery.named_targets(exports, conventions), "targets")
     return _convert(targets, contents, now, conventions)
 

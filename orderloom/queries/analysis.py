@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.analytics import baskets, estimates, lines, models, sales
 from orderloom.schemas import LINE
 from orderloom.scratch import scratch_path
+from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -81,7 +82,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every payload field, to choose keys and columns to promote."""
-    return estimates.field_cardinality(_main(spark, data_dir))
+    return estimates.field_cardinality(spread(_main(spark, data_dir)))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

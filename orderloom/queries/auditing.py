@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.audits import fields, load, overlap, rows
 from orderloom.queries.common import targets_of
+from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 
 
@@ -51,7 +52,7 @@ def load_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main rows whose hash no longer fits them, because they were changed outside the job."""
-    return rows.hash_mismatches(Dataset(spark, data_dir)["main_rows"])
+    return rows.hash_mismatches(spread(Dataset(spark, data_dir)["main_rows"]))
 
 
 def stale_main_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields inside the loaded payloads: when they exist, how full and how varied they are."""
-    return fields.payload_profile(Dataset(spark, data_dir)["main_rows"])
+    return fields.payload_profile(spread(Dataset(spark, data_dir)["main_rows"]))
 
 
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

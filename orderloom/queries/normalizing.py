@@ -38,7 +38,7 @@ def dedupe_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell below a header as canonical text, a boolean or null."""
-    return records.canonical_cells(spread(_grid(spark, data_dir), *UNIT, "row_number"))
+    return records.canonical_cells(spread(_grid(spark, data_dir)))
 
 
 def canonical_value(spark: SparkSession, data_dir: str) -> DataFrame:

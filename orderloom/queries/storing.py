@@ -14,6 +14,7 @@ from orderloom.plans.staged import load_staged, stage_jsonl
 from orderloom.queries.common import RUN_TIME, warehouse_of
 from orderloom.schemas import UNIT
 from orderloom.scratch import scratch_path
+from orderloom.skew import spread
 from orderloom.sources import jsonl
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.reports import publish
@@ -30,7 +31,7 @@ _LINE_MEMBERS = (
 def sink_staging_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows exported as JSON lines and read back, one row per line."""
     folder = scratch_path(spark, "export")
-    written = jsonl.export_staged(Dataset(spark, data_dir)["staging_rows"], folder)
+    written = jsonl.export_staged(spread(Dataset(spark, data_dir)["staging_rows"]), folder)
     log.info("wrote %d lines to %s", written, jsonl.exported_lines(folder))
     lines = jsonl.read_lines(spark, jsonl.exported_lines(folder))
     return lines.select("line_text", F.from_json("line_text", _LINE_MEMBERS).alias("line")).selectExpr(

@@ -16,6 +16,7 @@ from orderloom.operators import payloads, validation
 from orderloom.operators.keys import key_columns, match_key
 from orderloom.schemas import UNIT
 from orderloom.scratch import materialize, scratch_path
+from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.tables import Table
 
@@ -57,7 +58,7 @@ def business_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row's hash beside the hash of its payload and lineage as they stand."""
-    return rows.with_expected_hash(_staged(spark, data_dir)).select(*_ROW, "row_hash", "expected_hash")
+    return rows.with_expected_hash(spread(_staged(spark, data_dir))).select(*_ROW, "row_hash", "expected_hash")
 
 
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def fan_out(rows: DataFrame, members: DataFrame, key: str, spread_by: str) -> Da
     return left.repartition(tasks, key, "salt").join(right.hint("merge"), [key, "salt"]).drop("salt")
 
 
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that has too few splits to keep every core busy; a large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores, *columns)
+    return scan if scan.rdd.getNumPartitions() > 2 * cores else scan.repartition(cores)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from uuid import uuid4
 
@@ -65,15 +65,10 @@ class Table:
 
     def create(self) -> Table:
         """Create the table if it is absent, and finish a rewrite that was cut short."""
-        self._home.claim(
-            f"a table of {self.schema.simpleString()} partitioned by {self.layout.partition_by}"
-        )
-        journals = self._home / "_journal"
-        for name in journals.names():
-            found = (journals / name).names()
-            if "ready" in found and "applied" not in found:
-                self._apply(journals / name)
-                (journals / name / "applied").write_text()
+        self._home.claim(f"a table of {self.schema.simpleString()} partitioned by {self.layout.partition_by}")
+        for journal in self._unfinished():
+            self._apply(journal)
+            (journal / "applied").write_text()
         return self
 
     def is_written(self) -> bool:
@@ -81,6 +76,8 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All rows with their partition columns, on which filters prune folders."""
+        if self._unfinished():
+            raise RuntimeError(f"{self._home.uri} is being rewritten; if that run was stopped, run the job again")
         if self.is_written():
             # A folder name cannot tell an empty string from null, but required columns are never null.
             required = [field.name for field in self.schema if not field.nullable]
@@ -109,6 +106,7 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> Table:
+        """Add ``rows`` to the content."""
         if not self.is_written():
             return self.replace(self.read().unionByName(rows.select(self.schema.names)))
         self.create()._write(rows, "append")
@@ -138,6 +136,11 @@ class Table:
         journal.remove(first="ready")
         return self
 
+    def _unfinished(self) -> list[Location]:
+        journals = self._home / "_journal"
+        contents = {name: (journals / name).names() for name in journals.names()}
+        return [journals / name for name, found in contents.items() if "ready" in found and "applied" not in found]
+
     def _apply(self, journal: Location) -> None:
         partitions = json.loads((journal / "ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet(f"{journal.uri}/rows")
@@ -210,9 +213,10 @@ BY_MONTH = WarehouseLayout()
 BY_DAY = WarehouseLayout(main=DAILY)
 
 # Every source and kind has folders of its own, which can be read or granted without the others.
-BY_SOURCE = WarehouseLayout(
-    Layout(_ROUTE, _BY_LINE), Layout(_ROUTE, _BY_FILE), Layout(_ROUTE, _BY_FILE)
-)
+BY_SOURCE = WarehouseLayout(Layout(_ROUTE, _BY_LINE), Layout(_ROUTE, _BY_FILE), Layout(_ROUTE, _BY_FILE))
+
+# For a few large shops: an edit to one file then rewrites only that shop's month.
+BY_SOURCE_AND_MONTH = replace(BY_SOURCE, main=Layout((*_ROUTE, "created_month"), _BY_LINE))
 
 
 class Warehouse:

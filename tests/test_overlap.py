@@ -83,7 +83,7 @@ def test_near_duplicates(spark, sample):
 
 
 def test_components_that_no_single_task_sees_whole(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "NODES_PER_CONTRACTION", 2)
+    monkeypatch.setattr(graphs, "NODES_PER_TASK", 2)
     nodes = random.Random(1).sample([f"n{number:02}" for number in range(24)], 24)
     chains = [nodes[:16], nodes[16:]]
     edges = sorted(("shop", max(pair), min(pair)) for chain in chains for pair in pairwise(chain))

@@ -11,10 +11,10 @@ from orderloom.operators.compaction import compact
 from orderloom.operators.merge import merge_into
 from orderloom.scratch import materialize, scratch_scope, shared_folder
 from orderloom.sources import jsonl
-from orderloom.sources.tables import BY_SOURCE, DAILY, MONTHLY, Table
+from orderloom.sources.tables import BY_SOURCE, BY_SOURCE_AND_MONTH, DAILY, MONTHLY, Table
 from tests.support import by_hand
 from tests.support.by_hand import NOW
-from tests.support.handmade import T1, T2, T3, staged
+from tests.support.handmade import ODD_SHOP, T1, T2, T3, staged
 from tests.support.samples import assert_same_rows
 
 STORED = [staged("a", "202601", "order", n, {"o": f"#{n}", "c": c}) for n, c in enumerate([T1, T3, None], start=2)]
@@ -33,13 +33,14 @@ def data_files(folder: Path) -> dict[str, str]:
     return {path.parent.name: path.name for path in (folder / "main/data").glob("*/*.parquet")}
 
 
-def test_a_partitioned_table_holds_exactly_its_input_in_cluster_order(spark, odd, tmp_path):
-    table = Table(spark, tmp_path, schemas.MAIN, DAILY)
+@pytest.mark.parametrize("layout", [DAILY, MONTHLY, BY_SOURCE_AND_MONTH.main])
+def test_a_partitioned_table_holds_exactly_its_input_in_cluster_order(spark, odd, tmp_path, layout):
+    table = Table(spark, tmp_path, schemas.MAIN, layout)
     rows = Dataset(spark, odd.folder)["main_rows"]
     table.replace(rows.withColumn("created_at", F.lit(NOW))).replace(rows)
     assert_same_rows(table.read(), odd["main_rows"])
-    for path in tmp_path.glob("data/*/*.parquet"):
-        stored = pq.ParquetFile(path).read(list(DAILY.cluster_by)).to_pylist()
+    for path in tmp_path.rglob("*.parquet"):
+        stored = pq.ParquetFile(path).read(list(layout.cluster_by)).to_pylist()
         assert stored == sorted(stored, key=lambda row: [value or "" for value in row.values()])
 
 
@@ -56,6 +57,18 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, main, tmp_path)
     assert data_files(tmp_path) == after
 
 
+def test_partitions_with_awkward_names_are_emptied_too(spark, tmp_path):
+    def created_at(time: str) -> list[dict]:
+        return [staged("a", "202601", "order", 2, {"o": "#1", "c": time}, shop) for shop in ("7", "007", "", ODD_SHOP)]
+
+    before, after = created_at(T1), created_at(T2)
+    stored = list(map(by_hand.typed, before))
+    table = Table(spark, tmp_path / "a b", schemas.MAIN, BY_SOURCE_AND_MONTH.main)
+    table.replace(spark.createDataFrame(stored, schemas.MAIN))
+    merge_into(table, spark.createDataFrame(after[1:], schemas.STAGING), NOW)
+    assert_same_rows(table.read(), by_hand.merge(stored, after[1:]))
+
+
 def test_reading_some_partitions_opens_no_others(main, tmp_path):
     for path in tmp_path.glob("main/data/created_date=2026-03-31/*.parquet"):
         path.write_bytes(b"damaged for this test")
