@@ -19,6 +19,7 @@ from orderloom.plans.convert import convert_to_jsonl
 from orderloom.plans.ingest import RunOptions, run_ingest, summarize
 from orderloom.plans.inputs import LandedWorkbooks, ListedSheets
 from orderloom.plans.staged import load_staged, stage_jsonl
+from orderloom.queries.catalog import QUERIES
 from orderloom.session import apply_defaults
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.landing import list_landed
@@ -34,60 +35,75 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    args.command(apply_defaults(SparkSession.builder.appName("orderloom").getOrCreate()), args)
+    args.command(args)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def ingest(args: argparse.Namespace) -> None:
     """Load new, changed and failed tabs into the warehouse."""
     if args.landing:
-        sheets = LandedWorkbooks(list_landed(spark, args.landing))
+        sheets = LandedWorkbooks(list_landed(_session(), args.landing))
     else:
-        sheets = ListedSheets.of(Dataset(spark, args.dataset))
-    report = run_ingest(sheets, _warehouse(spark, args), replace(_options(args), mode=args.mode, dry_run=args.dry_run))
+        sheets = ListedSheets.of(Dataset(_session(), args.dataset))
+    report = run_ingest(sheets, _warehouse(args), replace(_options(args), mode=args.mode, dry_run=args.dry_run))
     publish(report, args.warehouse, "run_report")
     publish(summarize(report), args.warehouse, "run_summary")
 
 
-def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+def follow(args: argparse.Namespace) -> None:
     """Keep the warehouse current from a dataset's stream of listings."""
-    data = Dataset(spark, args.dataset)
-    job = DeltaIngest(f"{args.warehouse}/stream", _warehouse(spark, args), data, _options(args), args.now)
+    data = Dataset(_session(), args.dataset)
+    job = DeltaIngest(f"{args.warehouse}/stream", _warehouse(args), data, _options(args), args.now)
     if args.every is None:
         job.catch_up(data.stream("listing_polls"))
     else:
         job.start(data.stream("listing_polls"), args.every)
-        spark.streams.awaitAnyTermination()
+        _session().streams.awaitAnyTermination()
 
 
-def convert(spark: SparkSession, args: argparse.Namespace) -> None:
+def convert(args: argparse.Namespace) -> None:
     """Convert landed workbooks to JSON lines, touching no table."""
-    landed = LandedWorkbooks(list_landed(spark, args.landing))
+    landed = LandedWorkbooks(list_landed(_session(), args.landing))
     conversion = convert_to_jsonl(landed, args.output, args.now or datetime.now(UTC), _conventions(args))
     publish(conversion.report, args.output, "converted_tabs")
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(args: argparse.Namespace) -> None:
     """Load a folder of JSON-lines files into the warehouse."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse(args)
     publish(stage_jsonl(warehouse, args.lines), args.warehouse, "rejected_files")
     outcomes = load_staged(warehouse, warehouse.staging.read(), args.now or datetime.now(UTC), _keys(args))
     publish(outcomes, args.warehouse, "loaded_tabs")
 
 
-def audit(spark: SparkSession, args: argparse.Namespace) -> None:
+def audit(args: argparse.Namespace) -> None:
     """Write the post-load reports on the warehouse."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse(args)
     tables = warehouse.main.read(), warehouse.manifest.read()
     for name, report in (post_load_reports(*tables) | {"reconciliation": reconcile(*tables)}).items():
         publish(report, args.warehouse, name)
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+def queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")
+
+
+def query(args: argparse.Namespace) -> None:
+    """Run a ready-made query on a dataset and write its result as Parquet."""
+    QUERIES[args.name](_session(), args.dataset).write.parquet(args.output)
+
+
+def _session() -> SparkSession:
+    return apply_defaults(SparkSession.builder.appName("orderloom").getOrCreate())
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
     seeds = {}
     if args.start_from:
-        data = Dataset(spark, args.start_from)
+        data = Dataset(_session(), args.start_from)
         seeds = {"main": data["main_rows"], "manifest": data["load_manifest"]}
-    return Warehouse(spark, args.warehouse, LAYOUTS[args.layout], **seeds)
+    return Warehouse(_session(), args.warehouse, LAYOUTS[args.layout], **seeds)
 
 
 def _keys(args: argparse.Namespace) -> KeySpec:
@@ -149,4 +165,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, tables, keys, clock).add_argument("--lines", required=True, help="folder of JSON-lines files")
     add(audit, tables)
+    add(queries)
+
+    querying = add(query)
+    querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one that the queries command lists")
+    querying.add_argument("--dataset", required=True, help=dataset_help)
+    querying.add_argument("--output", required=True, help="folder for the result; it must not exist yet")
     return parser

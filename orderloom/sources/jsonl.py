@@ -91,7 +91,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Check each ``line_text`` against the staging schema. Works on streams too.
 
     Adds the staging columns, a ``verdict`` of ``good``, ``bad`` or ``blank``, and for a bad line
-    the ``reason``.
+    the ``reason``. Payloads come out in canonical form; a fraction in one is read as a double.
     """
     verdict = """CASE WHEN trim(line_text) = '' THEN 'blank'
                       WHEN problem IS NULL THEN 'good' ELSE 'bad' END"""

@@ -47,12 +47,12 @@ class DeltaIngest(StreamJob):
         spreadsheets = stream.where(
             matches("file_name", conventions.name_pattern) & (F.col("mime_type") == conventions.mime_type)
         )
-        seen_at = F.current_timestamp() if self._now is None else F.lit(self._now)
+        started_at = F.lit(self._clock())
         newest = (
             timed_entries(spreadsheets)
             .groupBy("source", "file_id", "mime_type")
-            .agg(F.expr("max(struct(modified_time, file_name)) AS entry"), F.min(seen_at).alias("first_seen_at"))
-            .selectExpr("source", "file_id", "mime_type", "entry.*", "false AS trashed", "first_seen_at")
+            .agg(F.expr("max(struct(modified_time, file_name)) AS entry"), F.min(started_at).alias("followed_since"))
+            .selectExpr("source", "file_id", "mime_type", "entry.*", "false AS trashed", "followed_since")
         )
         untimed = stream.where(F.isnull(parse_iso_time("modified_time")))
         return {
@@ -64,9 +64,12 @@ class DeltaIngest(StreamJob):
         """The entries whose time could not be read."""
         return self.from_files("set_aside", schemas.LISTING_POLLS)
 
+    def _clock(self) -> datetime:
+        return self._now or datetime.now(UTC)
+
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         files = self.detach(batch)
-        options = replace(self._options, now=self._now or datetime.now(UTC))
+        options = replace(self._options, now=self._clock())
         sheets = ListedSheets(files, self._sheets["sheet_tabs"], self._sheets["sheet_rows"])
         run_ingest(sheets, self.warehouse, options, reload=self._renamed_units(files, options.now))
 
@@ -80,7 +83,7 @@ class DeltaIngest(StreamJob):
             .read()
             .join(files.withColumnRenamed("file_id", "source_file_id"), FILE)
             .where("drive_modified_time = modified_time AND source_file_name != file_name")
-            .where(F.col("updated_manifest_at").between(F.col("first_seen_at"), now))
+            .where(F.col("updated_manifest_at").between(F.col("followed_since"), now))
         )
 
 

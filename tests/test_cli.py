@@ -2,10 +2,12 @@
 
 import json
 import os
+from datetime import UTC, datetime
 
 from orderloom import Warehouse
 from orderloom.cli import main
 from tests.support.xlsx_builder import text_sheet, workbook
+from tests.test_streams import final_manifest
 
 
 def drop_off(path, *orders, day=1):
@@ -57,3 +59,18 @@ def test_convert_then_load(spark, tmp_path):
     main(["convert", "--output", str(tmp_path / "out"), *landing_options(tmp_path)])
     main(["load", "--lines", str(tmp_path / "out/lines"), "--warehouse", str(tmp_path / "warehouse")])
     assert loaded_orders(spark, tmp_path / "warehouse") == [("north", "#1"), ("north", "#2"), ("south", "#1")]
+
+
+def test_follow_takes_over_existing_tables_and_stamps_with_the_clock(spark, odd, tmp_path):
+    started = datetime.now(UTC)
+    main(["follow", "--dataset", odd.folder, "--start-from", odd.folder, "--warehouse", str(tmp_path)])
+    manifest = Warehouse(spark, tmp_path).manifest.read()
+    assert manifest.count() == len(final_manifest(odd))
+    assert not manifest.where(manifest.updated_manifest_at >= started).isEmpty()
+
+
+def test_list_the_queries_and_run_one(spark, odd, tmp_path, capsys):
+    main(["queries"])
+    assert "main_counts_by_month: The loaded rows" in capsys.readouterr().out
+    main(["query", "main_counts_by_month", "--dataset", odd.folder, "--output", str(tmp_path / "counts")])
+    assert sum(row.row_count for row in spark.read.parquet(str(tmp_path / "counts")).collect()) == len(odd["main_rows"])

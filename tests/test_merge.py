@@ -1,18 +1,24 @@
 """The set-based upsert against applying the rows one by one."""
 
+import random
 from collections import Counter
 
 import pytest
 
+from orderloom import schemas
+from orderloom.operators.merge import merge_into
+from orderloom.operators.validation import validated
 from orderloom.queries import merging
+from orderloom.sources.tables import MONTHLY, Table
 from tests.support import by_hand
 from tests.support.by_hand import DEFAULT, FALLBACK, LOAD, NOW
+from tests.support.handmade import T1, T2, T3, staged
 from tests.support.samples import assert_same_rows
 
 
 def merged(sample, keys, *kinds):
-    staged = [row for row in sample["staging_rows"] if not kinds or row["sheet_kind"] in kinds]
-    return by_hand.merge(sample["main_rows"], by_hand.accepted(staged, keys), keys=keys)
+    batch = [row for row in sample["staging_rows"] if not kinds or row["sheet_kind"] in kinds]
+    return by_hand.merge(sample["main_rows"], by_hand.accepted(batch, keys), keys=keys)
 
 
 def test_each_kind_by_its_own_key(spark, sample):
@@ -65,3 +71,23 @@ def test_recorded_rows_by_status(spark, odd, query, status):
     manifest = by_hand.record(odd["load_manifest"], by_hand.staged_outcomes(odd["staging_rows"]))
     expected = [row for row in manifest if (row["status"], row["updated_manifest_at"]) == (status, NOW)]
     assert_same_rows(query(spark, odd.folder), expected)
+
+
+def random_rows(rng: random.Random, files: int) -> list[dict]:
+    """Rows drawn from so few keys and hashes that every kind of collision happens many times."""
+    rows = []
+    for file in range(files):
+        month, kind = rng.choice(["202601", "202602"]), rng.choice(["order", "shipping", "cancel", "expired"])
+        for number in range(2, rng.randint(3, 5)):
+            payload = {"o": f"#{rng.randrange(60)}", "u": rng.choice([T1, T2, "?"]), "c": rng.choice([T1, T3, None])}
+            rows.append(staged(f"f{file}", month, kind, number, payload, row_hash=rng.choice("aab")))
+    return rows
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_random_batches_merge_as_if_applied_row_by_row(spark, tmp_path, partitions):
+    rng = random.Random(partitions)
+    stored, batch = list(map(by_hand.typed, random_rows(rng, 200))), random_rows(rng, 500)
+    main = Table(spark, tmp_path, schemas.MAIN, MONTHLY).replace(spark.createDataFrame(stored, schemas.MAIN))
+    merge_into(main, validated(spark.createDataFrame(batch, schemas.STAGING).repartition(partitions)), NOW)
+    assert_same_rows(main.read(), by_hand.merge(stored, by_hand.accepted(batch)))
