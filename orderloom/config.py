@@ -12,7 +12,12 @@ SHEET_TITLES = {"order": "注文", "shipping": "出荷", "cancel": "キャンセ
 FILE_NAME_PATTERN = r"monthly_order_(\p{Nd}{6})"
 SPREADSHEET_MIME_TYPE = "application/vnd.google-apps.spreadsheet"
 
-# Error messages are stored up to this many code points.
+# The error messages that the manifest records, and how many code points of one it keeps.
+INSPECT_FAILED = "failed to inspect spreadsheet: "
+EXPORT_FAILED = "failed to export spreadsheet: "
+READ_FAILED = "failed to read tab: "
+UNREADABLE_CELL = "unreadable cell"
+KEY_ISSUES = "primary key validation failed: %d issue rows"
 MAX_ERROR_LENGTH = 8000
 
 

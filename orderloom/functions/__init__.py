@@ -1 +1,4 @@
-"""Column expressions. All run in the JVM and none depends on the session's time zone."""
+"""Column expressions. All run in the JVM and none depends on the session's time zone.
+
+The larger ones take a noticeable time to build, so their callers build them once and keep them.
+"""

@@ -24,7 +24,7 @@ from orderloom.config import LOAD_KEYS, KeySpec
 from orderloom.operators.keys import match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup, distinct_keys
+from orderloom.skew import as_lookup, distinct_keys, fits_broadcast
 from orderloom.sources.tables import Table
 
 _AUDIT_TIMES = ["ingested_at", "updated_ingestion_at"]
@@ -36,6 +36,7 @@ _CHANGES = "new.revised OR new.row_hash != row_hash"
 
 
 def with_match_key(typed: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
+    """Add what each typed row is matched on, as ``key``."""
     return typed.withColumn("key", match_key(keys))
 
 
@@ -80,10 +81,11 @@ def _updated(main: DataFrame, settled: DataFrame, now: datetime, keys: KeySpec)
     news = settled.where("key IS NOT NULL").select(
         "key", F.struct(*_VALUES, "revised", F.lit(now).alias("updated_ingestion_at")).alias("new")
     )
+    is_small = fits_broadcast(settled, row_bytes="512 + coalesce(octet_length(raw_payload), 0)")
     columns = [f"if(changes, new.{name}, {name}) AS {name}" for name in [*_VALUES, "updated_ingestion_at"]]
     return (
         with_match_key(main, keys)
-        .join(news, "key", "left")
+        .join(news.hint("broadcast" if is_small else "merge"), "key", "left")
         .withColumn("changes", F.expr(_CHANGES))
         .selectExpr(*columns, "ingested_at")
         .selectExpr(*schemas.MAIN.names)

@@ -29,9 +29,6 @@ from orderloom.skew import distinct_keys
 # A tab meets its header in blocks of so many rows, so that a huge tab spreads over many tasks.
 ROWS_PER_BLOCK = 4096
 
-# The error that an unreadable unit is reported with.
-UNREADABLE_CELL = "unreadable cell"
-
 
 def tab_headers(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """One row per header: the unit, its ``cells`` and its ``columns`` (see ``header_columns``)."""

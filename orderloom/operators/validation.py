@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
+from orderloom.config import KEY_ISSUES, LINE_FIELDS, LOAD_KEYS, KeySpec
 from orderloom.functions.times import parse_sheet_time
 from orderloom.operators.keys import has_blank_part, key_columns
 from orderloom.operators.payloads import with_fields
@@ -65,9 +65,9 @@ def key_gate(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
         F.expr("sum(int(is_blank) + int(row_count > 1)) AS issue_count"),
         F.expr("any(lacks_payload) AS lacks_payload"),
     )
-    message = "'primary key validation failed: ' || issue_count || ' issue rows'"
-    judged = units.withColumn("accepted", F.expr("issue_count = 0"))
-    return judged.withColumn("error_message", F.expr(f"if(accepted, NULL, {message})"))
+    accepted = F.col("issue_count") == 0
+    message = F.when(~accepted, F.format_string(KEY_ISSUES, "issue_count"))
+    return units.withColumns({"accepted": accepted, "error_message": message})
 
 
 def unit_outcomes(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:

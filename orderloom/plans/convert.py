@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.config import STANDARD, Conventions
+from orderloom.config import STANDARD, UNREADABLE_CELL, Conventions
 from orderloom.functions.text import matches
 from orderloom.operators import discovery, records
 from orderloom.plans.inputs import LandedWorkbooks
@@ -54,7 +54,7 @@ def _convert(targets: DataFrame, contents: DataFrame, now: datetime, conventions
     staged = materialize(records.to_staged(scan.rows, targets, now, conventions), "records")
     files = scan.tabs.where("tab_position = 0").selectExpr(*FILE, "error AS file_error")
     tabs = scan.tabs.groupBy(UNIT).agg(F.expr("true AS found"), F.expr("min(error) AS tab_error"))
-    cell_error = F.when(F.col("lacks_payload"), records.UNREADABLE_CELL)
+    cell_error = F.when(F.col("lacks_payload"), UNREADABLE_CELL)
     report = (
         discovery.expected_units(targets, conventions)
         .join(files, FILE, "left")

@@ -14,7 +14,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.config import LOAD_KEYS, MAX_ERROR_LENGTH, STANDARD, Conventions, KeySpec
+from orderloom.config import (
+    INSPECT_FAILED,
+    LOAD_KEYS,
+    MAX_ERROR_LENGTH,
+    STANDARD,
+    UNREADABLE_CELL,
+    Conventions,
+    KeySpec,
+)
 from orderloom.operators import discovery, manifest, records, validation
 from orderloom.operators.discovery import Scope
 from orderloom.operators.merge import merge_into
@@ -25,6 +33,7 @@ from orderloom.skew import distinct_keys
 from orderloom.sources.jsonl import export_staged
 from orderloom.sources.tables import Warehouse
 
+# What can become of a unit: loaded, rehearsed, up to date, without its tab, or failed.
 OUTCOMES = ("OK", "DRY", "SKIP", "MISS", "ERROR")
 
 
@@ -96,7 +105,7 @@ def plan_units(
             *FILE_DETAILS,
             "decision",
             f"{outcome} AS outcome",
-            "'failed to inspect spreadsheet: ' || message AS error_message",
+            f"'{INSPECT_FAILED}' || message AS error_message",
         )
     )
 
@@ -163,7 +172,7 @@ def _read(
 
 
 def _report(plan: DataFrame, verdicts: DataFrame, success: str) -> DataFrame:
-    problem = f"if(lacks_payload, '{records.UNREADABLE_CELL}', error_message) AS problem"
+    problem = f"if(lacks_payload, '{UNREADABLE_CELL}', error_message) AS problem"
     checks = verdicts.selectExpr(*UNIT, "row_count", problem)
     return plan.join(checks, UNIT, "left").selectExpr(
         *UNIT,

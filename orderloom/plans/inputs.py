@@ -13,16 +13,14 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.config import Conventions
+from orderloom.config import EXPORT_FAILED, READ_FAILED, Conventions
 from orderloom.operators.discovery import named_targets, select_targets
 from orderloom.schemas import FILE, UNIT
 from orderloom.scratch import materialize
+from orderloom.skew import fits_broadcast
 from orderloom.sources import landing, workbooks
 from orderloom.sources.dataset import Dataset
 
-# Up to this many units, eight bytes each, are broadcast to thin out a grid before it is shuffled.
-MAX_BROADCAST_UNITS = 2_000_000
-
 
 class Inspection(NamedTuple):
     """``tabs`` has the file and ``title``; ``failures`` has ``source_file_id`` and ``message``."""
@@ -73,11 +71,12 @@ class ListedSheets:
 
     def export(self, units: DataFrame, conventions: Conventions) -> Export:
         failures = units.join(self._refused("export"), "source_file_id").selectExpr(
-            *UNIT, "'failed to export spreadsheet: ' || message AS message"
+            *UNIT, f"'{EXPORT_FAILED}' || message AS message"
         )
         grid = self.grid
-        # A daily run wants few of the tabs. Beyond the limit, staging drops the others as it joins.
-        if units.count() <= MAX_BROADCAST_UNITS:
+        # A daily run wants few tabs, so the grid is thinned out before it is shuffled. When there
+        # are too many for that, staging drops the others as it joins.
+        if fits_broadcast(units, row_bytes="32"):
             wanted = F.broadcast(units.select(F.xxhash64(*UNIT).alias("wanted")))
             grid = grid.join(wanted, F.xxhash64(*UNIT) == F.col("wanted"), "left_semi")
         return Export(grid, failures)
@@ -111,7 +110,7 @@ class LandedWorkbooks:
         wanted = units.groupBy(FILE).agg(F.collect_set("sheet_kind").alias("kinds"))
         scan = workbooks.read_grid(self.locate(wanted), conventions)
         failures = scan.tabs.where("error IS NOT NULL").selectExpr(
-            *FILE, "sheet_kind AS broken_kind", "tab_position", "'failed to read tab: ' || error AS message"
+            *FILE, "sheet_kind AS broken_kind", "tab_position", f"'{READ_FAILED}' || error AS message"
         )
         # A file that was damaged after its inspection has no tabs left, and fails every unit.
         failed = units.join(failures, FILE).where("tab_position = 0 OR broken_kind = sheet_kind")

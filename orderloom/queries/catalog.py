@@ -20,7 +20,7 @@ from orderloom.queries import (
     validating,
 )
 
-_MODULES = (ingestion, planning, scans, normalizing, validating, merging, storing, auditing, analysis, streams)
+_MODULES = (planning, normalizing, scans, validating, storing, merging, ingestion, auditing, analysis, streams)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 # In a fan-out, a key gets one more salt for every so many rows that it fans out to.
 ROWS_PER_SALT = 256
 
+MAX_BROADCAST_BYTES = 48 << 20
+
 
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(stored: DataFrame, row_bytes: str) -> bool:
+    """Whether stored rows are small enough to broadcast, given a SQL expression for the size of one.
+
+    Spark itself goes by the size on disk, which says little about text that compresses well.
+    """
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows among which one key may be hot.
 

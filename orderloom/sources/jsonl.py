@@ -41,11 +41,16 @@ def exported_lines(folder: str) -> str:
     return f"{folder}/lines"
 
 
+@cache
+def _canonical_payload() -> Column:
+    return canonical_json("raw_payload")
+
+
 @cache
 def _line(payloads_are_canonical: bool) -> Column:
     def value(field: StructField) -> Column:
         if field.name == "raw_payload":
-            return F.col(field.name) if payloads_are_canonical else canonical_json(field.name)
+            return F.col(field.name) if payloads_are_canonical else _canonical_payload()
         if field.dataType == TimestampType():
             return F.concat(F.lit('"'), format_iso_time(field.name), F.lit('"'))
         if field.dataType == LongType():
@@ -99,7 +104,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         with_struct_fields(lines, _parsed_line())
         .withColumn("verdict", F.expr(verdict))
         .withColumn("reason", F.expr("if(verdict = 'bad', problem, NULL)"))
-        .withColumn("raw_payload", canonical_json("raw_payload"))
+        .withColumn("raw_payload", _canonical_payload())
         .drop("problem")
     )
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
 
+from orderloom import skew
 from orderloom.plans.ingest import OUTCOMES
 from orderloom.queries import ingestion, merging
 from orderloom.schemas import UNIT
@@ -20,6 +21,11 @@ def test_delta_run(spark, sample):
     assert_same_rows(ingestion.ingest_delta(spark, sample.folder), daily_run(sample).main)
 
 
+def test_a_run_too_large_to_broadcast_anything(spark, odd, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(ingestion.ingest_delta(spark, odd.folder), daily_run(odd).main)
+
+
 def test_full_run(spark, sample):
     assert_same_rows(ingestion.ingest_full(spark, sample.folder), daily_run(sample, HISTORY, full=True).main)
 

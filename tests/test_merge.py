@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from orderloom import schemas
+from orderloom import schemas, skew
 from orderloom.operators.merge import merge_into
 from orderloom.operators.validation import validated
 from orderloom.queries import merging
@@ -84,8 +84,9 @@ def random_rows(rng: random.Random, files: int) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_random_batches_merge_as_if_applied_row_by_row(spark, tmp_path, partitions):
+@pytest.mark.parametrize(("partitions", "broadcast_bytes"), [(1, skew.MAX_BROADCAST_BYTES), (7, 0)])
+def test_random_batches_merge_as_if_applied_row_by_row(spark, tmp_path, monkeypatch, partitions, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(partitions)
     stored, batch = list(map(by_hand.typed, random_rows(rng, 200))), random_rows(rng, 500)
     main = Table(spark, tmp_path, schemas.MAIN, MONTHLY).replace(spark.createDataFrame(stored, schemas.MAIN))
