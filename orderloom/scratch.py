@@ -6,7 +6,6 @@ they need, and shows the optimizer their true size when it picks a join.
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import is_local
 from orderloom.storage import OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return context.getCheckpointDir()

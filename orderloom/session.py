@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -15,11 +17,19 @@ _DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the recommended settings, leaving alone any that the session already has."""
-    listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for key, value in (_DEFAULTS | listing).items():
+    cores = spark.sparkContext.defaultParallelism
+    settings = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, 2 * cores)}
+    if is_local(spark):
+        # Streaming state is never coalesced, and 200 stores per operator would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = 2 * cores
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
