@@ -95,8 +95,8 @@ def payload_profile(main: DataFrame) -> DataFrame:
     """
     fields = explode_fields(main.select("source", "sheet_kind", "source_yyyymm", "raw_payload"))
     counted = fields.groupBy(*_FIELD, "field_value", "source_yyyymm").count()
-    # Grouping by value and by month side by side keeps text out of the aggregates' buffers until
-    # few rows are left; with text in them, Spark sorts instead of hashing.
+    # Each row goes on twice: once with its value, to be counted, and once with its month. That keeps
+    # text out of the aggregates until few rows are left; for a text minimum Spark has to sort.
     sides = counted.selectExpr(
         *_FIELD, "stack(2, field_value, NULL, count, NULL, source_yyyymm, 0L) AS (value, month, rows)"
     )

@@ -78,6 +78,9 @@ def load(args: argparse.Namespace) -> None:
 def audit(args: argparse.Namespace) -> None:
     """Write the post-load reports on the warehouse."""
     warehouse = _warehouse(args)
+    # Empty reports on a mistyped path would read as a clean bill of health.
+    if not (warehouse.manifest.is_written() or args.start_from):
+        raise SystemExit(f"nothing has been loaded into {args.warehouse}")
     tables = warehouse.main.read(), warehouse.manifest.read()
     for name, report in (post_load_reports(*tables) | {"reconciliation": reconcile(*tables)}).items():
         publish(report, args.warehouse, name)

@@ -4,6 +4,8 @@ import json
 import os
 from datetime import UTC, datetime
 
+import pytest
+
 from orderloom import Warehouse
 from orderloom.cli import main
 from tests.support.xlsx_builder import text_sheet, workbook
@@ -55,6 +57,11 @@ def test_rehearse_load_and_pick_up_an_edit(spark, tmp_path):
     assert {row["verdict"] for row in latest_report(warehouse, "reconciliation")} == {"match"}
 
 
+def test_auditing_a_folder_without_tables_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        main(["audit", "--warehouse", str(tmp_path)])
+
+
 def test_convert_then_load(spark, tmp_path):
     main(["convert", "--output", str(tmp_path / "out"), *landing_options(tmp_path)])
     main(["load", "--lines", str(tmp_path / "out/lines"), "--warehouse", str(tmp_path / "warehouse")])

@@ -35,3 +35,14 @@ def test_load_and_merge(spark, sample):
 def test_a_new_batch_replaces_the_staged_one(spark, odd):
     held = sum(row["row_count"] for row in rows_of(storing.replace_staging(spark, odd.folder)))
     assert held == len(by_hand.load_lines(odd["staging_lines"]))
+
+
+def test_a_file_landed_in_parts_is_still_rejected_whole(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "_LINES_PER_PART", 1)
+    assert jsonl.land_lines(Dataset(spark, odd.folder)["staging_lines"], tmp_path) == len(odd["staging_lines"])
+    loaded = jsonl.load_lines(jsonl.read_lines(spark, tmp_path))
+    assert_same_rows(loaded.rows, by_hand.load_lines(odd["staging_lines"]))
+    reasons = {row.jsonl_name: row.reason for row in loaded.rejected.collect()}
+    assert reasons["fault 0"] == "not one JSON object"
+    assert reasons["fault 5"] == "required member source is missing"
+    assert reasons["fault 6"] == "member source_row_number is no valid bigint"

@@ -129,3 +129,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
         written = Path(materialize(spark.range(1), "probe").inputFiles()[0].removeprefix("file:"))
         assert written.exists() and written.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not written.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
