@@ -63,6 +63,8 @@ FILES = [
 ]
 
 _KEYS = ["Order Name", " LINEITEM-id "]
+_ESCAPED = "\x1b\\u001B\n\"."
+_TRUE = ("bool", "true")
 _LONG_ID = ("string", "#VALUE!", " 16729635193057")
 _ZONED_TIME = ("datetime", "2026-03-08T02:30:00.5+09:00")
 
@@ -75,14 +77,14 @@ def _lines(*numbers):
 GRIDS = {
     ("jan", "order"): [
         [*_KEYS, "Created At", "a", "a", "a_2", "注文", None, "Source", "Raw Payload", "İK", "Row Hash", "Gift"],
-        ["#1", ("float", "1.0"), _ZONED_TIME, "x", ("other", "lost"), "z", "\u3000全角\xa0", "", "s", "p", "\x1b\\u001B\n\"."],
+        ["#1", ("float", "1.0"), _ZONED_TIME, "x", ("other", "lost"), "z", "\u3000全角\xa0", "", "s", "p", _ESCAPED],
         [" ", (None, None), None],
         None,
         ["#2", _LONG_ID, ("date", "2026-01-02"), ("decimal", "1200"), "", ("float", "1.0E-5")],
-        ["#3", ("int", "+007"), "#VALUE!", "true", "", "😀", "a\u2028b", *[None] * 5, ("bool", "true"), ("other", "extra")],
+        ["#3", ("int", "+007"), "#VALUE!", "true", "", "😀", "a\u2028b", *[None] * 5, _TRUE, ("other", "extra")],
     ],
     ("jan", "shipping"): [_KEYS],
-    ("jan", "cancel"): [[*_KEYS, "Updated At"], ["#1", "1", _ZONED_TIME], ["#1", "1", _ZONED_TIME], ["#2", "1", "2026/01/05"]],
+    ("jan", "cancel"): [[*_KEYS, "Updated At"], *[["#1", "1", _ZONED_TIME]] * 2, ["#2", "1", "2026/01/05"]],
     ("jan", "expired"): [
         [*_KEYS, "Updated At"],
         ["#1", "1", "2026-1-5 1:02:03"],

@@ -1,6 +1,7 @@
 """Stored tables: what a write keeps, what it refuses, and what a crash leaves behind."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
