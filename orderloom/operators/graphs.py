@@ -1,4 +1,4 @@
-"""Graph steps over files that share order lines: components and reachability."""
+"""Graph steps, as over files that share order lines: components and reachability."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from orderloom.scratch import materialize
+from orderloom.scratch import iterate, materialize
 from orderloom.skew import as_lookup, fan_out
 
 # A task holds at most so many nodes at a time while it merges components.
@@ -28,11 +29,13 @@ def component_roots(edges: DataFrame, near: str) -> DataFrame:
     join what was split over tasks, in a number of passes logarithmic in the component's size.
     """
     limit = NODES_PER_TASK
+    schema = edges.select("node", "parent").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        parents = {}
 
-        def root(node: str) -> str:
+        def root(node):
             while node in parents:
                 parents[node] = node = parents.get(parents[node], parents[node])
             return node
@@ -40,7 +43,7 @@ def component_roots(edges: DataFrame, near: str) -> DataFrame:
         def stars() -> pa.RecordBatch:
             columns = {"node": list(parents), "parent": [root(node) for node in parents]}
             parents.clear()
-            return pa.record_batch({name: pa.array(texts, pa.string()) for name, texts in columns.items()})
+            return pa.RecordBatch.from_pydict(columns, arrow_schema)
 
         for batch in batches:
             for pair in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
@@ -51,11 +54,8 @@ def component_roots(edges: DataFrame, near: str) -> DataFrame:
                     yield stars()
         yield stars()
 
-    edges = edges.hint("rebalance", near).mapInArrow(merge_locally, "node string, parent string")
-    edges = materialize(edges, "stars")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "stars")
-    return edges
+    merged = edges.hint("rebalance", near).mapInArrow(merge_locally, schema)
+    return iterate(merged, lambda stars: _small_star(_large_star(stars)), _is_star_forest, "stars")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

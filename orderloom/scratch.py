@@ -7,7 +7,7 @@ they need, and shows the optimizer their true size when it picks a join.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -63,6 +63,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a plain scan of the result."""
-    path = scratch_path(rows.sparkSession, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool], label: str
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each pass is stored, and removed as soon as the next one is."""
+    spark, superseded = rows.sparkSession, None
+    while True:
+        folder = OwnFolder(spark, scratch_path(spark, label))
+        rows = _stored(rows, f"{folder.uri}/rows")
+        if superseded is not None:
+            superseded.remove()
+        if is_done(rows):
+            return rows
+        rows, superseded = step(rows), folder
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512KB",
     # A sketch per payload field means a few hundred groups; keep them out of the sort fallback.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Rows that go to Python are whole files or texts, so bound its batches by size as well as by count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8MB",
 }
 
 

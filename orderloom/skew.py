@@ -23,6 +23,11 @@ def fits_broadcast(stored: DataFrame, row_bytes: str) -> bool:
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: str) -> DataFrame:
+    """Stored rows as one side of a join: broadcast if they are measured to fit, else shuffled."""
+    return F.broadcast(stored) if fits_broadcast(stored, row_bytes) else stored
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to rows among which one key may be hot.
 
