@@ -83,7 +83,8 @@ def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
     totals = summed
     for number, (lookup, chosen) in enumerate(zip(lookups, frequent)):
-        rare = summed.select("row_id", F.explode(f"rare_{number}").alias("key")).join(lookup.table.where(~chosen), "key")
+        rare = summed.select("row_id", F.explode(f"rare_{number}").alias("key"))
+        rare = rare.join(lookup.table.where(~chosen), "key")
         rest = rare.groupBy("row_id").agg(*[F.sum(name).alias(f"rest_{name}") for name in lookup.values])
         whole = {name: F.col(name) + F.zeroifnull(f"rest_{name}") for name in lookup.values}
         totals = totals.join(rest, "row_id", "left").withColumns(whole)

@@ -98,7 +98,8 @@ def _with_targets(sources: DataFrame, share: float) -> DataFrame:
     level = 0.0
     while True:
         is_full = level * F.col("weight") >= capacity
-        full, open_weight = sources.agg(F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, capacity)), F.sum(F.when(~is_full, F.col("weight")))
+        full, open_weight = sources.agg(*sums).first()
         raised = (budget - (full or 0)) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(level * F.col("weight"), capacity.cast("double")))

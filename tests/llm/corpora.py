@@ -38,7 +38,9 @@ def prose(seed, words=120, syllables="ka to mi ren sol ba du ne shi lo pe ar".sp
     parts = []
     for number in range(1, words + 1):
         word = "".join(draw.choices(syllables, range(len(syllables), 0, -1), k=draw.randint(1, 3)))
-        parts.append(word + draw.choices(["", ",", "."], [12, 1, 1])[0] + ("\n" if line and number % line == 0 else " "))
+        parts.append(
+            word + draw.choices(["", ",", "."], [12, 1, 1])[0] + ("\n" if line and number % line == 0 else " ")
+        )
     return "".join(parts).strip().capitalize()
 
 

@@ -23,7 +23,9 @@ def encoder(ranks):
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30), max_size=4))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30), max_size=4)
+)
 def test_ids_equal_merging_by_rank(encoder, merge_by_rank, texts):
     cache = word_cache.WordCache(lambda words: [encoder.encode(word) for word in words])
     found = cache.encode(ragged(pa.array(texts, pa.string()))).to_lists().to_pylist()

@@ -3,7 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
-from statistics import mean
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def baseline_by_hand(rows, is_learned):
             "n_tokens": len(own),
             "n_known": sum(token in counts for token in own),
             "train_tokens": total,
-            "mean": math.fsum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own) / len(own),
+            "mean": fmean(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own),
         }
         for doc_id, own in tokens
     ]
@@ -91,7 +91,7 @@ def test_the_query_holds_out_a_tenth_and_has_the_exact_baseline(spark, corpus, c
     rows = [(row["doc_id"], row["text"]) for row in corpus["documents"]]
     assert_same_rows(baseline_of(scored), baseline_by_hand(rows, is_learned))
     assert all(row["held_out"] != is_learned(row["doc_id"]) for row in rows_of(scored))
-    assert mean(row["bits_per_byte"] for row in rows_of(scored) if row["held_out"]) < 3
+    assert fmean(row["bits_per_byte"] for row in rows_of(scored) if row["held_out"]) < 3
 
 
 def test_odd_rows_and_nothing_to_learn_from(odd_docs, no_docs):

@@ -34,7 +34,7 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
 
 def test_a_small_sample_is_drawn_in_proportion_to_the_weights(spark):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'even', 'odd') AS text")
-    sampled = rows_of(importance.resample(docs, docs.where("text = 'even' AND doc_id < 15000"), 0.05))
+    sampled = rows_of(importance.resample(docs, docs.where("text = 'even' OR doc_id < 20000"), 0.05))
     kept = Counter(row["doc_id"] % 2 for row in sampled if row["kept"])
     weights = {row["doc_id"] % 2: math.exp(row["log_weight"]) for row in sampled}
     assert kept.total() == 2000 and weights[0] > 2 * weights[1]
@@ -57,8 +57,12 @@ def test_odd_rows_no_labels_and_no_rows(spark, odd_docs, no_docs):
     assert len(sampled) == len(odd_rows()) and sum(row["kept"] for row in sampled) in (10, 11)
     assert all(row["log_weight"] == 0 for row in sampled if row["doc_id"] in (0, 1, 2))
     kept = importance.keep_resampled(odd_docs.repartition(4), targets, 0.5)
-    assert_same_rows(kept.select("doc_id", "kept"), [{"doc_id": r["doc_id"], "kept": "extra"} for r in sampled if r["kept"]])
+    assert_same_rows(
+        kept.select("doc_id", "kept"), [{"doc_id": r["doc_id"], "kept": "extra"} for r in sampled if r["kept"]]
+    )
 
     unlabelled = spark.createDataFrame([(3, None), (None, None)], "doc_id long, quality int")
-    assert all(row["kept"] for row in rows_of(importance.resample(odd_docs, *importance.labelled_targets(odd_docs, unlabelled))))
+    assert all(
+        row["kept"] for row in rows_of(importance.resample(odd_docs, *importance.labelled_targets(odd_docs, unlabelled)))
+    )
     assert importance.resample(no_docs, targets, 0.5).isEmpty()

@@ -18,7 +18,9 @@ def base_by_hand(doc_id, text):
     repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return dict(zip(BASE, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed)))
+    return dict(
+        zip(BASE, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed))
+    )
 
 
 def test_signals_equal_counting_by_hand(spark):
