@@ -25,18 +25,25 @@ UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
 _PLAIN_ENTRY = rf'"(?>\w*)":(?:"{UNESCAPED}"|null|true|false)'
 _PLAIN_OBJECT = rf"\{{{_PLAIN_ENTRY}(?:,{_PLAIN_ENTRY})*+\}}"
 
-_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_ANY_STRING = f'"{_STRING_REST}'
+_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(text: Column | str, schema: str) -> Column:
+def parse_document(text: Column | str, schema: str, field: str = "end") -> Column:
     """Parse text that is exactly one JSON value of the given type; anything else gives null.
 
-    ``from_json`` alone stops after the first value and ignores the rest. Inside a list with one
-    more element, whatever trails the value becomes a syntax error or a third element.
+    ``from_json`` alone stops after the first value and ignores the rest. So the text is put in a
+    list, where the very next element must be a mark that holds the text's own hash, which no text
+    can supply itself. The type must be able to hold that mark, an object with a numeric ``field``.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
-    return bind(parsed, lambda pair: F.when(F.array_size(pair) == 2, F.get(pair, 0)))
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{field}":'), mark, F.lit("}]"))
+    return bind(
+        F.from_json(listed, f"array<{schema}>", _STRICT),
+        lambda pair: F.when(F.contains(F.get(pair, 1).cast("string"), mark), F.get(pair, 0)),
+    )
 
 
 def json_type(value: Column | str) -> Column:
@@ -64,7 +71,7 @@ def named_fields(text: Column | str, names: Sequence[str]) -> Column:
         )
 
     return bind(
-        parse_document(text, schema),
+        parse_document(text, schema, names[0]),
         lambda parsed: F.zip_with(F.array(*[parsed[n] for n in names]), F.lit(list(names)), read),
     )
 
@@ -100,16 +107,31 @@ def flat_entries(text: Column | str, without: Sequence[str]) -> Column:
 
 
 def canonical_json(text: Column | str) -> Column:
-    """Any JSON text in canonical form; null if it is JSON null or not valid."""
+    """Any JSON text in canonical form, with its numbers as written; null if it is JSON null or not valid."""
+
+    def rewritten(tagged: Column) -> Column:
+        other_value = bind(
+            parse_document(tagged, "variant"),
+            lambda value: F.when(json_type(value) != "null", _lower_case_escapes(F.to_json(value))),
+        )
+        return F.coalesce(json_object(F.transform(_members(tagged), _member_entry), any_names=True), other_value)
+
     is_sorted = bind(F.json_object_keys(text), lambda keys: keys == F.sort_array(F.array_distinct(keys)))
-    other_value = bind(
-        parse_document(text, "variant"),
-        lambda value: F.when(json_type(value) != "null", _lower_case_escapes(F.to_json(value))),
-    )
-    return F.coalesce(
-        F.when(matches(text, _PLAIN_OBJECT) & is_sorted, F.concat(text)),
-        json_object(F.transform(_members(text), _member_entry), any_names=True),
-        other_value,
+    is_canonical = matches(text, _PLAIN_OBJECT) & is_sorted
+    return F.when(is_canonical, F.concat(text)).otherwise(_untagged(bind(_tagged(text), rewritten)))
+
+
+def member_json(text: Column | str, name: str, kind: Column, read: Column) -> Column:
+    """The JSON text of one member of a valid object, with its numbers as written.
+
+    ``kind`` is its `json_type` and ``read`` what ``from_json`` gives for it as a string.
+    """
+    nested = _untagged(F.from_json(_tagged(text), f"`s{name}` string")[f"s{name}"])
+    return (
+        F.when(kind == "string", json_string(read))
+        .when(kind == "number", _number_as_written(text, F.lit(name)))
+        .when((kind == "nested") & ~matches(read, _PLAIN_OBJECT), nested)
+        .otherwise(read)
     )
 
 
@@ -188,6 +210,19 @@ def _number_as_written(text: Column | str, name: Column) -> Column:
     return F.try_element_at(F.from_json(quoted, "map<string,string>"), name)
 
 
+def _tagged(text: Column | str) -> Column:
+    """JSON whose numbers no parser can respell: each is a string after an ``n``, and each string gets an ``s``.
+
+    Only a well-formed number that no colon follows is tagged, so invalid text stays invalid.
+    """
+    strings = F.regexp_replace(text, f'"({_STRING_REST})', '"s$1')
+    return F.regexp_replace(strings, rf'\G((?:{_ANY_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)', '$1"n$2"')
+
+
+def _untagged(json: Column) -> Column:
+    return F.regexp_replace(json, f'"n([^"]*+)"|(")s({_STRING_REST})', "$1$2$3")
+
+
 def _lower_case_escapes(json: Column) -> Column:
     """Spark writes ``\\u001B`` for ``\\u001b``. Text after an escaped backslash is left alone."""
     pieces = F.regexp_extract_all(json, F.lit(r"(?s)\\u00[01].|\\.|[^\\]+"), 0)

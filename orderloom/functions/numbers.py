@@ -90,8 +90,13 @@ def _fraction_text(size: Column) -> Column:
     """The fewest digits that read back as ``size``, with an exponent only below 0.0001."""
 
     def attempt(found: Column, places: Column) -> Column:
-        rounded = F.printf(F.concat(F.lit("%."), places, F.lit("e")), size)
-        return F.coalesce(found, bind(rounded, lambda text: F.when(text.cast("double") == size, text)))
+        def either(nearest: Column) -> Column:
+            # Doubles lie twice as far apart above a power of two, so the next number up may fit where this does not.
+            digits = F.replace(F.substring_index(nearest, "e", 1), F.lit(".")).cast("bigint") + 1
+            above = F.concat_ws("e", digits, F.substring_index(nearest, "e", -1).cast("int") - places)
+            return F.when(nearest.cast("double") == size, nearest).when(above.cast("double") == size, above)
+
+        return F.coalesce(found, bind(F.printf(F.concat(F.lit("%."), places, F.lit("e")), size), either))
 
     def render(number: Column) -> Column:
         digits, power = number["digits"], number["power"]

@@ -12,6 +12,7 @@ ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 _SHEET_TIME = rf"{YEAR}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
 _ISO_TIME = rf"{YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{ZONE}"
+_ANY_ISO_TIME = rf"{YEAR}(?:-\d\d-\d\d|\d{{4}})T\d\d(?:(?::\d\d:\d\d|\d{{4}})(?:[.,]\d+)?|:?\d\d)?{ZONE}"
 _REAL_MONTH = rf"{YEAR}(?:0[1-9]|1[0-2])"
 
 
@@ -21,8 +22,15 @@ def parse_sheet_time(text: Column | str) -> Column:
 
 
 def parse_iso_time(text: Column | str) -> Column:
-    """ISO 8601 text that ends in ``Z`` or an offset."""
-    return F.when(matches(text, _ISO_TIME), F.concat(text).try_cast("timestamp_ltz"))
+    """ISO 8601 text that ends in ``Z`` or an offset, cut to microseconds.
+
+    It may be in the basic form, stop after the hour or minute, and have a comma before its fraction.
+    """
+    digits = F.rpad(F.translate(F.regexp_extract(text, r"\A[\d-]+T[\d:]+", 0), "-T:", ""), 14, "0")
+    clock = F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6")
+    respelled = F.concat(clock, F.translate(F.regexp_extract(text, r"T[\d:]+(.*)", 1), ",", "."))
+    usual = F.when(matches(text, _ISO_TIME), F.concat(text)).when(matches(text, _ANY_ISO_TIME), respelled)
+    return usual.try_cast("timestamp_ltz")
 
 
 def _utc_clock(time: Column | str) -> Column:

@@ -138,3 +138,31 @@ def test_header_aliases(spark):
     conventions = Conventions(header_aliases={"注文番号": "Order Name"})
     staged = stage_one_row(spark, [" 注文番号", "備考"], ["#1", "x"], conventions)
     assert staged.raw_payload == '{"order_name":"#1","unnamed":"x"}'
+
+
+def test_every_usual_form_of_an_iso_time(spark):
+    valid = ["2026-06-01T18:02Z", "2026-06-01T18:02+09:00", "2026-06-01T18:02:20,5Z", "20260601T180220Z"]
+    valid += ["20260601T1802-0330", "2026-06-01T18+09", "20260601T180220.1234569+0900"]
+    invalid = ["20260601T180220", "20260231T180220Z", "2026-06-01T18:2Z", "2026-06-01T25:00Z", "2026-0601T18:02Z"]
+    assert None not in map(by_hand.instant, valid)
+    check(spark, times.parse_iso_time, {given: by_hand.instant(given) for given in valid} | dict.fromkeys(invalid))
+
+
+def test_powers_of_two_get_their_shortest_text(spark):
+    powers = [2.0**-exponent for exponent in range(1, 1075)]
+    assert 6.617444900424222e-24 in powers
+    check(spark, cells.cell_text, {("float", f"{power:.17e}", None): repr(power) for power in powers}, schemas.CELL)
+
+
+def test_text_after_a_json_value_is_never_accepted(spark):
+    whole = '{"a":"]"}'
+    tails = [f",{whole}]", ",null] junk", "]", ",null", ',{"a":0}]', ',{"end":0}]', " 1"]
+    for read in (json_text.canonical_json, json_text.all_fields, lambda value: json_text.named_fields(value, ["a"])[0]):
+        found = evaluate(spark, [f"{whole} \n", *(whole + tail for tail in tails)], "string", read)
+        assert found[0] and found[1:] == [None] * len(tails)
+
+
+def test_canonical_json_keeps_numbers_as_written_at_any_depth(spark):
+    kept = ['{"a":[1.50,{"b":1e3,"n":"n1"}],"s":"s\\" 2"}', "12345678901234567890.12", "[-0.0,1E+400]"]
+    invalid = ["{1:2}", "[01]", "[1.]", "[-]", "[1 2]", "[.5]", '["a]']
+    check(spark, json_text.canonical_json, {given: given for given in kept} | dict.fromkeys(invalid))
