@@ -1,16 +1,17 @@
-"""Models fitted with MLlib on the loaded history and scored on data that they never saw.
+"""Models fitted on the loaded history and scored on data that they never saw.
 
-Features are hashed into a vector of fixed length. The models' size therefore does not grow with
-the number of shops, and null or unseen values need no special care.
+Those from MLlib hash their features into a vector of fixed length. Their size therefore does not
+grow with the number of shops, and null or unseen values need no special care. The model of field
+names does grow, since shops invent their own, and so it is a table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -26,8 +27,8 @@ from orderloom.skew import as_lookup, spread
 
 FEATURE_SLOTS = 1 << 14
 
-# The header model chooses among so many of the commonest field names.
-MAX_FIELD_NAMES = 200
+# A clue speaks for a field name only if at least this share of the columns with that clue have the name.
+MIN_CLUE_SHARE = 0.02
 
 _SOLVER = {"standardization": False, "maxIter": 25, "tol": 1e-4}
 _COLUMN = [*UNIT, "column_number"]
@@ -129,40 +130,55 @@ def lead_time_forecast(lifecycle: DataFrame) -> Scored:
 def suggest_field_names(grid: DataFrame, conventions: Conventions = STANDARD) -> Scored:
     """A likely field name for every unnamed column, learned from the cells of the named ones.
 
-    Naive Bayes sees a column as the set of its values and their shapes. Each source's last file
-    is held out and named too, to measure how far the suggestions can be trusted.
+    A column is the set of its clues: its values and their shapes. A clue votes for each name by the
+    share of its columns that have that name, and every kind of clue has the same say. A clue that is
+    common to very many names says nothing and casts no vote, so it cannot pair all columns with all
+    names; a column without any vote gets the commonest name. Each source's last file is held out
+    and named too, to measure how far the suggestions can be trusted.
     """
-    columns = _described_columns(grid, conventions)
-    training, asked = columns.where("NOT (unnamed OR held_out)"), columns.where("unnamed OR held_out")
-    commonest = training.groupBy("field_name").count().orderBy(F.desc("count"), "field_name")
-    names = [row["field_name"] for row in commonest.take(MAX_FIELD_NAMES)]
-    if names:
-        label = F.array_position(F.lit(names), F.col("field_name")) - 1
-        model = NaiveBayes(smoothing=0.02).fit(training.withColumn("label", label).where("label >= 0"))
-        scored = model.transform(asked).withColumn("suggested_name", F.get(F.lit(names), F.expr("int(prediction)")))
-    else:
-        scored = asked.withColumn("suggested_name", F.expr("string(NULL)"))
+    clues = _column_clues(grid, conventions)
+    training, asked = clues.where("NOT (unnamed OR held_out)"), clues.where("unnamed OR held_out")
+    named = materialize(training.groupBy("clue", F.col("field_name").alias("name")).count(), "clue-counts")
+    totals = as_lookup(named.groupBy("clue").agg(F.sum("count").alias("total")))
+    votes = named.join(totals, "clue").where(f"count >= {MIN_CLUE_SHARE} * total")
+    # Whole numbers add up alike in any order, so ties fall the same way in every run.
+    votes = votes.selectExpr("clue", "name", "1000000 * count div (total + 1) AS vote")
+
+    kinds = asked.groupBy(*_COLUMN, "kind").agg(F.count("*").alias("clues"))
+    elected = (
+        asked.join(votes, "clue")
+        .groupBy(*_COLUMN, "kind", "name")
+        .agg(F.sum("vote").alias("votes"))
+        .join(kinds, [*_COLUMN, "kind"])
+        .groupBy(*_COLUMN, "name")
+        .agg(F.expr("sum(votes div clues) AS support"))
+        .groupBy(_COLUMN)
+        .agg(F.expr("min_by(name, struct(-support, name)) AS elected"))
+    )
+    usage = training.select(*_COLUMN, "field_name").distinct().groupBy("field_name").count()
+    commonest = usage.selectExpr("min_by(field_name, struct(-count, field_name))").first()[0]
+    scored = asked.select(*_COLUMN, "field_name", "unnamed").distinct().join(elected, _COLUMN, "left")
+    scored = materialize(scored.withColumn("suggested_name", F.coalesce("elected", F.lit(commonest))), "suggestions")
     accuracy = scored.where("NOT unnamed").selectExpr("avg(int(suggested_name <=> field_name)) AS accuracy")
     return Scored(scored.select(*_COLUMN, "field_name", "suggested_name"), accuracy.first().asDict())
 
 
-def _described_columns(grid: DataFrame, conventions: Conventions) -> DataFrame:
-    """Each payload column that holds a value, with ``features`` and whether it is unnamed or held out."""
-    # Clues are hashed before they are gathered, which bounds the sets however long a column is.
-    slots = [f"collect_set(pmod(hash({index}, {clue}), {FEATURE_SLOTS}))" for index, clue in enumerate(_CLUES)]
+def _column_clues(grid: DataFrame, conventions: Conventions) -> DataFrame:
+    """Each distinct ``clue`` of each payload column, with whether the column is unnamed or held out."""
+    hashes = ", ".join(f"xxhash64({kind}, {clue})" for kind, clue in enumerate(_CLUES))
     clues = (
         canonical_cells(spread(grid))
         .where("cell_value IS NOT NULL")
         .withColumn("shape", F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a"))
-        .groupBy(_COLUMN)
-        .agg(F.expr(f"concat({', '.join(slots)}) AS clues"))
+        .selectExpr(*_COLUMN, f"posexplode(array({hashes})) AS (kind, clue)")
+        .distinct()
     )
     last_files = grid.select(FILE).distinct().groupBy("source").agg(F.expr("max(source_file_id) AS last_file"))
     columns = (
-        clues.join(header_names(grid, conventions).where("in_payload").hint("merge"), _COLUMN)
+        header_names(grid, conventions)
+        .where("in_payload")
         .join(as_lookup(last_files), "source")
         .withColumn("unnamed", matches("field_name", r"unnamed(?:_\d+)?"))
-        .selectExpr(*_COLUMN, "field_name", "clues", "unnamed", "source_file_id = last_file AS held_out")
+        .selectExpr(*_COLUMN, "field_name", "unnamed", "source_file_id = last_file AS held_out")
     )
-    hasher = HashingTF(numFeatures=FEATURE_SLOTS, binary=True, inputCol="clues", outputCol="features")
-    return hasher.transform(materialize(columns, "columns"))
+    return materialize(clues.join(columns.hint("merge"), _COLUMN), "clues")

@@ -86,6 +86,32 @@ def test_held_out_labels_have_no_influence(spark, odd):
     assert_same_rows(*[models.cancellation_risk(rows).predictions.drop("cancelled") for rows in (lifecycle, flipped)])
 
 
+def test_held_out_hours_have_no_influence(spark, given):
+    main = Dataset(spark, given("sf0.001").folder)["main_rows"]
+    lifecycle = materialize(lines.with_lifecycle(lines.order_lines(main), main), "lifecycle")
+    before = materialize(models.lead_time_forecast(lifecycle).predictions, "before")
+    delayed = F.expr("if(actual_hours IS NULL, shipped_at, shipped_at + INTERVAL 900 HOURS)")
+    slower = lifecycle.join(before, LINE, "left").withColumn("shipped_at", delayed)
+    after = models.lead_time_forecast(slower).predictions
+    assert after.selectExpr("min(actual_hours)").first()[0] >= 900
+    assert_same_rows(after.drop("actual_hours"), before.drop("actual_hours"))
+
+
+def test_every_one_of_many_field_names_can_be_suggested(spark):
+    text = "if(row_number = 1, 'Own ' || (shop * 10 + n), 'code ' || (shop * 10 + n) * 7)"
+    rows = spark.range(50 * 4 * 2).selectExpr("id div 8 AS shop", "id div 2 AS file", "id % 2 + 1 AS row_number")
+    grid = rows.selectExpr(
+        "string(shop) AS source",
+        "string(file) AS source_file_id",
+        "'order' AS sheet_kind",
+        "row_number",
+        f"transform(sequence(0, 9), n -> struct('string' AS t, {text} AS v, string(NULL) AS raw)) AS cells",
+    )
+    scored = models.suggest_field_names(grid)
+    assert scored.predictions.select("suggested_name").distinct().count() == 500
+    assert scored.metrics == {"accuracy": 1}
+
+
 def test_without_training_data_there_are_defaults(spark, odd):
     data = Dataset(spark, odd.folder)
     main = data["main_rows"].where("source_file_id = 'mar'")
