@@ -86,19 +86,25 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 
 def _similar_contents(signatures: DataFrame) -> DataFrame:
-    bands = signatures.selectExpr("content", "explode(bands) AS band")
-    buckets = bands.selectExpr("content", "xxhash64(content.source, band) AS bucket")
+    """A pair is kept only in the first band that it shares, and compared there on one byte of each minimum."""
+    banded = signatures.selectExpr(
+        "content",
+        "transform(bands, band -> xxhash64(content.source, band)) AS buckets",
+        "transform(flatten(bands), minimum -> tinyint((minimum & 255) - 128)) AS sketch",
+    )
+    buckets = banded.select("*", F.posexplode("buckets").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    buckets = materialize(buckets.join(as_lookup(shared), "bucket", "left_semi"), "buckets")
-    agreeing = "array_size(array_remove(zip_with(mine, theirs, (a, b) -> a = b), false))"
+    places = buckets.select("content", "band", "bucket").join(as_lookup(shared), "bucket", "left_semi")
+    mine = places.join(banded, "content").selectExpr(
+        "bucket", "content", "sketch", "slice(buckets, 1, band) AS earlier"
+    )
+    mine = materialize(mine, "buckets")
+    agreeing = "array_size(array_remove(zip_with(sketch, other_sketch, (a, b) -> a = b), false)) / array_size(sketch)"
     return (
-        fan_out(buckets, buckets.withColumnRenamed("content", "other"), "bucket", "content")
-        .where("content < other AND content.source = other.source")
-        .select("content", "other")
-        .distinct()
-        .join(signatures.selectExpr("content", "flatten(bands) AS mine"), "content")
-        .join(signatures.selectExpr("content AS other", "flatten(bands) AS theirs"), "other")
-        .selectExpr("content", "other", f"{agreeing} / {BANDS * HASHES_PER_BAND} AS similarity")
+        fan_out(mine, mine.toDF("bucket", "other", "other_sketch", "other_earlier"), "bucket", "content")
+        .where("content < other AND content.source = other.source AND NOT arrays_overlap(earlier, other_earlier)")
+        # One in 256 of the minima that differ agree in their last byte by chance.
+        .selectExpr("content", "other", f"(256 * {agreeing} - 1) / 255 AS similarity")
     )
 
 
