@@ -7,6 +7,8 @@ that they were given. Null, empty and repeated rows are treated as `orderloom.ll
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus_pipeline").getOrCreate(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
