@@ -127,6 +127,8 @@ def _solve_tilts(by_size: DataFrame, sources: DataFrame) -> DataFrame:
     fixed = ["source_key", "source_size", "target", "max_copies", "seed"]
 
     def measured(guesses: DataFrame) -> DataFrame:
+        # The last digits of a sum depend on the order of its terms; without them, reruns agree exactly.
+        guesses = guesses.withColumn("tilt", tilt.cast("float").cast("double"))
         taken = F.col("words") * _rate()
         slope = F.when(_rate() < F.col("max_copies"), taken * F.col("size"))
         sums = (F.sum(taken) - target).alias("excess"), F.sum(slope).alias("slope")

@@ -62,7 +62,6 @@ def test_odd_rows_no_labels_and_no_rows(spark, odd_docs, no_docs):
     )
 
     unlabelled = spark.createDataFrame([(3, None), (None, None)], "doc_id long, quality int")
-    assert all(
-        row["kept"] for row in rows_of(importance.resample(odd_docs, *importance.labelled_targets(odd_docs, unlabelled)))
-    )
+    unguided = importance.resample(odd_docs, *importance.labelled_targets(odd_docs, unlabelled))
+    assert all(row["kept"] for row in rows_of(unguided))
     assert importance.resample(no_docs, targets, 0.5).isEmpty()
