@@ -84,3 +84,24 @@ def version_history(polls: DataFrame) -> DataFrame:
         .groupBy(*VERSION, "version_number", "previous_modified_time", "first_polled_at")
         .agg(F.expr("count(*) AS poll_count"), F.expr("count_if(polled_at > superseded_at) AS stale_polls"))
     )
+
+
+def listing_changes(listing: DataFrame, polls: DataFrame) -> DataFrame:
+    """How each file in the present listing, or no longer in it, differs from its latest state in the log."""
+    latest = F.expr("max(struct(modified_time, file_name)) AS was")
+    logged = timed_entries(polls).groupBy("source", "file_id").agg(latest)
+    listed = listing.select("source", "file_id", "modified_time", "file_name", "trashed").distinct()
+    change = """CASE WHEN trashed IS NULL THEN 'gone'
+                     WHEN trashed THEN 'trashed'
+                     WHEN was IS NULL THEN 'unlogged'
+                     WHEN modified_time > was.modified_time THEN 'edited'
+                     WHEN modified_time < was.modified_time THEN 'backdated'
+                     WHEN file_name != was.file_name THEN 'renamed'
+                     ELSE 'same' END"""
+    return listed.join(logged, ["source", "file_id"], "full").selectExpr(
+        "source",
+        "file_id",
+        "was.modified_time AS logged_time",
+        "modified_time AS listed_time",
+        f"{change} AS change_type",
+    )

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.config import STANDARD, Conventions
-from orderloom.functions.times import label_month_number, seconds_between
+from orderloom.functions.times import calendar_date, label_month_number, seconds_between
 from orderloom.operators.discovery import rejection_reason
 from orderloom.operators.manifest import latest_state
-from orderloom.schemas import FILE, UNIT
+from orderloom.schemas import FILE, LINE, UNIT
+from orderloom.scratch import materialize
+
+# Enough of a main row to tell whether a run changed it, and where it lay.
+_ROW_VERSION = [*LINE, "sheet_kind", "row_hash", "created_at", "ingested_at", "updated_ingestion_at"]
 
 
 def status_summary(manifest: DataFrame) -> DataFrame:
@@ -139,6 +143,27 @@ def orphan_units(
     )
 
 
+def row_versions(main: DataFrame) -> DataFrame:
+    """A stored snapshot of the main table that is just wide enough for ``partition_changes``."""
+    return materialize(main.select(_ROW_VERSION), "versions")
+
+
+def partition_changes(before: DataFrame, after: DataFrame, now: datetime) -> DataFrame:
+    """Each source, kind and creation date in which the run at ``now`` put, changed or took away a row."""
+    both = stack_roles({"before": before, "after": after}, *_ROW_VERSION)
+    versions = both.groupBy(_ROW_VERSION).agg(
+        F.expr("count_if(table_role = 'before') AS were"), F.expr("count_if(table_role = 'after') AS are")
+    )
+    partitions = versions.groupBy("source", "sheet_kind", calendar_date("created_at").alias("created_date")).agg(
+        F.expr("sum(were) AS rows_before"),
+        F.expr("sum(are) AS rows_after"),
+        F.sum(F.when(F.col("ingested_at") == now, F.col("are")).otherwise(0)).alias("inserted_rows"),
+        F.sum(F.when(F.col("updated_ingestion_at") == now, F.col("are")).otherwise(0)).alias("updated_rows"),
+        F.expr("any(were != are) AS changed"),
+    )
+    return partitions.where("changed").drop("changed")
+
+
 def stack_roles(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """The given columns of several tables, tagged with each table's name as ``table_role``."""
     tagged = [rows.select(F.lit(role).alias("table_role"), *columns) for role, rows in tables.items()]

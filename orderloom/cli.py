@@ -12,19 +12,30 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from orderloom.audits.load import post_load_reports, reconcile
+from orderloom.audits.load import orphan_units, post_load_reports, reconcile
 from orderloom.config import DEFAULT_KEYS, FALLBACK_KEYS, LOAD_KEYS, Conventions, KeySpec
 from orderloom.operators.discovery import Scope
+from orderloom.plans import retraction
 from orderloom.plans.convert import convert_to_jsonl
 from orderloom.plans.ingest import RunOptions, run_ingest, summarize
 from orderloom.plans.inputs import LandedWorkbooks, ListedSheets
-from orderloom.plans.staged import load_staged, stage_jsonl
+from orderloom.plans.staged import load_jsonl
 from orderloom.queries.catalog import QUERIES
+from orderloom.queries.common import keeping_outputs
+from orderloom.scratch import materialize
 from orderloom.session import apply_defaults
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.landing import list_landed
 from orderloom.sources.reports import publish
-from orderloom.sources.tables import BY_DAY, BY_MONTH, BY_SOURCE, BY_SOURCE_AND_MONTH, Warehouse
+from orderloom.sources.tables import (
+    BY_DAY,
+    BY_MONTH,
+    BY_SOURCE,
+    BY_SOURCE_AND_MONTH,
+    SOURCE_BUCKETS,
+    Warehouse,
+    by_bucket,
+)
 from orderloom.streaming.listings import DeltaIngest
 
 KEYS = {"load": LOAD_KEYS, "default": DEFAULT_KEYS, "fallback": FALLBACK_KEYS}
@@ -41,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def ingest(args: argparse.Namespace) -> None:
     """Load new, changed and failed tabs into the warehouse."""
     if args.landing:
-        sheets = LandedWorkbooks(list_landed(_session(), args.landing))
+        sheets = LandedWorkbooks(list_landed(_session(), args.landing, args.source))
     else:
         sheets = ListedSheets.of(Dataset(_session(), args.dataset))
     report = run_ingest(sheets, _warehouse(args), replace(_options(args), mode=args.mode, dry_run=args.dry_run))
@@ -69,12 +80,22 @@ def convert(args: argparse.Namespace) -> None:
 
 def load(args: argparse.Namespace) -> None:
     """Load a folder of JSON-lines files into the warehouse."""
-    warehouse = _warehouse(args)
-    publish(stage_jsonl(warehouse, args.lines), args.warehouse, "rejected_files")
-    outcomes = load_staged(warehouse, warehouse.staging.read(), args.now or datetime.now(UTC), _keys(args))
+    outcomes = load_jsonl(_warehouse(args), args.lines, args.now or datetime.now(UTC), _keys(args))
     publish(outcomes, args.warehouse, "loaded_tabs")
 
 
+def retract(args: argparse.Namespace) -> None:
+    """Archive the rows of files that a dataset no longer lists, and restore their keys from the others."""
+    data, warehouse = Dataset(_session(), args.dataset), _warehouse(args).create()
+    tables = warehouse.main.read(), warehouse.manifest.read()
+    orphans = materialize(
+        orphan_units(*tables, data["drive_files"], data["workbook_exports"], _conventions(args)), "gone"
+    )
+    now = args.now or datetime.now(UTC)
+    retraction.retract(orphans, ListedSheets.of(data), warehouse, now, _keys(args), _conventions(args))
+    publish(orphans, args.warehouse, "retracted_tabs")
+
+
 def audit(args: argparse.Namespace) -> None:
     """Write the post-load reports on the warehouse."""
     warehouse = _warehouse(args)
@@ -94,7 +115,8 @@ def queries(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset and write its result as Parquet."""
-    QUERIES[args.name](_session(), args.dataset).write.parquet(args.output)
+    with keeping_outputs(f"{args.output.rstrip('/')}_files"):
+        QUERIES[args.name](_session(), args.dataset).write.parquet(args.output)
 
 
 def _session() -> SparkSession:
@@ -106,7 +128,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     if args.start_from:
         data = Dataset(_session(), args.start_from)
         seeds = {"main": data["main_rows"], "manifest": data["load_manifest"]}
-    return Warehouse(_session(), args.warehouse, LAYOUTS[args.layout], **seeds)
+    layout = by_bucket(args.buckets) if args.layout == "bucket" else LAYOUTS[args.layout]
+    return Warehouse(_session(), args.warehouse, layout, **seeds)
 
 
 def _keys(args: argparse.Namespace) -> KeySpec:
@@ -132,7 +155,8 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     tables, keys, names, clock, scope = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--warehouse", required=True, help="folder of the main, staging and manifest tables")
-    tables.add_argument("--layout", choices=LAYOUTS, default="month", help="how the tables are partitioned")
+    tables.add_argument("--layout", choices=["bucket", *LAYOUTS], default="bucket", help="how tables are partitioned")
+    tables.add_argument("--buckets", type=int, default=SOURCE_BUCKETS, help="groups of shops in the bucket layout")
     tables.add_argument("--start-from", metavar="DATASET", help="take over this main table and manifest if new")
     keys.add_argument("--keys", choices=KEYS, default="load", help="which business keys to check and merge on")
     keys.add_argument("--strict-keys", action="store_true", help="reject tabs whose key times do not parse")
@@ -167,11 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     converting.add_argument("--output", required=True, help="folder that gets the lines and a report")
 
     add(load, tables, keys, clock).add_argument("--lines", required=True, help="folder of JSON-lines files")
+    add(retract, tables, keys, names, clock).add_argument("--dataset", required=True, help=dataset_help)
     add(audit, tables)
     add(queries)
 
     querying = add(query)
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one that the queries command lists")
     querying.add_argument("--dataset", required=True, help=dataset_help)
-    querying.add_argument("--output", required=True, help="folder for the result; it must not exist yet")
+    querying.add_argument("--output", required=True, help="new folder for the result; reports go to OUTPUT_files")
     return parser

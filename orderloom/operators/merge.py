@@ -103,7 +103,7 @@ def merge_into(
 ) -> None:
     """Upsert a validated batch into a stored table, rewriting only the partitions that change.
 
-    A key can be stored under any creation time, so the key columns of the whole table are read
+    A key can be stored under any creation time, so the key columns of the batch's sources are read
     once. Payloads are read and written only in the partitions that a row enters, leaves or changes
     in; an exact replay writes nothing.
     """
@@ -115,7 +115,7 @@ def merge_into(
     partition = main.partition_key().alias("partition")
     news = settled.select("key", F.struct("row_hash", "revised", partition).alias("new"))
     matches = (
-        with_match_key(main.read(), keys)
+        with_match_key(main.of_sources(settled), keys)
         .select("key", "row_hash", partition)
         .join(news, "key")
         .selectExpr("key", f"if({_CHANGES}, array(partition, new.partition), NULL) AS touched")

@@ -27,6 +27,7 @@ from orderloom.operators import discovery, manifest, records, validation
 from orderloom.operators.discovery import Scope
 from orderloom.operators.merge import merge_into
 from orderloom.plans.inputs import Spreadsheets
+from orderloom.plans.staged import record_verdicts
 from orderloom.schemas import FILE_DETAILS, UNIT
 from orderloom.scratch import materialize
 from orderloom.skew import distinct_keys
@@ -71,9 +72,12 @@ def run_ingest(
 
     The ``outcome`` is ``OK`` (or ``DRY``) with a ``row_count``, ``SKIP``, ``MISS``, or ``ERROR``
     with an ``error_message``. Failed units are recorded and do not fail the run. ``reload`` lists
-    units to load even if the manifest calls them current.
+    units to load even if the manifest calls them current. A source in the scope that neither the
+    spreadsheets nor the tables know is refused before anything is written.
     """
     options = options or RunOptions()
+    if options.scope.source is not None:
+        sheets = _of_known_source(sheets, warehouse, options.scope.source)
     if options.dry_run:
         return rehearse(sheets, warehouse, options, reload)
     report = stage(sheets, warehouse, options, reload)
@@ -120,15 +124,16 @@ def stage(
 
 
 def merge(warehouse: Warehouse, report: DataFrame, options: RunOptions) -> None:
-    """Upsert the staged rows of the sound units into the main table."""
+    """Upsert the staged rows of the sound units into the main table, which is not read if there are none."""
+    if warehouse.main.is_written() and report.where("outcome = 'OK' AND row_count > 0").isEmpty():
+        return
     accepted = validation.accepted_rows(warehouse.staging.read(), report)
     merge_into(warehouse.main, accepted, options.now, options.keys, distinct_hashes=True)
 
 
 def record(warehouse: Warehouse, report: DataFrame, options: RunOptions) -> None:
     """Upsert every success, empty tab and error into the manifest."""
-    outcomes = report.where("outcome IN ('OK', 'ERROR')")
-    warehouse.manifest.rewrite(manifest.record_outcomes(warehouse.manifest.read(), outcomes, options.now))
+    record_verdicts(warehouse, report.where("outcome IN ('OK', 'ERROR')"), options.now)
 
 
 def rehearse(
@@ -155,11 +160,20 @@ def summarize(report: DataFrame) -> DataFrame:
     )
 
 
+def _of_known_source(sheets: Spreadsheets, warehouse: Warehouse, source: str) -> Spreadsheets:
+    own = sheets.only(source)
+    stored = (table.read().select("source") for table in (warehouse.manifest, warehouse.main))
+    if own.is_empty() and all(rows.where(F.col("source") == source).isEmpty() for rows in stored):
+        raise ValueError(f"unknown source: {source!r}")
+    return own
+
+
 def _read(
     sheets: Spreadsheets, warehouse: Warehouse, options: RunOptions, reload: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """The plan with export failures filled in, and the records of the units still to be loaded."""
-    plan = materialize(plan_units(sheets, warehouse.manifest.read(), options, reload), "plan")
+    stored = Scope(options.scope.source).apply(warehouse.manifest.of_sources(sheets.targets(options.conventions)))
+    plan = materialize(plan_units(sheets, stored, options, reload), "plan")
     export = sheets.export(plan.where("outcome IS NULL").select(UNIT), options.conventions)
     plan = plan.join(export.failures, UNIT, "left").selectExpr(
         *UNIT,

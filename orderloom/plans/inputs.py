@@ -7,7 +7,7 @@ rows, so that one bad file never stops the others.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,9 @@ from orderloom.skew import fits_broadcast
 from orderloom.sources import landing, workbooks
 from orderloom.sources.dataset import Dataset
 
+# The files of up to so many tabs are named in the filter of the scan, which then skips the others.
+MAX_NAMED_TABS = 256
+
 
 class Inspection(NamedTuple):
     """``tabs`` has the file and ``title``; ``failures`` has ``source_file_id`` and ``message``."""
@@ -37,6 +40,12 @@ class Export(NamedTuple):
 
 
 class Spreadsheets(Protocol):
+    def only(self, source: str) -> Spreadsheets:
+        """The same, but asking for nothing of any other source."""
+
+    def is_empty(self) -> bool:
+        """Whether there is no trace of any file."""
+
     def targets(self, conventions: Conventions) -> DataFrame:
         """One row of lineage per order spreadsheet."""
 
@@ -63,6 +72,13 @@ class ListedSheets:
     def of(cls, data: Dataset) -> ListedSheets:
         return cls(data["drive_files"], data["sheet_tabs"], data["sheet_rows"], data["fetch_failures"])
 
+    def only(self, source: str) -> ListedSheets:
+        is_own = F.col("source") == source
+        return replace(self, **{name: getattr(self, name).where(is_own) for name in ("listing", "tabs", "grid")})
+
+    def is_empty(self) -> bool:
+        return all(rows.select("source").isEmpty() for rows in (self.listing, self.tabs, self.grid))
+
     def targets(self, conventions: Conventions) -> DataFrame:
         return select_targets(self.listing, conventions)
 
@@ -73,13 +89,17 @@ class ListedSheets:
         failures = units.join(self._refused("export"), "source_file_id").selectExpr(
             *UNIT, f"'{EXPORT_FAILED}' || message AS message"
         )
-        grid = self.grid
-        # A daily run wants few tabs, so the grid is thinned out before it is shuffled. When there
-        # are too many for that, staging drops the others as it joins.
-        if fits_broadcast(units, row_bytes="32"):
-            wanted = F.broadcast(units.select(F.xxhash64(*UNIT).alias("wanted")))
-            grid = grid.join(wanted, F.xxhash64(*UNIT) == F.col("wanted"), "left_semi")
-        return Export(grid, failures)
+        return Export(self._thinned(units), failures)
+
+    def _thinned(self, units: DataFrame) -> DataFrame:
+        """The grid without most other tabs. Staging drops the rest as it joins, but only after a shuffle."""
+        few = units.take(MAX_NAMED_TABS + 1)
+        if len(few) <= MAX_NAMED_TABS:
+            of_source, of_file = (F.col(name).isin(sorted({unit[name] for unit in few})) for name in FILE)
+            return self.grid.where(of_source & of_file)
+        if fits_broadcast(units, row_bytes="64 + octet_length(source) + octet_length(source_file_id)"):
+            return self.grid.join(F.broadcast(units), UNIT, "left_semi")
+        return self.grid
 
     def _refused(self, stage: str) -> DataFrame:
         if self.failures is None:
@@ -93,6 +113,12 @@ class LandedWorkbooks:
 
     files: DataFrame
 
+    def only(self, source: str) -> LandedWorkbooks:
+        return LandedWorkbooks(self.files.where(F.col("source") == source))
+
+    def is_empty(self) -> bool:
+        return self.files.isEmpty()
+
     def targets(self, conventions: Conventions) -> DataFrame:
         return named_targets(self.files.where(F.col("extension") == landing.WORKBOOK_EXTENSION), conventions)
 

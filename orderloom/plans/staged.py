@@ -5,31 +5,43 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.config import LOAD_KEYS, KeySpec
 from orderloom.operators import manifest, validation
 from orderloom.operators.merge import merge_into
 from orderloom.scratch import materialize
 from orderloom.sources import jsonl
+from orderloom.sources.reports import publish
 from orderloom.sources.tables import Warehouse
 
 
-def stage_jsonl(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Replace the staging table with a folder of JSON-lines files; return the rejected files."""
-    loaded = jsonl.load_lines(jsonl.read_lines(warehouse.spark, folder))
+def stage_jsonl(warehouse: Warehouse, folder: str) -> jsonl.LoadedLines:
+    """Replace the staging table with what is whole in a folder of JSON lines, and report the damaged files."""
+    loaded = jsonl.load_folder(warehouse.spark, folder)
     warehouse.create().staging.replace(loaded.rows)
-    return loaded.rejected
+    publish(loaded.rejected, warehouse.root, "rejected_files")
+    return loaded
 
 
-def load_staged(warehouse: Warehouse, staged: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:
-    """Validate a batch, merge its sound units, then record all of them. Returns the verdicts."""
-    verdicts = materialize(validation.unit_outcomes(staged, keys), "verdicts")
+def load_jsonl(warehouse: Warehouse, folder: str, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:
+    """Stage a folder of JSON lines, merge its sound tabs, then record every tab that is known of.
+
+    Returns what was recorded, with each tab's ``outcome``: ``loaded``, ``rejected`` or ``incomplete``.
+    """
+    incomplete = stage_jsonl(warehouse, folder).incomplete
+    staged = warehouse.staging.read()
+    outcome = F.expr("if(error_message IS NULL, 'loaded', 'rejected')")
+    verdicts = materialize(validation.unit_outcomes(staged, keys), "verdicts").withColumn("outcome", outcome)
     merge_into(warehouse.main, validation.accepted_rows(staged, verdicts), now, keys)
+    if incomplete is not None:
+        verdicts = verdicts.unionByName(incomplete.withColumn("outcome", F.lit("incomplete")))
     record_verdicts(warehouse, verdicts, now)
     return verdicts
 
 
 def record_verdicts(warehouse: Warehouse, verdicts: DataFrame, now: datetime) -> None:
-    """Upsert one outcome per unit into the stored manifest."""
+    """Upsert one outcome per unit into the stored manifest, rewriting only those units' partitions."""
     table = warehouse.manifest.create()
-    table.rewrite(manifest.record_outcomes(table.read(), verdicts, now))
+    partitions = table.partitions_of(verdicts)
+    table.rewrite(manifest.record_outcomes(table.read(partitions), verdicts, now), partitions)

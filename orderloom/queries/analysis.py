@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.analytics import baskets, estimates, lines, models, sales
+from orderloom.queries.common import output_path, report_figures
 from orderloom.schemas import LINE
-from orderloom.scratch import scratch_path
 from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
 
 def _main(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["main_rows"]
@@ -29,13 +25,13 @@ def _lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(scored: models.Scored, name: str) -> DataFrame:
-    log.info("%s on held-out data: %s", name, scored.metrics)
+    report_figures(scored.predictions.sparkSession, scored.metrics, f"{name}_on_held_out_data")
     return scored.predictions
 
 
 def order_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded orders published as a table with one typed row per line."""
-    table = lines.order_lines_table(spark, scratch_path(spark, "order-lines"))
+    table = lines.order_lines_table(spark, output_path(spark, "order-lines"))
     return table.replace(_lines(spark, data_dir)).read()
 
 
@@ -97,14 +93,14 @@ def approx_frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each line of a shop's newest month is to be cancelled."""
-    return _reported(models.cancellation_risk(_lifecycle(spark, data_dir)), "cancellation risk")
+    return _reported(models.cancellation_risk(_lifecycle(spark, data_dir)), "cancellation_risk")
 
 
 def lead_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted beside actual hours to shipment for each line of a shop's newest month."""
-    return _reported(models.lead_time_forecast(_lifecycle(spark, data_dir)), "lead time forecast")
+    return _reported(models.lead_time_forecast(_lifecycle(spark, data_dir)), "lead_time_forecast")
 
 
 def header_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested field names for the columns whose Japanese or empty header became ``unnamed``."""
-    return _reported(models.suggest_field_names(Dataset(spark, data_dir)["sheet_rows"]), "field name model")
+    return _reported(models.suggest_field_names(Dataset(spark, data_dir)["sheet_rows"]), "field_name_model")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.discovery import select_targets
 from orderloom.plans.inputs import LandedWorkbooks
@@ -16,6 +21,24 @@ from orderloom.sources.tables import Warehouse
 # When the daily run that follows the snapshot takes place: 07:00 in Japan.
 RUN_TIME = datetime(2026, 7, 1, 22, tzinfo=UTC)
 
+_kept_in: ContextVar[str | None] = ContextVar("query_outputs", default=None)
+
+
+@contextmanager
+def keeping_outputs(folder: str) -> Iterator[None]:
+    """Keep the tables, exports and reports of the block's queries in ``folder``; they are scratch otherwise."""
+    token = _kept_in.set(folder)
+    try:
+        yield
+    finally:
+        _kept_in.reset(token)
+
+
+def output_path(spark: SparkSession, label: str) -> str:
+    """An unused path for something that a query writes beside its result."""
+    folder = _kept_in.get()
+    return scratch_path(spark, label) if folder is None else f"{folder}/{label}-{uuid4().hex[:8]}"
+
 
 def targets_of(data: Dataset) -> DataFrame:
     return select_targets(data["drive_files"])
@@ -23,17 +46,22 @@ def targets_of(data: Dataset) -> DataFrame:
 
 def warehouse_of(data: Dataset) -> Warehouse:
     """A new warehouse that starts from the dataset's main table and manifest."""
-    root = scratch_path(data.spark, "warehouse")
+    root = output_path(data.spark, "warehouse")
     return Warehouse(data.spark, root, main=data["main_rows"], manifest=data["load_manifest"])
 
 
 def landed_workbooks(data: Dataset) -> LandedWorkbooks:
     """The dataset's workbooks, landed as files in a new landing zone."""
-    root = scratch_path(data.spark, "landing")
+    root = output_path(data.spark, "landing")
     landing.land_workbooks(data["workbook_exports"], root)
     return LandedWorkbooks(landing.list_landed(data.spark, root))
 
 
 def report(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """Publish a report that accompanies a query's result; the log says where."""
-    reports.publish(rows, scratch_path(spark, "run"), name)
+    reports.publish(rows, output_path(spark, "run"), name)
+
+
+def report_figures(spark: SparkSession, figures: Mapping[str, float | None], name: str) -> None:
+    """Publish a few numbers as a report of one row."""
+    report(spark, spark.range(1, numPartitions=1).select(*[F.lit(v).alias(key) for key, v in figures.items()]), name)

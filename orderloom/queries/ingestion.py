@@ -11,12 +11,15 @@ from orderloom.audits import load
 from orderloom.config import LOAD_KEYS
 from orderloom.operators.discovery import Scope
 from orderloom.operators.keys import match_key
+from orderloom.operators.merge import written_by
 from orderloom.plans import ingest
 from orderloom.plans.ingest import RunOptions, run_ingest
 from orderloom.plans.inputs import ListedSheets
-from orderloom.queries.common import RUN_TIME, landed_workbooks, warehouse_of
+from orderloom.plans.publishing import PublishedSales, restatements
+from orderloom.plans.retraction import retract
+from orderloom.queries.common import RUN_TIME, landed_workbooks, output_path, targets_of, warehouse_of
 from orderloom.schemas import UNIT
-from orderloom.scratch import scratch_path
+from orderloom.scratch import materialize
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.reports import publish
 from orderloom.sources.tables import Warehouse
@@ -98,7 +101,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit, by source, kind and month, of loading the whole history into new tables."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_path(spark, "warehouse"))
     run_ingest(ListedSheets.of(Dataset(spark, data_dir)), warehouse, replace(DAILY_RUN, scope=HISTORY))
     main, manifest = warehouse.main.read(), warehouse.manifest.read()
     for name, report in load.post_load_reports(main, manifest).items():
@@ -112,3 +115,34 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_of(data)
     run_ingest(landed_workbooks(data), warehouse, DAILY_RUN)
     return warehouse.main.read()
+
+
+def ingest_one_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored main table after loading only the shop with the most spreadsheets."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_of(data)
+    warehouse.main.replace(data["main_rows"])
+    warehouse.manifest.replace(data["load_manifest"])
+    busiest = targets_of(data).groupBy("source").count().selectExpr("min_by(source, struct(-count, source))").first()[0]
+    if busiest is not None:
+        run_ingest(ListedSheets.of(data), warehouse, replace(DAILY_RUN, scope=Scope(busiest)))
+    return warehouse.main.read()
+
+
+def refresh_sales_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published monthly sales once they have caught up with the daily job, and which were restated."""
+    data = Dataset(spark, data_dir)
+    published = PublishedSales(spark, output_path(spark, "published")).rebuild(data["main_rows"])
+    before = materialize(published.sales.read(), "sales")
+    warehouse, report = _run(spark, data_dir, DAILY_RUN)
+    loaded = written_by(warehouse.main.of_sources(report.where("outcome = 'OK'")), RUN_TIME)
+    return restatements(before, published.refresh(warehouse.main, loaded).sales.read())
+
+
+def retract_removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main table after archiving the rows of files that are gone and restoring their keys from the rest."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_of(data)
+    orphans = load.orphan_units(data["main_rows"], data["load_manifest"], data["drive_files"], data["workbook_exports"])
+    retract(orphans, ListedSheets(data["drive_files"], data["sheet_tabs"], data["sheet_rows"]), warehouse, RUN_TIME)
+    return warehouse.main.read()

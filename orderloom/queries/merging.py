@@ -11,9 +11,9 @@ from orderloom.operators import validation
 from orderloom.operators.compaction import compact
 from orderloom.operators.merge import is_written_at, merge_into, written_by
 from orderloom.plans.staged import record_verdicts
-from orderloom.queries.common import RUN_TIME, warehouse_of
+from orderloom.queries.common import RUN_TIME, output_path, warehouse_of
 from orderloom.queries.ingestion import ingest_failure_isolation
-from orderloom.scratch import materialize, scratch_path
+from orderloom.scratch import materialize
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.tables import DAILY, MONTHLY, Table
 
@@ -62,7 +62,7 @@ def merge_expired(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per creation date before and after an upsert in place, which can move rows between dates."""
     data = Dataset(spark, data_dir)
-    main = Table(spark, scratch_path(spark, "main"), schemas.MAIN, DAILY).replace(data["main_rows"])
+    main = Table(spark, output_path(spark, "main"), schemas.MAIN, DAILY).replace(data["main_rows"])
     before = materialize(main.scan().groupBy("created_date").agg(F.count("*").alias("rows_before")), "counts")
     merge_into(main, validation.validated(data["staging_rows"]), RUN_TIME)
     after = main.scan().groupBy("created_date").agg(
@@ -75,7 +75,7 @@ def merge_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that stay when the main table is written anew without its leftover copies."""
     kept = materialize(compact(Dataset(spark, data_dir)["main_rows"]), "compacted")
-    Table(spark, scratch_path(spark, "main"), schemas.MAIN, MONTHLY).replace(kept)
+    Table(spark, output_path(spark, "main"), schemas.MAIN, MONTHLY).replace(kept)
     subject = ["source", "sheet_kind", *LINE_FIELDS, "updated_at_text", "source_row_number"]
     return kept.select(*subject, "source_file_id", "drive_modified_time", "row_hash", "ingested_at", "group_rows")
 

@@ -134,3 +134,9 @@ def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's edit history, rebuilt from the listing log, with its stale listings."""
     return files.version_history(Dataset(spark, data_dir)["listing_polls"])
+
+
+def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file was edited, backdated, renamed or removed since the listing log last saw it."""
+    data = Dataset(spark, data_dir)
+    return files.listing_changes(data["drive_files"], data["listing_polls"])

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.audits import load
 from orderloom.operators.merge import written_by
-from orderloom.plans.staged import load_staged, stage_jsonl
-from orderloom.queries.common import RUN_TIME, warehouse_of
+from orderloom.plans.staged import load_jsonl, stage_jsonl
+from orderloom.queries.common import RUN_TIME, output_path, report_figures, warehouse_of
 from orderloom.schemas import UNIT
-from orderloom.scratch import scratch_path
 from orderloom.skew import spread
 from orderloom.sources import jsonl
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.reports import publish
 from orderloom.sources.tables import BY_SOURCE, DAILY, MONTHLY, Layout, Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 _LINE_MEMBERS = (
     "source string, source_file_id string, sheet_kind string, source_row_number bigint,"
     " row_hash string, drive_modified_time string, ingested_at string, raw_payload variant"
@@ -30,9 +24,9 @@ _LINE_MEMBERS = (
 
 def sink_staging_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows exported as JSON lines and read back, one row per line."""
-    folder = scratch_path(spark, "export")
+    folder = output_path(spark, "export")
     written = jsonl.export_staged(spread(Dataset(spark, data_dir)["staging_rows"]), folder)
-    log.info("wrote %d lines to %s", written, jsonl.exported_lines(folder))
+    report_figures(spark, {"lines_written": written}, "export")
     lines = jsonl.read_lines(spark, jsonl.exported_lines(folder))
     return lines.select("line_text", F.from_json("line_text", _LINE_MEMBERS).alias("line")).selectExpr(
         *[f"line.{name}" for name in [*UNIT, "source_row_number", "row_hash"]],
@@ -43,22 +37,23 @@ def sink_staging_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _staged_from_lines(data: Dataset) -> Warehouse:
-    folder, warehouse = scratch_path(data.spark, "landing"), warehouse_of(data)
+def _landed_lines(data: Dataset) -> tuple[Warehouse, str]:
+    folder = output_path(data.spark, "landing")
     jsonl.land_lines(data["staging_lines"], folder)
-    publish(stage_jsonl(warehouse, folder), warehouse.root, "rejected_files")
-    return warehouse
+    return warehouse_of(data), folder
 
 
 def load_staging_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after loading the landed JSON-lines files that have no bad line."""
-    return _staged_from_lines(Dataset(spark, data_dir)).staging.read()
+    warehouse, folder = _landed_lines(Dataset(spark, data_dir))
+    stage_jsonl(warehouse, folder)
+    return warehouse.staging.read()
 
 
 def jsonl_to_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main rows written by loading, validating, merging and recording the JSON-lines files."""
-    warehouse = _staged_from_lines(Dataset(spark, data_dir))
-    load_staged(warehouse, warehouse.staging.read(), RUN_TIME)
+    warehouse, folder = _landed_lines(Dataset(spark, data_dir))
+    load_jsonl(warehouse, folder, RUN_TIME)
     return written_by(warehouse.main.read(), RUN_TIME)
 
 
@@ -71,7 +66,7 @@ def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _routed(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, "warehouse"), BY_SOURCE).create()
+    return Warehouse(spark, output_path(spark, "warehouse"), BY_SOURCE).create()
 
 
 def route_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +89,7 @@ def union_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _partitions(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    main = Table(spark, scratch_path(spark, "main"), schemas.MAIN, layout)
+    main = Table(spark, output_path(spark, "main"), schemas.MAIN, layout)
     main.replace(Dataset(spark, data_dir)["main_rows"])
     return load.partition_inventory(main.scan(), *layout.partition_by)
 
@@ -105,5 +100,5 @@ def write_partitioned_main(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitions of the main table as the jobs store it: by creation month, clustered by shop."""
+    """The partitions of the main table when it is stored by creation month, clustered by shop."""
     return _partitions(spark, data_dir, MONTHLY)

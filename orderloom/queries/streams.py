@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import schemas
-from orderloom.queries.common import RUN_TIME, warehouse_of
+from orderloom.queries.common import RUN_TIME, output_path, warehouse_of
 from orderloom.schemas import UNIT
-from orderloom.scratch import scratch_path
 from orderloom.sources.dataset import Dataset
 from orderloom.streaming.listings import DailyEdits, DeltaIngest
 from orderloom.streaming.monitors import ManifestStatus, ShipmentMatch
@@ -17,32 +16,32 @@ from orderloom.streaming.staging import CurrentRows, LineQuarantine, WorkbookSta
 def stream_delta_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after the tables have been kept current from the stream of listings."""
     data = Dataset(spark, data_dir)
-    job = DeltaIngest(scratch_path(spark, "stream"), warehouse_of(data), data, now=RUN_TIME)
+    job = DeltaIngest(output_path(spark, "stream"), warehouse_of(data), data, now=RUN_TIME)
     return job.catch_up(data.stream("listing_polls")).warehouse.manifest.read()
 
 
 def stream_file_edits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct file edits per shop and day in Japan, despite repeated and late listings."""
-    job = DailyEdits(spark, scratch_path(spark, "stream"))
+    job = DailyEdits(spark, output_path(spark, "stream"))
     return job.catch_up(Dataset(spark, data_dir).stream("listing_polls")).days.read()
 
 
 def stream_workbook_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and staged rows of each tab, with workbooks converted as they arrive."""
-    job = WorkbookStaging(spark, scratch_path(spark, "stream"), RUN_TIME)
+    job = WorkbookStaging(spark, output_path(spark, "stream"), RUN_TIME)
     job.catch_up(Dataset(spark, data_dir).stream("workbook_exports"))
     return job.report().select(*UNIT, "outcome", "row_count")
 
 
 def stream_jsonl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per JSON-lines file, with lines checked as they arrive and bad ones quarantined."""
-    job = LineQuarantine(spark, scratch_path(spark, "stream"))
+    job = LineQuarantine(spark, output_path(spark, "stream"))
     return job.catch_up(Dataset(spark, data_dir).stream("staging_lines")).verdicts()
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every business key, from staged rows that arrive in any order."""
-    job = CurrentRows(spark, scratch_path(spark, "stream"))
+    job = CurrentRows(spark, output_path(spark, "stream"))
     job.catch_up(Dataset(spark, data_dir).stream("staging_rows"))
     origin = [*UNIT, "source_row_number", "source_yyyymm"]
     return job.current.read().select(*origin, "row_hash", "raw_payload", *schemas.PROMOTED.names)
@@ -50,11 +49,11 @@ def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_shipment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed order lines paired with their shipments within 30 days."""
-    job = ShipmentMatch(spark, scratch_path(spark, "stream"))
+    job = ShipmentMatch(spark, output_path(spark, "stream"))
     return job.catch_up(Dataset(spark, data_dir).stream("staging_rows")).matches()
 
 
 def stream_manifest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live count of loaded and failed tabs, from the stream of manifest changes."""
-    job = ManifestStatus(spark, scratch_path(spark, "stream"))
+    job = ManifestStatus(spark, output_path(spark, "stream"))
     return job.catch_up(Dataset(spark, data_dir).stream("load_manifest")).statuses.read()

@@ -15,7 +15,7 @@ from orderloom.functions.times import parse_sheet_time
 from orderloom.operators import payloads, validation
 from orderloom.operators.keys import key_columns, match_key
 from orderloom.schemas import UNIT
-from orderloom.scratch import materialize, scratch_path
+from orderloom.scratch import materialize
 from orderloom.skew import spread
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.tables import Table
@@ -92,7 +92,7 @@ def key_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each staged tab. The rows of the accepted ones are passed on to a new table."""
     staged = _staged(spark, data_dir)
     verdicts = materialize(validation.key_gate(staged), "verdicts")
-    passed_on = Table(spark, scratch_path(spark, "accepted"), schemas.STAGING)
+    passed_on = Table(spark, output_path(spark, "accepted"), schemas.STAGING)
     passed_on.replace(validation.accepted_rows(staged, verdicts))
     return verdicts.select(*UNIT, "row_count", "issue_count", "accepted", "error_message")
 
@@ -135,5 +135,5 @@ def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged lines are certainly new, judged by a compact summary of the loaded ones."""
     data = Dataset(spark, data_dir)
-    screen = KeyScreen(spark, scratch_path(spark, "key-screen")).rebuild(data["main_rows"])
+    screen = KeyScreen(spark, output_path(spark, "key-screen")).rebuild(data["main_rows"])
     return screen.screen(payloads.with_fields(data["staging_rows"], *LINE_FIELDS))

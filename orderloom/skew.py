@@ -43,6 +43,12 @@ def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     return as_lookup(rows.select(*columns).distinct())
 
 
+def in_groups(rows: DataFrame, groups: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal some row of ``groups`` in its columns, or with ``left_anti`` none. Nulls are equal."""
+    group = F.struct(*groups.columns)
+    return rows.join(distinct_keys(groups.select(group.alias("_group")), "_group"), group == F.col("_group"), how)
+
+
 def fan_out(rows: DataFrame, members: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join ``rows`` to the ``members`` with the same ``key``, where the output dwarfs the input.
 

@@ -1,4 +1,9 @@
-"""Staged rows as JSON lines: the hand-over format between converting and loading."""
+"""Staged rows as JSON lines: the hand-over format between converting and loading.
+
+An export is cut into files by size, so that a large tab is written and read by many tasks. Its
+index says what each tab should have, which lets a tab load whole or not at all whichever files
+are damaged or lost. In a folder without an index, each file is taken to be one tab.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampType
 
 from orderloom import schemas
-from orderloom.functions.json_text import canonical_json, json_entry, json_string, json_type, parse_document
+from orderloom.functions.json_text import (
+    canonical_json,
+    json_entry,
+    json_string,
+    json_type,
+    member_json,
+    parse_document,
+)
 from orderloom.functions.sharing import bind, with_struct_fields
 from orderloom.functions.text import matches
 from orderloom.functions.times import format_iso_time, parse_iso_time
+from orderloom.schemas import FILE_DETAILS, UNIT
 from orderloom.scratch import materialize
 from orderloom.skew import as_lookup
 from orderloom.sources.landing import write_files
@@ -22,20 +35,35 @@ from orderloom.storage import Location
 _LINES_PER_PART = 100_000
 _PART_NAME = r"\Apart-?\d+\.(.*)\.lines\z"
 
+# Folders beside the lines, which Spark's readers pass over: an export's index, and names too long for a file.
+TAB_INDEX = "_index/tabs"
+_NAME_INDEX = "_index/names"
+
 
 def export_staged(staged: DataFrame, folder: str, *, payloads_are_canonical: bool = False) -> int:
     """Write the rows to ``<folder>/lines``, replacing an earlier export, and return their number.
 
     A line is one UTF-8 object with sorted keys, explicit nulls, ISO times and a nested payload.
-    Payloads are checked and put in canonical form unless the caller vouches for them.
+    Payloads are checked and put in canonical form unless the caller vouches for them. The index
+    is written before the lines, so an export that was cut short is seen to be incomplete.
     """
     Location(staged.sparkSession, folder).claim("an export of staged rows as JSON lines")
-    written = Observation()
+    path, written = exported_lines(folder), Observation()
+    staged.sparkSession.range(0).selectExpr("string(id)").write.mode("overwrite").text(path)
+    _tab_contents(staged).write.parquet(f"{path}/{TAB_INDEX}")
     lines = staged.select(_line(payloads_are_canonical)).observe(written, F.count("*").alias("lines"))
-    lines.write.mode("overwrite").text(exported_lines(folder), lineSep="\n")
+    lines.write.mode("append").text(path, lineSep="\n")
     return written.get["lines"]
 
 
+def _tab_contents(staged: DataFrame) -> DataFrame:
+    """Each unit's file details, its ``row_count``, and a ``checksum`` that tells a lost row from a doubled one."""
+    sums = F.expr("count(*) AS row_count"), F.expr("sum(hash(source_row_number, row_hash)) AS checksum")
+    versions = staged.groupBy(*UNIT, *FILE_DETAILS).agg(*sums)
+    details = [F.max(name).alias(name) for name in FILE_DETAILS]
+    return versions.groupBy(UNIT).agg(*details, *[F.sum(name).alias(name) for name in ("row_count", "checksum")])
+
+
 def exported_lines(folder: str) -> str:
     """Where ``export_staged`` puts its files."""
     return f"{folder}/lines"
@@ -71,10 +99,15 @@ def land_lines(lines: DataFrame, folder: str) -> int:
         raise ValueError(f"{zone.uri} is not empty")
     zone.claim("landed JSON-lines files")
     encoded = F.replace(F.url_encode("jsonl_name"), F.lit("*"), F.lit("%2A"))
-    name = F.when(F.length(encoded) <= 200, encoded).otherwise(F.sha2("jsonl_name", 256))
+    fits, digest = F.length(encoded) <= 200, F.sha2("jsonl_name", 256)
+    name = F.when(fits, encoded).otherwise(digest)
+    long_names = lines.select("jsonl_name").where(~fits).distinct()
+    long_names.select(digest, "jsonl_name").toDF("jsonl_name", "full_name").write.parquet(f"{zone.uri}/{_NAME_INDEX}")
     part = F.expr(f"line_number div {_LINES_PER_PART}")
+    # A reader drops a byte order mark that opens a file; after a blank line it stays part of its line.
+    opening = F.when(F.startswith("line_text", F.lit("\ufeff")), "\n").otherwise("")
     # To JSON a carriage return means the same as a line feed, but it does not end the line.
-    one_line = F.concat(F.replace("line_text", F.lit("\n"), F.lit("\r")), F.lit("\n"))
+    one_line = F.concat(opening, F.replace("line_text", F.lit("\n"), F.lit("\r")), F.lit("\n"))
     pieces = lines.select(
         F.format_string("%s/part%d.%s.lines", F.lit(zone.uri), part, name).alias("file_path"),
         one_line.cast("binary").alias("content"),
@@ -89,14 +122,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     landed_as = F.try_url_decode(F.regexp_extract(file_name, _PART_NAME, 1))
     name = F.coalesce(F.when(F.regexp_like(file_name, F.lit(_PART_NAME)), landed_as), file_name)
     lines = spark.read.text(str(folder), lineSep="\n")
-    return lines.select(name.alias("jsonl_name"), F.col("value").alias("line_text"))
+    lines = lines.select(name.alias("jsonl_name"), F.col("value").alias("line_text"))
+    index = Location(spark, folder) / _NAME_INDEX
+    if not index.exists() or (long_names := spark.read.parquet(index.uri)).isEmpty():
+        return lines
+    named = lines.join(long_names, "jsonl_name", "left")
+    return named.selectExpr("coalesce(full_name, jsonl_name) AS jsonl_name", "line_text")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Check each ``line_text`` against the staging schema. Works on streams too.
 
     Adds the staging columns, a ``verdict`` of ``good``, ``bad`` or ``blank``, and for a bad line
-    the ``reason``. Payloads come out in canonical form; a fraction in one is read as a double.
+    the ``reason``. Payloads come out in canonical form, with their numbers as written.
     """
     verdict = """CASE WHEN trim(line_text) = '' THEN 'blank'
                       WHEN problem IS NULL THEN 'good' ELSE 'bad' END"""
@@ -141,7 +179,7 @@ def _parsed_line() -> Column:
 
 def _typed_member(field: StructField, kind: Column, text: Column) -> Column:
     if field.name == "raw_payload":
-        return F.when(kind == "string", json_string(text)).otherwise(text)
+        return member_json("line_text", field.name, kind, text)
     if field.dataType == LongType():
         return F.when((kind == "number") & matches(text, r"-?\d+"), text.try_cast("bigint"))
     if field.dataType == TimestampType():
@@ -151,19 +189,53 @@ def _typed_member(field: StructField, kind: Column, text: Column) -> Column:
 
 @dataclass(frozen=True)
 class LoadedLines:
-    """Staged ``rows`` of the sound files, and the ``rejected`` files with a reason for each."""
+    """The staged ``rows`` that may be loaded, and the files that had bad lines, as ``rejected``, with a reason.
+
+    For an export, ``incomplete`` has the manifest outcome of each tab that did not arrive whole.
+    """
 
     rows: DataFrame
     rejected: DataFrame
+    incomplete: DataFrame | None = None
+
 
+def load_folder(spark: SparkSession, folder: str) -> LoadedLines:
+    """Read the files in a folder under the staging schema, by its index if it has one."""
+    index = Location(spark, folder) / TAB_INDEX
+    return load_lines(read_lines(spark, folder), spark.read.parquet(index.uri) if index.exists() else None)
 
-def load_lines(lines: DataFrame) -> LoadedLines:
-    """Read lines under the staging schema. One bad line rejects its whole file and no other."""
+
+def load_lines(lines: DataFrame, index: DataFrame | None = None) -> LoadedLines:
+    """Read lines under the staging schema.
+
+    With an export's ``index``, a tab is loaded only if its good lines are just those exported.
+    Without one, a bad line rejects its whole file and no other.
+    """
     judged = materialize(judge_lines(lines).drop("line_text"), "judged-lines")
+    good = judged.where("verdict = 'good'")
     rejected = (
         judged.where("verdict = 'bad'")
         .groupBy("jsonl_name")
         .agg(F.count("*").alias("bad_lines"), F.min("reason").alias("reason"))
     )
-    rows = judged.where("verdict = 'good'").join(as_lookup(rejected), "jsonl_name", "left_anti")
-    return LoadedLines(rows.selectExpr(*schemas.STAGING.names), rejected)
+    if index is None:
+        rows = good.join(as_lookup(rejected), "jsonl_name", "left_anti")
+        return LoadedLines(rows.selectExpr(*schemas.STAGING.names), rejected)
+    incomplete = materialize(_incomplete_tabs(index, _tab_contents(good)), "incomplete")
+    rows = good.join(incomplete, UNIT, "left_anti")
+    return LoadedLines(rows.selectExpr(*schemas.STAGING.names), rejected, incomplete)
+
+
+def _incomplete_tabs(exported: DataFrame, arrived: DataFrame) -> DataFrame:
+    message = "'incomplete export: %d sound lines arrived, which are not the %d written'"
+    return (
+        exported.select(*UNIT, F.struct("*").alias("sent"))
+        .join(arrived.select(*UNIT, F.struct("*").alias("got")), UNIT, "full")
+        .where("NOT (sent.row_count <=> got.row_count AND sent.checksum <=> got.checksum)")
+        .selectExpr(
+            *UNIT,
+            *[f"if(sent IS NULL, got.{name}, sent.{name}) AS {name}" for name in FILE_DETAILS],
+            "zeroifnull(sent.row_count) AS row_count",
+            f"format_string({message}, zeroifnull(got.row_count), zeroifnull(sent.row_count)) AS error_message",
+        )
+    )

@@ -41,32 +41,35 @@ def land_workbooks(workbooks: DataFrame, root: str) -> int:
     if zone.names():
         raise ValueError(f"{zone.uri} is not empty")
     unique = F.substring(F.sha2("file_id", 256), 1, 32)
-    name = F.concat_ws(".", _portable("file_name"), unique, F.lit(WORKBOOK_EXTENSION))
-    placed = workbooks.withColumn("path", F.concat_ws("/", _portable("source"), name))
+    name = F.concat_ws(".", _portable(F.col("file_name")), unique, F.lit(WORKBOOK_EXTENSION))
+    placed = workbooks.withColumn("path", F.concat_ws("/", _portable(F.col("source")), name))
     placed.select("path", "file_id", "source", "file_name", "modified_time").write.parquet(
         f"{zone.uri}/{_INDEX}"
     )
     return write_files(placed.withColumn("file_path", F.concat(F.lit(f"{zone.uri}/"), "path")))
 
 
-def _portable(name: str) -> Column:
+def _portable(name: Column) -> Column:
     """The text itself if every file system can take it as a name, else its digest."""
-    return F.when(matches(name, r"[A-Za-z0-9][\w-]{0,99}"), F.col(name)).otherwise(F.sha2(name, 256))
+    return F.when(matches(name, r"[A-Za-z0-9][\w-]{0,99}"), name).otherwise(F.sha2(name, 256))
 
 
-def list_landed(spark: SparkSession, root: str) -> DataFrame:
-    """A snapshot of the files directly inside the sources' folders, which executors list.
+def list_landed(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """A snapshot of the files directly inside the sources' folders, or one source's, which executors list.
 
     Columns: ``file_id``, ``source``, ``file_name``, ``extension``, ``modified_time``,
     ``size_bytes`` and ``file_path``. Empty files are listed too.
     """
     zone = Location(spark, root)
     listing_schema = from_arrow_schema(task_files.LISTING)
+    is_wanted = F.col("is_folder")
+    if source is not None:
+        is_wanted &= F.substring_index("file_path", "/", -1).isin(source, _portable(F.lit(source)))
     files = (
         spark.range(1, numPartitions=1)
         .select(F.lit(zone.uri).alias("file_path"))
         .mapInArrow(task_files.list_children, listing_schema)
-        .where("is_folder")
+        .where(is_wanted)
         .repartition(spark.sparkContext.defaultParallelism, "file_path")
         .mapInArrow(task_files.list_children, listing_schema)
         .where("NOT is_folder")

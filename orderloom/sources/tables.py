@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,22 +11,33 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from orderloom import schemas
 from orderloom.functions.times import calendar_date, utc_month
+from orderloom.skew import in_groups
 from orderloom.storage import Location, OwnFolder
 
-# Partition columns that are not part of a schema but follow from ``created_at``.
-_DERIVED = {"created_date": (DateType(), calendar_date), "created_month": (StringType(), utc_month)}
+log = logging.getLogger(__name__)
+
+# Enough for a few hundred shops. Choose so many that one bucket's month is a few hundred megabytes at most.
+SOURCE_BUCKETS = 8
+
+# Partition columns that are not part of a schema but follow from ``created_at`` or ``source``.
+_BUCKET = "source_bucket"
+_DERIVED = {"created_date": DateType(), "created_month": StringType(), _BUCKET: IntegerType()}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns that name a table's folders, and columns that order the rows in each file."""
+    """Columns that name a table's folders, and columns that order the rows in each file.
+
+    The first may be ``source_bucket``, which deals the sources into so many ``buckets`` by a hash.
+    """
 
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    buckets: int = 1024
 
 
 _BY_LINE = ("source_yyyymm", "order_name", "lineitem_id")
@@ -37,6 +49,13 @@ DAILY = Layout(("created_date",), _BY_LINE)
 MONTHLY = Layout(("created_month",), (*_ROUTE, *_BY_LINE))
 
 
+def in_buckets(layout: Layout, buckets: int = SOURCE_BUCKETS) -> Layout:
+    """The layout within each bucket of sources. Work on a few sources then touches only their buckets."""
+    if buckets < 1:
+        raise ValueError("there must be at least one bucket")
+    return Layout((_BUCKET, *layout.partition_by), layout.cluster_by or ("source",), buckets)
+
+
 def _partition_key(values: Iterable[Column]) -> Column:
     """One text that names a partition, the null one too: its values as a JSON list."""
     return F.to_json(F.array(*[value.cast("string") for value in values]))
@@ -65,41 +84,58 @@ class Table:
 
     def create(self) -> Table:
         """Create the table if it is absent, and finish a rewrite that was cut short."""
-        self._home.claim(f"a table of {self.schema.simpleString()} partitioned by {self.layout.partition_by}")
+        purpose = f"a table of {self.schema.simpleString()} partitioned by {self.layout.partition_by}"
+        self._home.claim(f"{purpose} in {self.layout.buckets} buckets" if self._is_bucketed else purpose)
         for journal in self._unfinished():
             self._apply(journal)
             (journal / "applied").write_text()
+            log.warning("finished the rewrite that an earlier run left in %s; that folder can be deleted", journal.uri)
         return self
 
     def is_written(self) -> bool:
         return self._written.exists()
 
-    def scan(self) -> DataFrame:
-        """All rows with their partition columns, on which filters prune folders."""
+    def scan(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows with their partition columns, on which filters prune folders; or at least those of some buckets."""
         if self._unfinished():
             raise RuntimeError(f"{self._home.uri} is being rewritten; if that run was stopped, run the job again")
         if self.is_written():
             # A folder name cannot tell an empty string from null, but required columns are never null.
             required = [field.name for field in self.schema if not field.nullable]
-            return self._files().fillna("", [name for name in self.layout.partition_by if name in required])
-        if self._seed is not None:
-            return self._seed.withColumns(self._derived)
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.range(0).selectExpr(*nulls).withColumns(self._derived).limit(0)
+            return self._files(buckets).fillna("", [name for name in self.layout.partition_by if name in required])
+        return (self.no_rows() if self._seed is None else self._seed).withColumns(self._derived)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or only those in the folders with the given partition keys."""
-        rows = self.scan()
-        if partitions is not None:
-            listed = ",".join(f"X'{key.encode().hex()}'" for key in partitions) or "NULL"
-            key = _partition_key(map(F.col, self.layout.partition_by))
-            rows = rows.withColumn("_key", key).where(f"binary(_key) IN ({listed})")
-        return rows.selectExpr(*self.schema.names)
+        if partitions is None:
+            return self.scan().selectExpr(*self.schema.names)
+        rows = self.scan({int(json.loads(key)[0]) for key in partitions} if self._is_bucketed else None)
+        listed = ",".join(f"X'{key.encode().hex()}'" for key in partitions) or "NULL"
+        key = _partition_key(map(F.col, self.layout.partition_by))
+        return rows.withColumn("_key", key).where(f"binary(_key) IN ({listed})").selectExpr(*self.schema.names)
+
+    def of_sources(self, rows: DataFrame) -> DataFrame:
+        """At least the table's rows of each ``source`` in ``rows``, from as few folders as the layout allows."""
+        if not self.is_written() or not {"source", _BUCKET} & set(self.layout.partition_by):
+            return self.read()
+        buckets = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
+        stored = self.scan(buckets) if self._is_bucketed else self.scan().where(self._bucket().isin(buckets))
+        return stored.selectExpr(*self.schema.names)
+
+    def no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def partition_key(self) -> Column:
         """The partition that a row of the table's schema belongs in."""
         return _partition_key(self._derived.get(name, F.col(name)) for name in self.layout.partition_by)
 
+    def partitions_of(self, rows: DataFrame) -> list[str] | None:
+        """The keys of the partitions that ``rows`` belong in; or ``None``, for all, until the first write."""
+        if not self.is_written():
+            return None
+        return [row[0] for row in rows.select(self.partition_key()).distinct().collect()]
+
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole content. They must not be read from this table's own files."""
         self.create()._write(rows, "overwrite")
@@ -119,6 +155,15 @@ class Table:
         self.create()._write(rows, "overwrite", dynamic=True)
         return self
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> Table:
+        """Put ``rows`` in the place of all that equal a row of ``groups`` in its columns, ``source`` among them.
+
+        Both are read several times, so they should be stored. Repeating it changes nothing.
+        """
+        rows = rows.select(self.schema.names)
+        partitions = self.create().partitions_of(in_groups(self.of_sources(groups), groups).unionByName(rows))
+        return self.rewrite(in_groups(self.read(partitions), groups, "left_anti").unionByName(rows), partitions)
+
     def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Table:
         """Replace the given partitions, or the whole table, by rows computed from the table.
 
@@ -129,8 +174,14 @@ class Table:
             if partitions is not None:
                 raise ValueError("a table that was never written can only be rewritten whole")
             return self.replace(rows)
+        if partitions is not None and not partitions:
+            return self
         journal = OwnFolder(self.spark, f"{self._home.uri}/_journal/{uuid4().hex}")
-        self._checked(rows).write.parquet(f"{journal.uri}/rows")
+        try:
+            self._checked(rows).write.parquet(f"{journal.uri}/rows")
+        except Exception:
+            journal.remove()
+            raise
         (journal / "ready").write_text(json.dumps(None if partitions is None else list(partitions)))
         self._apply(journal)
         journal.remove(first="ready")
@@ -166,14 +217,29 @@ class Table:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def _files(self) -> DataFrame:
-        derived = [StructField(name, _DERIVED[name][0]) for name in self._derived]
-        return self.spark.read.schema(StructType([*self.schema, *derived])).parquet(self.data_path)
+    def _files(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows. Given ``buckets``, the folders of the others are not even listed."""
+        derived = [StructField(name, _DERIVED[name]) for name in self._derived]
+        reader = self.spark.read.schema(StructType([*self.schema, *derived]))
+        if buckets is None:
+            return reader.parquet(self.data_path)
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets} & set(Location(self.spark, self.data_path).names())
+        if not wanted:
+            return self.no_rows().withColumns(self._derived)
+        return reader.option("basePath", self.data_path).parquet(*[f"{self.data_path}/{name}" for name in wanted])
+
+    @property
+    def _is_bucketed(self) -> bool:
+        return self.layout.partition_by[:1] == (_BUCKET,)
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(source), {self.layout.buckets}))")
 
     @cached_property
     def _derived(self) -> dict[str, Column]:
+        by_time = {"created_date": calendar_date, "created_month": utc_month}
         names = [name for name in self.layout.partition_by if name not in self.schema.names]
-        return {name: _DERIVED[name][1]("created_at") for name in names}
+        return {name: self._bucket() if name == _BUCKET else by_time[name]("created_at") for name in names}
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Parquet does not enforce required columns, so the write itself fails on a null."""
@@ -208,6 +274,13 @@ class WarehouseLayout:
     manifest: Layout = Layout(cluster_by=_BY_FILE)
 
 
+def by_bucket(buckets: int = SOURCE_BUCKETS) -> WarehouseLayout:
+    """An edit to one file rewrites one bucket's month, and the number of folders does not grow with the shops."""
+    return WarehouseLayout(in_buckets(MONTHLY, buckets), FLAT, in_buckets(WarehouseLayout.manifest, buckets))
+
+
+BY_BUCKET = by_bucket()
+
 # The folders of these two grow with the calendar alone, however many shops there are.
 BY_MONTH = WarehouseLayout()
 BY_DAY = WarehouseLayout(main=DAILY)
@@ -229,7 +302,7 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        layout: WarehouseLayout = BY_MONTH,
+        layout: WarehouseLayout = BY_BUCKET,
         *,
         main: DataFrame | None = None,
         manifest: DataFrame | None = None,

@@ -81,3 +81,9 @@ def test_list_the_queries_and_run_one(spark, odd, tmp_path, capsys):
     assert "main_counts_by_month: The loaded rows" in capsys.readouterr().out
     main(["query", "main_counts_by_month", "--dataset", odd.folder, "--output", str(tmp_path / "counts")])
     assert sum(row.row_count for row in spark.read.parquet(str(tmp_path / "counts")).collect()) == len(odd["main_rows"])
+
+
+def test_the_reports_of_a_query_outlive_it(spark, odd, tmp_path):
+    main(["query", "sink_staging_jsonl", "--dataset", odd.folder, "--output", str(tmp_path / "lines")])
+    (run,) = (tmp_path / "lines_files").glob("run-*")
+    assert latest_report(run, "export") == [{"lines_written": len(odd["staging_rows"])}]

@@ -5,6 +5,7 @@ from datetime import timedelta
 from operator import itemgetter
 
 from orderloom import skew
+from orderloom.plans import inputs
 from orderloom.plans.ingest import OUTCOMES
 from orderloom.queries import ingestion, merging
 from orderloom.schemas import UNIT
@@ -23,6 +24,7 @@ def test_delta_run(spark, sample):
 
 def test_a_run_too_large_to_broadcast_anything(spark, odd, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(inputs, "MAX_NAMED_TABS", 0)
     assert_same_rows(ingestion.ingest_delta(spark, odd.folder), daily_run(odd).main)
 
 

@@ -1,10 +1,17 @@
 """Exporting staged rows as JSON lines and loading such lines."""
 
-from orderloom import Dataset
+from pathlib import Path
+
+import pytest
+
+from orderloom import Dataset, Warehouse, schemas
+from orderloom.plans.staged import load_jsonl
 from orderloom.queries import storing
 from orderloom.schemas import UNIT
 from orderloom.sources import jsonl
 from tests.support import by_hand
+from tests.support.by_hand import NOW
+from tests.support.handmade import staged
 from tests.support.samples import assert_same_rows, pick, rows_of
 
 
@@ -48,3 +55,62 @@ def test_a_file_landed_in_parts_is_still_rejected_whole(spark, odd, tmp_path, mo
     assert reasons["fault 0"] == "not one JSON object"
     assert reasons["fault 5"] == "required member source is missing"
     assert reasons["fault 6"] == "member source_row_number is no valid bigint"
+
+
+def exported(spark, rows, folder) -> Path:
+    """The rows as an export of several files, which holds each tab in a run of lines."""
+    frame = spark.createDataFrame(rows, schemas.STAGING).repartitionByRange(3, "source_file_id", "source_row_number")
+    jsonl.export_staged(frame, folder / "sent")
+    # The copy is without the checksum files of the local file system, as after any transfer.
+    for path in Path(jsonl.exported_lines(folder / "sent")).rglob("part-*"):
+        copy = folder / "received" / path.relative_to(folder / "sent/lines")
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        copy.write_bytes(path.read_bytes())
+    return folder / "received"
+
+
+# Ways to damage a file of lines, made up for the test.
+DAMAGE = {
+    "cut": lambda lines: b"".join(lines)[:-20],
+    "lost": lambda lines: b"",
+    "one line in another's place": lambda lines: b"".join([lines[1], *lines[1:]]),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_tab_that_spans_files_loads_whole_or_not_at_all(spark, tmp_path, damage):
+    sizes = {"a": 2, "b": 26, "c": 2}
+    rows = [
+        staged(file, "202601", "order", n, {"o": f"{file}{n}"}) for file, size in sizes.items() for n in range(size)
+    ]
+    folder = exported(spark, rows, tmp_path)
+    (middle,) = folder.glob("part-00001-*")
+    middle.write_bytes(DAMAGE[damage](middle.read_bytes().splitlines(keepends=True)))
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    outcomes = {row.source_file_id: row.outcome for row in load_jsonl(warehouse, folder, NOW).collect()}
+    assert outcomes == {"a": "loaded", "b": "incomplete", "c": "loaded"}
+    assert {row.order_name for row in warehouse.main.read().collect()} == {"a0", "a1", "c0", "c1"}
+    recorded = {row.source_file_id: (row.status, row.row_count) for row in warehouse.manifest.read().collect()}
+    assert recorded == {"a": ("success", 2), "b": ("error", None), "c": ("success", 2)}
+
+
+def test_numbers_survive_export_and_load_as_written(spark, tmp_path):
+    payloads = [
+        '{"a":12345678901234567890.12,"b":12345678.50,"c":[1e3],"lineitem_id":16729635193057.0}', "1.50", "[0.10]"
+    ]
+    rows = [staged("a", "202601", "order", number, payload) for number, payload in enumerate(payloads)]
+    assert_same_rows(jsonl.load_folder(spark, exported(spark, rows, tmp_path)).rows, rows)
+
+
+def test_files_and_streams_judge_alike_and_long_names_are_reported_intact(spark, tmp_path):
+    folder = exported(spark, [staged("a", "202601", "order", 2, {})], tmp_path)
+    sound = jsonl.read_lines(spark, folder).first().line_text
+    # Made-up damage: a byte order mark inside the text, and the tails of a JSON array.
+    texts = {"sound": sound, "marked": f"\ufeff{sound}", "注文" * 40: f"{sound},{sound}]", "junk": f"{sound},null] junk"}
+    lines = spark.createDataFrame([(name, 1, text) for name, text in texts.items()], schemas.JSON_LINES)
+    jsonl.land_lines(lines, tmp_path / "landed")
+    for bad in (
+        jsonl.load_folder(spark, tmp_path / "landed").rejected, jsonl.judge_lines(lines).where("verdict = 'bad'")
+    ):
+        assert {row.jsonl_name for row in bad.collect()} == set(texts) - {"sound"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom import Dataset, Warehouse, schemas
 from orderloom.operators.compaction import compact
 from orderloom.operators.merge import merge_into
-from orderloom.scratch import materialize, scratch_scope, shared_folder
+from orderloom.scratch import iterate, materialize, scratch_scope, shared_folder
 from orderloom.sources import jsonl
 from orderloom.sources.tables import BY_SOURCE, BY_SOURCE_AND_MONTH, DAILY, MONTHLY, Table
 from tests.support import by_hand
@@ -92,10 +92,11 @@ def test_a_merge_that_stopped_while_writing_is_finished_by_the_next_run(spark, m
     assert data_files(tmp_path) == recovered
 
 
-def test_a_null_in_a_required_column_is_refused_and_loses_nothing(main):
+def test_a_null_in_a_required_column_is_refused_and_loses_nothing(main, tmp_path):
     with pytest.raises(Exception, match="required column row_hash is null"):
         main.rewrite(main.read().withColumn("row_hash", F.lit(None)))
     assert main.create().read().count() == len(STORED)
+    assert not list(tmp_path.glob("main/_journal/*"))
 
 
 def test_foreign_folders_and_other_layouts_are_refused(spark, main, tmp_path):
@@ -132,6 +133,15 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     assert not written.exists()
 
 
+def test_only_the_last_pass_of_an_iteration_is_kept(spark):
+    with scratch_scope(spark):
+        last = iterate(
+            spark.range(1), lambda rows: rows.selectExpr("id + 1 id"), lambda rows: rows.first().id == 3, "pass"
+        )
+        scope = Path(last.inputFiles()[0].removeprefix("file:")).parents[2]
+        assert last.first().id == 3 and len(list(scope.iterdir())) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
