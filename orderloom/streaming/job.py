@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.scratch import scratch_path, scratch_scope
-from orderloom.sources.tables import Layout, Table
+from orderloom.skew import in_groups
+from orderloom.sources.tables import FLAT, SOURCE_BUCKETS, Layout, Table, in_buckets
+
+
+class Touched(NamedTuple):
+    """The ``groups`` that a batch changed, and all their ``members`` as they now are."""
+
+    groups: DataFrame
+    members: DataFrame
 
 
 class StreamJob(ABC):
-    """A job whose checkpoints and results lie under ``folder``, on storage that executors share."""
+    """A job whose checkpoints and results lie under ``folder``, on storage that executors share.
+
+    Tables that it updates deal the sources into so many ``buckets``; a batch rewrites only its own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
+        self.spark, self.folder, self.buckets = spark, str(folder), buckets
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -67,7 +78,14 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def table(self, name: str, schema: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema))
+        return Table(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), in_buckets(FLAT, self.buckets))
+
+    def update_members(self, members: Table, batch: DataFrame, key: list[str], group: list[str]) -> Touched:
+        """Store the rows that a batch changed, one per ``key``, and return the groups that they are in."""
+        changed = self.detach(batch)
+        members.replace_groups(changed.select(key), changed)
+        groups = changed.select(group)
+        return Touched(groups, in_groups(members.of_sources(groups), groups))
 
 
 class BatchLog:

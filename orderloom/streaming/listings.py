@@ -16,8 +16,9 @@ from orderloom.functions.times import calendar_date, parse_iso_time
 from orderloom.plans.ingest import RunOptions, run_ingest
 from orderloom.plans.inputs import ListedSheets
 from orderloom.schemas import FILE
+from orderloom.scratch import materialize
 from orderloom.sources.dataset import Dataset
-from orderloom.sources.tables import Warehouse
+from orderloom.sources.tables import SOURCE_BUCKETS, Warehouse
 from orderloom.streaming.job import StreamJob
 
 
@@ -80,7 +81,7 @@ class DeltaIngest(StreamJob):
         """
         return (
             self.warehouse.manifest.create()
-            .read()
+            .of_sources(files)
             .join(files.withColumnRenamed("file_id", "source_file_id"), FILE)
             .where("drive_modified_time = modified_time AND source_file_name != file_name")
             .where(F.col("updated_manifest_at").between(F.col("followed_since"), now))
@@ -90,9 +91,12 @@ class DeltaIngest(StreamJob):
 class DailyEdits(StreamJob):
     """Counts distinct file versions per source and local day, however often they are listed."""
 
-    def __init__(self, spark: SparkSession, folder: str, utc_offset_hours: int = 9):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, utc_offset_hours: int = 9, buckets: int = SOURCE_BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._utc_offset_hours = utc_offset_hours
+        self._file_days = self.table(
+            "file_days", "source string, file_id string, edit_date date, versions bigint, latest timestamp"
+        )
         self.days = self.table(
             "days",
             "source string, edit_date date, version_count bigint, file_count bigint, last_modified_time timestamp",
@@ -106,12 +110,14 @@ class DailyEdits(StreamJob):
             .groupBy("source", "file_id", calendar_date("modified_time", self._utc_offset_hours).alias("edit_date"))
             .agg(F.expr("count(*) AS versions"), F.expr("max(modified_time) AS latest"))
         )
-        return {"days": self.each_batch(file_days, self._publish).outputMode("complete")}
+        return {"days": self.each_batch(file_days, self._publish).outputMode("update")}
 
     def _publish(self, file_days: DataFrame, batch_id: int) -> None:
-        days = file_days.groupBy("source", "edit_date").agg(
+        day = ["source", "edit_date"]
+        touched = self.update_members(self._file_days, file_days, [*day, "file_id"], day)
+        days = touched.members.groupBy(day).agg(
             F.expr("sum(versions) AS version_count"),
             F.expr("count(*) AS file_count"),
             F.expr("max(latest) AS last_modified_time"),
         )
-        self.days.replace(days)
+        self.days.replace_groups(touched.groups, materialize(days, "days"))

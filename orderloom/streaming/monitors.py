@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,15 +10,22 @@ from orderloom.config import LINE_FIELDS
 from orderloom.functions.times import parse_sheet_time, seconds_between
 from orderloom.operators.manifest import latest_state
 from orderloom.operators.payloads import SHIPPED_AT_FIELD, with_fields
-from orderloom.schemas import LINE
+from orderloom.schemas import LINE, UNIT
+from orderloom.scratch import materialize
+from orderloom.sources.tables import SOURCE_BUCKETS
 from orderloom.streaming.job import StreamJob
 
 
 class ManifestStatus(StreamJob):
     """Counts units by their newest status, so one that recovers stops counting as an error."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._units = self.table(
+            "units",
+            "source string, source_file_id string, sheet_kind string, status string, row_count bigint,"
+            " updated_manifest_at timestamp",
+        )
         self.statuses = self.table(
             "statuses",
             "source string, sheet_kind string, status string, unit_count bigint,"
@@ -26,23 +33,29 @@ class ManifestStatus(StreamJob):
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"statuses": self.each_batch(latest_state(stream), self._publish).outputMode("complete")}
+        return {"statuses": self.each_batch(latest_state(stream), self._publish).outputMode("update")}
 
     def _publish(self, units: DataFrame, batch_id: int) -> None:
-        statuses = units.groupBy("source", "sheet_kind", "status").agg(
+        touched = self.update_members(self._units, units, UNIT, ["source", "sheet_kind"])
+        statuses = touched.members.groupBy("source", "sheet_kind", "status").agg(
             F.expr("count(*) AS unit_count"),
             F.expr("sum(coalesce(row_count, 0)) AS manifest_row_count"),
             F.expr("max(updated_manifest_at) AS latest_update"),
         )
-        self.statuses.replace(statuses)
+        self.statuses.replace_groups(touched.groups, materialize(statuses, "statuses"))
 
 
 class ShipmentMatch(StreamJob):
-    """Pairs staged order lines with their shipments within ``days``, whichever arrives first."""
+    """Pairs staged order lines with their shipments within ``days``, whichever arrives first.
+
+    Nothing splits a hot key of a stateful join, so the key is made finer than the line. Time is cut
+    into periods of that many days, and an order meets only the shipments of its own and the next.
+    It also takes one of so many ``salts``, while a shipment takes them all.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, days: int = 30, salts: int = 8):
         super().__init__(spark, folder)
-        self._max_seconds = days * 86_400
+        self._max_seconds, self._salts = days * 86_400, salts
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         def times(kind: str, field: str, name: str) -> DataFrame:
@@ -50,9 +63,20 @@ class ShipmentMatch(StreamJob):
             # Repeats are dropped before the join, where they would multiply.
             return rows.select(*LINE, parse_sheet_time(field).alias(name)).dropna().dropDuplicates()
 
+        def period(time: str) -> Column:
+            return F.floor(F.unix_seconds(time) / max(self._max_seconds, 1))
+
+        orders = times("order", "created_at", "created_at").select(
+            "*",
+            F.explode(F.array(period("created_at"), period("created_at") + 1)).alias("period"),
+            F.pmod(F.hash("created_at"), self._salts).alias("salt"),
+        )
+        shipments = times("shipping", SHIPPED_AT_FIELD, "shipped_at").select(
+            "*", period("shipped_at").alias("period"), F.explode(F.lit(list(range(self._salts)))).alias("salt")
+        )
         pairs = (
-            times("order", "created_at", "created_at")
-            .join(times("shipping", SHIPPED_AT_FIELD, "shipped_at"), LINE)
+            orders.join(shipments, [*LINE, "period", "salt"])
+            .drop("period", "salt")
             .withColumn("lead_seconds", seconds_between("created_at", "shipped_at"))
             .where(F.col("lead_seconds").between(0, self._max_seconds))
         )

@@ -16,7 +16,7 @@ from orderloom.plans.convert import convert_workbooks
 from orderloom.schemas import LOAD_ORDER, UNIT
 from orderloom.skew import distinct_keys
 from orderloom.sources.jsonl import judge_lines
-from orderloom.sources.tables import MONTHLY, Table
+from orderloom.sources.tables import MONTHLY, SOURCE_BUCKETS, Table, in_buckets
 from orderloom.streaming.job import BatchLog, StreamJob
 
 
@@ -87,10 +87,10 @@ class CurrentRows(StreamJob):
     makes late and replayed batches harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: KeySpec = LOAD_KEYS):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, keys: KeySpec = LOAD_KEYS, buckets: int = SOURCE_BUCKETS):
+        super().__init__(spark, folder, buckets)
         self._keys = keys
-        self.current = Table(spark, f"{folder}/current", schemas.MAIN, MONTHLY)
+        self.current = Table(spark, f"{folder}/current", schemas.MAIN, in_buckets(MONTHLY, buckets))
         self.quarantine = BatchLog(self, "quarantine", schemas.STAGING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -102,13 +102,9 @@ class CurrentRows(StreamJob):
         self.quarantine.put(typed.where("unusable"), batch_id)
         arrived = typed.where("NOT unusable").drop("unusable")
         table, key = self.current.create(), match_key(self._keys).alias("key")
-        partitions = None
-        if table.is_written():
-            partition = table.partition_key().alias("partition")
-            claimed = distinct_keys(arrived.select(key), "key")
-            rivals = table.read().select(key, partition).join(claimed, "key", "left_semi")
-            touched = rivals.select("partition").union(arrived.select(partition)).distinct()
-            partitions = [row[0] for row in touched.collect()]
+        claimed = distinct_keys(arrived.select(key), "key")
+        rivals = table.of_sources(arrived).select("*", key).join(claimed, "key", "left_semi").drop("key")
+        partitions = table.partitions_of(rivals.unionByName(arrived))
         last = F.max_by(F.struct(*schemas.MAIN.names), F.struct(*LOAD_ORDER, "drive_modified_time", "row_hash"))
         rows = table.read(partitions).unionByName(arrived).groupBy(key).agg(last.alias("last"))
         table.rewrite(rows.select("last.*"), partitions)

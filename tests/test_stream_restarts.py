@@ -1,5 +1,8 @@
 """Streaming jobs end in the same state however their input is ordered, cut and restarted."""
 
+from datetime import UTC, datetime, timedelta
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +15,8 @@ from orderloom.streaming.monitors import ManifestStatus, ShipmentMatch
 from orderloom.streaming.staging import CurrentRows, LineQuarantine, WorkbookStaging
 from tests.support import by_hand
 from tests.support.by_hand import NOW
-from tests.support.samples import assert_same_rows
+from tests.support.handmade import SHIPPED, staged
+from tests.support.samples import assert_same_rows, rows_of
 from tests.support.xlsx_by_hand import Workbooks
 from tests.test_streams import bad_lines, converted_tabs, file_verdicts, final_manifest
 
@@ -104,3 +108,42 @@ def test_shipment_match(spark, odd, feed):
 def test_manifest_status(spark, odd, feed):
     job = feed("load_manifest", lambda folder: ManifestStatus(spark, folder), first_row=1)
     assert_same_rows(job.statuses.read(), odd.sql(sql.statement("stream_manifest_status")))
+
+
+def arrive(spark, odd, folder, table: str, rows: list[dict]):
+    """Adds a file of rows to a table in the folder, and returns the table as a stream."""
+    files = folder / f"{table}.parquet"
+    files.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, odd.arrow(table).schema), files / f"{len(list(files.iterdir()))}.parquet")
+    return Dataset(spark, folder).stream(table)
+
+
+@pytest.mark.parametrize("job_type, table", [(DailyEdits, "listing_polls"), (ManifestStatus, "load_manifest")])
+def test_a_small_batch_emits_and_rewrites_only_what_it_touched(spark, odd, tmp_path, job_type, table):
+    first = next(row for row in odd[table] if by_hand.instant(row.get("modified_time", "2026-06-01T00:00Z")))
+    job, emitted = job_type(spark, tmp_path / "job"), []
+    job.catch_up(arrive(spark, odd, tmp_path, table, [first | {"source": f"shop{number}"} for number in range(100)]))
+    before = set(tmp_path.glob("job/*/data/*/*.parquet"))
+
+    job.detach = lambda batch: emitted.append(batch.count()) or StreamJob.detach(job, batch)
+    job.catch_up(arrive(spark, odd, tmp_path, table, [first | {"source": "new shop"}]))
+    assert emitted == [1]
+    assert len({path.parent.name for path in before ^ set(tmp_path.glob("job/*/data/*/*.parquet"))}) == 1
+
+
+def line_events(kind: str, field: str, times: list[datetime]) -> list[dict]:
+    return [staged("a", "202601", kind, 2, {"o": "#1", field: f"{time:%Y-%m-%d %H:%M:%S}"}) for time in times]
+
+
+def test_shipments_match_across_the_edges_of_periods_and_a_hot_line_is_shared_out(spark, odd, tmp_path):
+    month, second = timedelta(days=30), timedelta(seconds=1)
+    edge = datetime.fromtimestamp(0, UTC) + 680 * month
+    times = [edge + months * month + seconds * second for months in (0, 1, 2) for seconds in range(-20, 21)]
+    job = ShipmentMatch(spark, tmp_path / "job")
+    job.catch_up(arrive(spark, odd, tmp_path, "staging_rows", line_events("shipping", SHIPPED, times)))
+    job.catch_up(arrive(spark, odd, tmp_path, "staging_rows", line_events("order", "created_at", times)))
+    found = sorted((row["created_at"], row["shipped_at"]) for row in rows_of(job.matches()))
+    assert found == [
+        (ordered, shipped) for ordered in times for shipped in times if ordered <= shipped <= ordered + month
+    ]
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("job/matches/*.parquet")) < len(found) / 3
