@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -37,6 +39,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": 0.01,
 }
 
+_LATIN = range(0x250)
+
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
 
@@ -87,7 +91,7 @@ class _ShardEncoder:
 
     def __init__(self, definition: str, end_id: int, by_word: bool):
         self._definition, self._end_id, self._written = definition, end_id, 0
-        self._cache = WordCache(self._encode_each) if by_word else None
+        self._cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: Ragged) -> dict:
         ids, offsets = self._cache.encode(texts) if self._cache else self._encode_whole(texts)
@@ -103,6 +107,33 @@ class _ShardEncoder:
     def _encode_each(self, strings: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Preparing a word costs the library more than merging it, so plain words go straight to its model."""
+        spellings, is_plain = self._plain_letters
+        merge = self._tokenizer.model.tokenize
+        ids = [[token.id for token in merge(word.translate(spellings))] if is_plain(word) else None for word in words]
+        others = iter(self._encode_each([word for word, found in zip(words, ids) if found is None]))
+        return [next(others) if found is None else found for found in ids]
+
+    @cached_property
+    def _plain_letters(self) -> tuple[dict[int, str | None], Callable]:
+        """How the tokenizer respells the Latin letters that it keeps together, and a test for words of those.
+
+        There are none unless it drops the space before a word and has no added token that a word could hold.
+        """
+        tokenizer = self._tokenizer
+
+        def prepared(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+        if tokenizer.pre_tokenizer is None or prepared(" a") != ["a"] or any(map(str.isalpha, added)):
+            return {}, lambda word: False
+        probes = {letter: prepared(f"a{letter}a") for letter in map(chr, _LATIN) if letter.isalpha()}
+        spellings = {letter: pieces[0][1:-1] for letter, pieces in probes.items() if len(pieces) == 1}
+        return str.maketrans(spellings | dict.fromkeys(" \n")), re.compile(f"[ \n]?[{''.join(spellings)}]+").fullmatch
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark has given this task one core.

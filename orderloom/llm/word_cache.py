@@ -7,10 +7,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderloom.llm.arrays import Ragged, is_any_of, is_ascii_letter, is_space, ragged
 
-MAX_CACHE_BYTES = 40 << 20
+MAX_CACHE_BYTES = 64 << 20
 
 # The cached words are hashed anew with every chunk, so a chunk should hold about as many.
 CHUNK_BYTES = 8 << 20
@@ -34,16 +35,25 @@ class WordCache:
 
     def encode(self, texts: Ragged) -> Ragged:
         cuts = _cuts(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(texts.values, cuts).to_binary()]).dictionary_encode()
-        fresh = (word.decode(errors="replace") for word in coded.dictionary[known:].to_pylist())
-        encoded = [pa.array(self._encode_words(list(words)), self._ids.type) for words in batched(fresh, 2048)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *encoded])
-        ids, by_word = ragged(self._ids.take(coded.indices[known:]))
+        coded = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        ids, by_word = ragged(self._ids_of(coded.dictionary).take(coded.indices))
+        return Ragged(ids, by_word[np.searchsorted(cuts, texts.offsets)])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        fresh = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(fresh))
+
+        strings = (word.decode(errors="replace") for word in fresh.to_numpy(zero_copy_only=False))
+        encoded = [pa.array(self._encode_words(list(words)), self._ids.type) for words in batched(strings, 2048)]
+        self._words, self._ids = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, *encoded])
+        found = self._ids.take(slots)
         # The words that were met first are likeliest to be the common ones.
         while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        return Ragged(ids, by_word[np.searchsorted(cuts, texts.offsets)])
+        return found
 
 
 def _cuts(texts: Ragged) -> np.ndarray:
