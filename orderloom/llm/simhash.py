@@ -17,14 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Ragged, offsets_of, ragged, row_of_each, row_sums, spaced_words
 from orderloom.llm.corpus import document_key, map_column, whole_row
 from orderloom.operators.graphs import component_roots
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup
+from orderloom.skew import as_lookup, broadcast_if_small
 
 SHINGLE_SEED = 42
 
@@ -82,24 +82,32 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, segments: int
         raise ValueError("max_distance must be between 0 and 31, and segments between 2 and 32")
     if segments is None:
         size = fingerprints.count()
-        # From the second count on, every segment would be matched exactly and be too short to tell much.
+        # With more segments than these, they are so short that buckets fill by chance.
         choices = range(2, max(max_distance, 3))
         segments = min(choices, key=lambda count: sum(part.cost(size) for part in _split(count, max_distance)))
     parts = _split(segments, max_distance)
-    tables = materialize(_tables(fingerprints, parts), "tables")
+    entries = fingerprints.select("fingerprint", F.explode(_buckets(parts)).alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {FINGERPRINTS_PER_SLICE}) AS slices"))
+    crowded = broadcast_if_small(materialize(sizes.where("slices > 1"), "crowded"), "32")
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return rows.join(crowded, "bucket", "left").fillna(1, ["slices"])
 
-    # Of two buckets in each other's ball only the smaller probes, so that each pair is met once.
+    by_slice = with_slices(entries).groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), slices) AS slice"))
+    tables = materialize(by_slice.agg(F.collect_list("fingerprint").alias("members")), "tables")
+
+    # Of two slices in each other's ball only the smaller probes, so that each pair is met once.
     balls = F.array(*[F.lit(np.array(part.ball(), np.int64)) for part in parts])
-    probes = tables.select("*", F.explode(balls[F.expr("int(bucket >> 32)")]).alias("flip")).selectExpr(
-        "bucket ^ flip AS bucket", "bucket AS origin", "if(flip = 0, slice, -1) AS first_slice", "members AS seekers"
+    flips = tables.select("*", F.explode(balls[F.expr("int(bucket >> 32)")]).alias("flip"))
+    probes = flips.where("(bucket ^ flip) >= bucket").selectExpr(
+        "bucket ^ flip AS bucket", "if(flip = 0, slice, 0) AS first", "members AS seekers"
     )
-    probes = probes.where("bucket >= origin")
+    probes = with_slices(probes).selectExpr("bucket", "explode(sequence(first, slices - 1)) AS slice", "seekers")
     # Nearly all buckets that meet by chance are tiny; those are dismissed inside the join.
-    may_link = f"""slice >= first_slice AND (size(seekers) * size(members) > 256 OR exists(seekers,
-        one -> exists(members, other -> bit_count(one ^ other) BETWEEN 1 AND {max_distance})))"""
-    met = probes.join(tables.hint("shuffle_hash"), "bucket").where(may_link)
-    spread = met.repartition("origin", "bucket", "slice", F.col("seekers")[0]).select("seekers", "members")
-    return spread.mapInArrow(lambda batches: _verify(batches, max_distance), "node long, parent long")
+    may_link = f"""size(seekers) * size(members) > 256
+        OR exists(seekers, one -> exists(members, other -> bit_count(one ^ other) BETWEEN 1 AND {max_distance}))"""
+    met = probes.join(tables.hint("shuffle_hash"), ["bucket", "slice"]).where(may_link).select("seekers", "members")
+    return met.mapInArrow(lambda batches: _verify(batches, max_distance), "node long, parent long")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, segments: int | None) -> DataFrame:
@@ -123,17 +131,10 @@ def _split(count: int, max_distance: int) -> list[Segment]:
     return [Segment(low, high - low, radius) for (low, high), radius in zip(pairwise(bounds), radii) if radius >= 0]
 
 
-def _tables(fingerprints: DataFrame, parts: list[Segment]) -> DataFrame:
-    """The ``members`` of each ``slice`` of each ``bucket``, which is a segment's number and value in one."""
-    buckets = [
-        F.shiftrightunsigned("fingerprint", part.shift).bitwiseAND((1 << part.width) - 1) + (number << 32)
-        for number, part in enumerate(parts)
-    ]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {FINGERPRINTS_PER_SLICE}) AS slices"))
-    sliced = entries.join(as_lookup(sizes.where("slices > 1")), "bucket", "left")
-    by_slice = sliced.groupBy("bucket", F.expr("pmod(xxhash64(fingerprint), coalesce(slices, 1)) AS slice"))
-    return by_slice.agg(F.collect_list("fingerprint").alias("members"))
+def _buckets(parts: list[Segment]) -> Column:
+    """The fingerprint's bucket in each table: the segment's number and value in one."""
+    values = [F.shiftrightunsigned("fingerprint", part.shift).bitwiseAND((1 << part.width) - 1) for part in parts]
+    return F.array(*[value + (number << 32) for number, value in enumerate(values)])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
