@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Ragged, offsets_of, ragged, row_of_each, row_sums, spaced_words
-from orderloom.llm.corpus import document_key, map_column, whole_row
+from orderloom.llm.corpus import KEY_BYTES, document_key, map_column, whole_row
 from orderloom.operators.graphs import component_roots
 from orderloom.scratch import materialize
 from orderloom.skew import as_lookup, broadcast_if_small
@@ -71,9 +71,15 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One document of each of the `near_duplicate_groups`: that with the smallest id, once even if repeated."""
-    leaders = _with_leaders(docs, shingle_words, max_distance, None).where("key = leader").select("key")
-    distinct = docs.select(document_key(), whole_row()).dropDuplicates(["key"])
-    return distinct.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    grouped = _with_leaders(docs, shingle_words, max_distance, None)
+    rows = grouped.groupBy("key", F.expr("key = leader AS leads")).count()
+    surplus = materialize(rows.where("NOT leads OR count > 1"), "surplus")
+    keyed, repeated = docs.select(document_key(), whole_row()), surplus.where("leads")
+    kept = keyed.join(broadcast_if_small(surplus, str(KEY_BYTES)), "key", "left_anti")
+    if not repeated.isEmpty():
+        copies = keyed.join(broadcast_if_small(repeated, str(KEY_BYTES)), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, segments: int | None = None) -> DataFrame:
