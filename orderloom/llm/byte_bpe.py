@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.arrays import Ragged, ragged
 from orderloom.llm.corpus import map_column
-from orderloom.llm.word_cache import CHUNK_BYTES, WordCache
+from orderloom.llm.word_cache import WordCache
 from orderloom.storage import Location
 
 # The GPT-2 pattern. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 1 << 18
+_CHUNK_BYTES = 2 << 20
+
+# Two ranks are remembered as one number, in an odd base so that both bear on its hash.
+_REMEMBERED_PAIRS, _PAIR_BASE = 1 << 17, 0x9E3779B1
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -49,7 +52,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], *, packed: boo
         return {"n_tokens": np.diff(ids.offsets), "ids": ids.to_binary() if packed else ids.to_lists()}
 
     schema = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return map_column(docs.select("doc_id", "text"), "text", encode, schema, chunk_size=CHUNK_BYTES)
+    return map_column(docs.select("doc_id", "text"), "text", encode, schema, chunk_size=_CHUNK_BYTES)
 
 
 def with_decoded(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -80,6 +83,7 @@ class Encoder:
         self._shorter: dict[int, int | None] = {}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
+        self._remembered: dict[int, bool] = {}
         for token, rank in self._ranks.items():
             cuts = [(self._ranks.get(token[:cut]), self._ranks.get(token[cut:])) for cut in range(1, len(token))]
             self._shorter[rank] = next((suffix for _, suffix in cuts if suffix is not None), None)
@@ -96,7 +100,7 @@ class Encoder:
     def _backtrack(self, piece: str) -> list[int]:
         # Matches come longest first at each end, so in reverse the longest is written last.
         longest = dict(reversed(list(self._automaton.iter(piece))))
-        fits, lengths, shorter = self._remembered_fit, self._lengths, self._shorter
+        fits, lengths, shorter = self._fits, self._lengths, self._shorter
         chosen, end = [], len(piece) - 1
         token = longest[end]
         while True:
@@ -112,6 +116,15 @@ class Encoder:
                     return chosen[::-1]
                 token = longest[end]
 
+    def _fits(self, left: int, right: int) -> bool:
+        pair = left * _PAIR_BASE + right
+        verdict = self._remembered.get(pair)
+        if verdict is None:
+            if len(self._remembered) >= _REMEMBERED_PAIRS:
+                self._remembered.clear()
+            verdict = self._remembered[pair] = self._are_compatible(left, right)
+        return verdict
+
     def _are_compatible(self, left: int, right: int) -> bool:
         """Undo the merges on both sides of the boundary, latest first; none across it may have been due earlier."""
         halves, due = self._halves, float("inf")
@@ -141,10 +154,6 @@ class Encoder:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _remembered_fit(self):
-        return lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
-
     @cached_property
     def _split(self):
         return regex.compile(SPLIT_PATTERN).findall

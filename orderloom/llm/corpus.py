@@ -58,6 +58,8 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_SIZ
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep the most memory that any of those ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_column(

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm.arrays import Ragged, ragged
 from orderloom.llm.corpus import CHUNK_SIZE, map_column
-from orderloom.llm.word_cache import CHUNK_BYTES, WordCache
+from orderloom.llm.word_cache import WordCache
 from orderloom.operators.running import sum_before, with_running
 from orderloom.skew import broadcast_if_small
 from orderloom.storage import Location
@@ -39,6 +39,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": 0.01,
 }
 
+_WORD_CHUNK_BYTES = 8 << 20
 _LATIN = range(0x250)
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -68,7 +69,7 @@ def write_token_store(
         "text",
         encoder.encode,
         "offset long, n_tokens long, ids array<int>",
-        chunk_size=CHUNK_BYTES if by_word else CHUNK_SIZE,
+        chunk_size=_WORD_CHUNK_BYTES if by_word else CHUNK_SIZE,
     )
     encoded.write.options(**ORC_OPTIONS).orc(f"{path}/tokens")
 

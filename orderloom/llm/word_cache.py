@@ -13,9 +13,6 @@ from orderloom.llm.arrays import Ragged, is_any_of, is_ascii_letter, is_space, r
 
 MAX_CACHE_BYTES = 64 << 20
 
-# The cached words are hashed anew with every chunk, so a chunk should hold about as many.
-CHUNK_BYTES = 8 << 20
-
 # First bytes of the white space characters beyond ASCII.
 _MAY_START_SPACE = b"\xc2\xe1\xe2\xe3"
 
@@ -26,6 +23,7 @@ class WordCache:
     Texts are cut before the last character of a run of white space, and between an ASCII letter and
     one of ``.,;:!?``. That is exact for tokenizers which split there themselves and look no further:
     those with the GPT-2 pattern, and those that drop white space and split off punctuation.
+    Every call looks through all cached words, so it should bring about as many of its own.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]):
