@@ -32,13 +32,16 @@ from orderloom.sources.tables import (
     BY_MONTH,
     BY_SOURCE,
     BY_SOURCE_AND_MONTH,
+    MONTHLY,
     SOURCE_BUCKETS,
+    YEARLY,
     Warehouse,
     by_bucket,
 )
 from orderloom.streaming.listings import DeltaIngest
 
 KEYS = {"load": LOAD_KEYS, "default": DEFAULT_KEYS, "fallback": FALLBACK_KEYS}
+BUCKET_PERIODS = {"bucket-year": YEARLY, "bucket-month": MONTHLY}
 LAYOUTS = {"month": BY_MONTH, "day": BY_DAY, "source": BY_SOURCE, "source-month": BY_SOURCE_AND_MONTH}
 
 
@@ -128,7 +131,7 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     if args.start_from:
         data = Dataset(_session(), args.start_from)
         seeds = {"main": data["main_rows"], "manifest": data["load_manifest"]}
-    layout = by_bucket(args.buckets) if args.layout == "bucket" else LAYOUTS[args.layout]
+    layout = LAYOUTS.get(args.layout) or by_bucket(args.buckets, BUCKET_PERIODS[args.layout])
     return Warehouse(_session(), args.warehouse, layout, **seeds)
 
 
@@ -155,8 +158,9 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     tables, keys, names, clock, scope = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--warehouse", required=True, help="folder of the main, staging and manifest tables")
-    tables.add_argument("--layout", choices=["bucket", *LAYOUTS], default="bucket", help="how tables are partitioned")
-    tables.add_argument("--buckets", type=int, default=SOURCE_BUCKETS, help="groups of shops in the bucket layout")
+    layouts = [*BUCKET_PERIODS, *LAYOUTS]
+    tables.add_argument("--layout", choices=layouts, default=layouts[0], help="how the tables are partitioned")
+    tables.add_argument("--buckets", type=int, default=SOURCE_BUCKETS, help="groups of shops in the bucket layouts")
     tables.add_argument("--start-from", metavar="DATASET", help="take over this main table and manifest if new")
     keys.add_argument("--keys", choices=KEYS, default="load", help="which business keys to check and merge on")
     keys.add_argument("--strict-keys", action="store_true", help="reject tabs whose key times do not parse")

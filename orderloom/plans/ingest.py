@@ -172,8 +172,9 @@ def _read(
     sheets: Spreadsheets, warehouse: Warehouse, options: RunOptions, reload: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """The plan with export failures filled in, and the records of the units still to be loaded."""
-    stored = Scope(options.scope.source).apply(warehouse.manifest.of_sources(sheets.targets(options.conventions)))
-    plan = materialize(plan_units(sheets, stored, options, reload), "plan")
+    table = warehouse.manifest
+    stored = table.of_sources(sheets.targets(options.conventions)) if sheets.is_partial else table.read()
+    plan = materialize(plan_units(sheets, Scope(options.scope.source).apply(stored), options, reload), "plan")
     export = sheets.export(plan.where("outcome IS NULL").select(UNIT), options.conventions)
     plan = plan.join(export.failures, UNIT, "left").selectExpr(
         *UNIT,

@@ -7,7 +7,7 @@ rows, so that one bad file never stops the others.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,9 @@ class Export(NamedTuple):
 
 
 class Spreadsheets(Protocol):
+    # Whether these are known to be the files of only some sources, so that it pays to find out which.
+    is_partial: bool
+
     def only(self, source: str) -> Spreadsheets:
         """The same, but asking for nothing of any other source."""
 
@@ -67,14 +70,15 @@ class ListedSheets:
     tabs: DataFrame
     grid: DataFrame
     failures: DataFrame | None = None
+    is_partial: bool = False
 
     @classmethod
     def of(cls, data: Dataset) -> ListedSheets:
         return cls(data["drive_files"], data["sheet_tabs"], data["sheet_rows"], data["fetch_failures"])
 
     def only(self, source: str) -> ListedSheets:
-        is_own = F.col("source") == source
-        return replace(self, **{name: getattr(self, name).where(is_own) for name in ("listing", "tabs", "grid")})
+        own = [rows.where(F.col("source") == source) for rows in (self.listing, self.tabs, self.grid)]
+        return ListedSheets(*own, self.failures, is_partial=True)
 
     def is_empty(self) -> bool:
         return all(rows.select("source").isEmpty() for rows in (self.listing, self.tabs, self.grid))
@@ -112,9 +116,10 @@ class LandedWorkbooks:
     """XLSX files in a landing zone, as ``landing.list_landed`` lists them."""
 
     files: DataFrame
+    is_partial: bool = False
 
     def only(self, source: str) -> LandedWorkbooks:
-        return LandedWorkbooks(self.files.where(F.col("source") == source))
+        return LandedWorkbooks(self.files.where(F.col("source") == source), is_partial=True)
 
     def is_empty(self) -> bool:
         return self.files.isEmpty()

@@ -28,8 +28,8 @@ class PublishedSales:
     """The tables ``lines`` and ``sales`` under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = SOURCE_BUCKETS):
-        by_month = Layout(("created_month",), tuple(LINE))
-        self.lines = Table(spark, f"{folder}/lines", ORDER_LINES, in_buckets(by_month, buckets))
+        by_year = Layout(("created_year",), tuple(LINE))
+        self.lines = Table(spark, f"{folder}/lines", ORDER_LINES, in_buckets(by_year, buckets))
         self.sales = Table(spark, f"{folder}/sales", StructType.fromDDL(_SALES), in_buckets(FLAT, buckets))
 
     def rebuild(self, main: DataFrame) -> PublishedSales:

@@ -44,4 +44,4 @@ def record_verdicts(warehouse: Warehouse, verdicts: DataFrame, now: datetime) ->
     """Upsert one outcome per unit into the stored manifest, rewriting only those units' partitions."""
     table = warehouse.manifest.create()
     partitions = table.partitions_of(verdicts)
-    table.rewrite(manifest.record_outcomes(table.read(partitions), verdicts, now), partitions)
+    table.rewrite(manifest.record_outcomes(table.read(partitions), verdicts, now), partitions, fills_all=True)

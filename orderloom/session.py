@@ -31,6 +31,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # Streaming state is never coalesced, and 200 stores per operator would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = 2 * cores
+        # On one machine, a job for listing the partitions of a table costs more than the listing.
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 1024
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -20,12 +20,16 @@ from orderloom.storage import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-# Enough for a few hundred shops. Choose so many that one bucket's month is a few hundred megabytes at most.
+# Enough for a few hundred shops. Choose so many that one partition holds a few hundred megabytes at most.
 SOURCE_BUCKETS = 8
 
 # Partition columns that are not part of a schema but follow from ``created_at`` or ``source``.
 _BUCKET = "source_bucket"
-_DERIVED = {"created_date": DateType(), "created_month": StringType(), _BUCKET: IntegerType()}
+_PERIODS = {
+    "created_date": (DateType(), calendar_date),
+    "created_month": (StringType(), utc_month),
+    "created_year": (IntegerType(), lambda time: F.year(calendar_date(time))),
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,7 @@ _ROUTE = ("source", "sheet_kind")
 FLAT = Layout()
 DAILY = Layout(("created_date",), _BY_LINE)
 MONTHLY = Layout(("created_month",), (*_ROUTE, *_BY_LINE))
+YEARLY = Layout(("created_year",), (*_ROUTE, *_BY_LINE))
 
 
 def in_buckets(layout: Layout, buckets: int = SOURCE_BUCKETS) -> Layout:
@@ -164,11 +169,12 @@ class Table:
         partitions = self.create().partitions_of(in_groups(self.of_sources(groups), groups).unionByName(rows))
         return self.rewrite(in_groups(self.read(partitions), groups, "left_anti").unionByName(rows), partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Table:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None, *, fills_all: bool = False) -> Table:
         """Replace the given partitions, or the whole table, by rows computed from the table.
 
         An overwrite that stops midway would lose the rows it was computed from. So the new rows
         go to a journal first, and ``create`` applies any complete journal that it finds.
+        ``fills_all`` vouches that each of the partitions gets a row, and saves looking for emptied ones.
         """
         if not self.is_written():
             if partitions is not None:
@@ -183,7 +189,7 @@ class Table:
             journal.remove()
             raise
         (journal / "ready").write_text(json.dumps(None if partitions is None else list(partitions)))
-        self._apply(journal)
+        self._apply(journal, fills_all)
         journal.remove(first="ready")
         return self
 
@@ -192,12 +198,12 @@ class Table:
         contents = {name: (journals / name).names() for name in journals.names()}
         return [journals / name for name, found in contents.items() if "ready" in found and "applied" not in found]
 
-    def _apply(self, journal: Location) -> None:
+    def _apply(self, journal: Location, fills_all: bool = False) -> None:
         partitions = json.loads((journal / "ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet(f"{journal.uri}/rows")
         is_partial = partitions is not None and bool(self.layout.partition_by)
         self._write(rows, "overwrite", dynamic=is_partial)
-        if is_partial:
+        if is_partial and not fills_all:
             filled = {row[0] for row in rows.select(self.partition_key()).distinct().collect()}
             self._empty(set(partitions) - filled)
 
@@ -219,7 +225,7 @@ class Table:
 
     def _files(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The stored rows. Given ``buckets``, the folders of the others are not even listed."""
-        derived = [StructField(name, _DERIVED[name]) for name in self._derived]
+        derived = [StructField(name, IntegerType() if name == _BUCKET else _PERIODS[name][0]) for name in self._derived]
         reader = self.spark.read.schema(StructType([*self.schema, *derived]))
         if buckets is None:
             return reader.parquet(self.data_path)
@@ -237,9 +243,8 @@ class Table:
 
     @cached_property
     def _derived(self) -> dict[str, Column]:
-        by_time = {"created_date": calendar_date, "created_month": utc_month}
         names = [name for name in self.layout.partition_by if name not in self.schema.names]
-        return {name: self._bucket() if name == _BUCKET else by_time[name]("created_at") for name in names}
+        return {name: self._bucket() if name == _BUCKET else _PERIODS[name][1]("created_at") for name in names}
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Parquet does not enforce required columns, so the write itself fails on a null."""
@@ -274,9 +279,9 @@ class WarehouseLayout:
     manifest: Layout = Layout(cluster_by=_BY_FILE)
 
 
-def by_bucket(buckets: int = SOURCE_BUCKETS) -> WarehouseLayout:
-    """An edit to one file rewrites one bucket's month, and the number of folders does not grow with the shops."""
-    return WarehouseLayout(in_buckets(MONTHLY, buckets), FLAT, in_buckets(WarehouseLayout.manifest, buckets))
+def by_bucket(buckets: int = SOURCE_BUCKETS, period: Layout = YEARLY) -> WarehouseLayout:
+    """An edit to one file rewrites one bucket's period, and the number of folders does not grow with the shops."""
+    return WarehouseLayout(in_buckets(period, buckets), FLAT, in_buckets(WarehouseLayout.manifest, buckets))
 
 
 BY_BUCKET = by_bucket()

@@ -71,7 +71,7 @@ class DeltaIngest(StreamJob):
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         files = self.detach(batch)
         options = replace(self._options, now=self._clock())
-        sheets = ListedSheets(files, self._sheets["sheet_tabs"], self._sheets["sheet_rows"])
+        sheets = ListedSheets(files, self._sheets["sheet_tabs"], self._sheets["sheet_rows"], is_partial=True)
         run_ingest(sheets, self.warehouse, options, reload=self._renamed_units(files, options.now))
 
     def _renamed_units(self, files: DataFrame, now: datetime) -> DataFrame:

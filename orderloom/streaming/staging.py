@@ -16,7 +16,7 @@ from orderloom.plans.convert import convert_workbooks
 from orderloom.schemas import LOAD_ORDER, UNIT
 from orderloom.skew import distinct_keys
 from orderloom.sources.jsonl import judge_lines
-from orderloom.sources.tables import MONTHLY, SOURCE_BUCKETS, Table, in_buckets
+from orderloom.sources.tables import SOURCE_BUCKETS, YEARLY, Table, in_buckets
 from orderloom.streaming.job import BatchLog, StreamJob
 
 
@@ -90,7 +90,7 @@ class CurrentRows(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, keys: KeySpec = LOAD_KEYS, buckets: int = SOURCE_BUCKETS):
         super().__init__(spark, folder, buckets)
         self._keys = keys
-        self.current = Table(spark, f"{folder}/current", schemas.MAIN, in_buckets(MONTHLY, buckets))
+        self.current = Table(spark, f"{folder}/current", schemas.MAIN, in_buckets(YEARLY, buckets))
         self.quarantine = BatchLog(self, "quarantine", schemas.STAGING)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

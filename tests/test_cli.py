@@ -8,6 +8,7 @@ import pytest
 
 from orderloom import Warehouse
 from orderloom.cli import main
+from tests.support.by_hand import unit_of
 from tests.support.xlsx_builder import text_sheet, workbook
 from tests.test_streams import final_manifest
 
@@ -76,6 +77,13 @@ def test_follow_takes_over_existing_tables_and_stamps_with_the_clock(spark, odd,
     assert not manifest.where(manifest.updated_manifest_at >= started).isEmpty()
 
 
+def test_retract_reports_the_tabs_that_it_took_out(spark, odd, tmp_path):
+    main(["retract", "--dataset", odd.folder, "--start-from", odd.folder, "--warehouse", str(tmp_path)])
+    retracted = set(map(unit_of, latest_report(tmp_path, "retracted_tabs")))
+    remaining = set(map(unit_of, Warehouse(spark, tmp_path).manifest.read().collect()))
+    assert retracted and remaining == set(map(unit_of, odd["load_manifest"])) - retracted
+
+
 def test_list_the_queries_and_run_one(spark, odd, tmp_path, capsys):
     main(["queries"])
     assert "main_counts_by_month: The loaded rows" in capsys.readouterr().out
