@@ -14,6 +14,7 @@ from orderloom.config import DEFAULT_KEYS, FALLBACK_KEYS, LINE_FIELDS, LOAD_KEYS
 from orderloom.functions.times import parse_sheet_time
 from orderloom.operators import payloads, validation
 from orderloom.operators.keys import key_columns, match_key
+from orderloom.queries.common import output_path
 from orderloom.schemas import UNIT
 from orderloom.scratch import materialize
 from orderloom.skew import spread
