@@ -22,7 +22,7 @@ def scan_value_grids(responses: DataFrame) -> DataFrame:
     a list of lists gives one ``malformed`` row. Both have row number 0 and null cells.
     """
     parsed = bind(
-        parse_document("response", RESPONSE_SCHEMA),
+        parse_document("response", RESPONSE_SCHEMA, "values"),
         lambda response: F.struct(
             (response.isNotNull() & (json_type(response["values"]) == "null")).alias("no_values"),
             response["values"].try_cast(VALUES_SCHEMA).alias("grid"),
