@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, ragged, row_sums
+from orderloom.llm.arrays import GOLDEN, Ragged, offsets_of, ragged, row_sums
 from orderloom.llm.corpus import chunks, map_column
 from orderloom.scratch import materialize
 
 MAX_BROADCAST_KEYS = 1 << 19
 MAX_BROADCAST_KEY_BYTES = 32
 
-# Several times the broadcast keys, since their hash table is built anew for every chunk.
+# Holds about as many words as are broadcast, whose hash table is built anew for every chunk.
 _CHUNK_BYTES = 4 << 20
 
 # From a batch of texts to all their keys, and the keys' offsets by text.
@@ -46,7 +47,7 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             for weight, chosen in ((1, chunk["learned"]), (0, pc.invert(chunk["learned"]))):
                 keys, _ = keys_of(ragged(chunk["text"].filter(chosen)))
-                distinct, seen = keys.value_counts().flatten()
+                distinct, seen = _value_counts(keys)
                 yield pa.record_batch({"key": distinct, "seen": seen, "count": pc.multiply(seen, weight)})
 
     partial = texts.select("text", "learned").mapInArrow(count, f"key {key_type}, seen long, count long")
@@ -55,10 +56,9 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 
 def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Replace ``text`` by one double for each value of each lookup: its sum over the text's keys."""
-    context = texts.sparkSession.sparkContext
     frequent = [_is_frequent(lookup.table) for lookup in lookups]
     heads = [
-        (lookup.keys_of, context.broadcast(lookup.table.where(chosen).select("key", *lookup.values).toArrow()))
+        (lookup.keys_of, _Head(lookup.table.where(chosen).select("key", *lookup.values)))
         for lookup, chosen in zip(lookups, frequent)
     ]
 
@@ -66,9 +66,8 @@ def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         columns = {}
         for number, (keys_of, head) in enumerate(heads):
             keys, offsets = keys_of(batch)
-            slots = pc.index_in(keys, value_set=head.value["key"].cast(keys.type)).fill_null(-1).to_numpy()
-            for name in head.value.column_names[1:]:
-                columns[name] = row_sums(np.append(head.value[name].to_numpy(), 0.0)[slots], offsets)
+            slots = head.find(keys)
+            columns |= {name: row_sums(values[slots], offsets) for name, values in head.values.items()}
             rare = np.flatnonzero(slots < 0)
             columns[f"rare_{number}"] = pa.LargeListArray.from_arrays(np.searchsorted(rare, offsets), keys.take(rare))
         return columns
@@ -101,3 +100,43 @@ def _is_frequent(table: DataFrame) -> Column:
         if room < 0:
             return is_short & (band > level)
     return is_short
+
+
+def _value_counts(keys: pa.Array) -> Sequence:
+    """Numbers are counted faster by sorting than by hashing."""
+    is_numeric = pa.types.is_integer(keys.type)
+    return np.unique(keys.to_numpy(), return_counts=True) if is_numeric else keys.value_counts().flatten()
+
+
+class _Head:
+    """The broadcast rows of a table. Numeric keys get an index that each task builds once."""
+
+    def __init__(self, rows: DataFrame):
+        self._shared = rows.sparkSession.sparkContext.broadcast(rows.toArrow())
+
+    def find(self, keys: pa.Array) -> np.ndarray:
+        """The row of each key, or -1."""
+        if not pa.types.is_integer(keys.type):
+            return pc.index_in(keys, value_set=self._shared.value["key"].cast(keys.type)).fill_null(-1).to_numpy()
+        hashes, rows, shift, starts = self._index
+        wanted = keys.to_numpy().view(np.uint64) * GOLDEN
+        at = starts[(wanted >> shift).view(np.int64)]
+        behind = np.flatnonzero(hashes[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[hashes[at[behind]] < wanted[behind]]
+        return np.where(hashes[at] == wanted, rows[at], -1)
+
+    @cached_property
+    def values(self) -> dict[str, np.ndarray]:
+        """Each column of values, with a 0 for row -1."""
+        table = self._shared.value
+        return {name: np.append(table[name].to_numpy(), 0.0) for name in table.column_names[1:]}
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+        """One-to-one hashes of the keys in order, their rows, and where each value of their top bits starts."""
+        hashes = self._shared.value["key"].to_numpy().view(np.uint64) * GOLDEN
+        rows, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+        starts = offsets_of(np.bincount((hashes >> 64 - bits).view(np.int64), minlength=1 << bits))
+        return np.append(hashes[rows], ~np.uint64(0)), np.append(rows, -1), 64 - bits, starts
