@@ -10,7 +10,7 @@ compatible sequence leads to any position, so each is visited once and the time
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import ahocorasick
@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from orderloom.llm.arrays import Ragged, ragged
 from orderloom.llm.corpus import map_column
@@ -27,6 +29,9 @@ from orderloom.storage import Location
 # The GPT-2 pattern. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# All Unicode versions in use agree on the letters, numerals and white space below this code point.
+_FIRST_UNASSIGNED = "\u0378"
+
 _CHUNK_BYTES = 2 << 20
 
 # Two ranks are remembered as one number, in an odd base so that both bear on its hash.
@@ -155,5 +160,12 @@ class Encoder:
         return automaton
 
     @cached_property
-    def _split(self):
-        return regex.compile(SPLIT_PATTERN).findall
+    def _split(self) -> Callable[[str], list[str]]:
+        """``regex`` is faster, but takes for letters some code points that tiktoken and ``tokenizers`` do not."""
+        quick, exact = regex.compile(SPLIT_PATTERN).findall, Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+        def split(text: str) -> list[str]:
+            is_settled = text.isascii() or max(text) < _FIRST_UNASSIGNED
+            return quick(text) if is_settled else [piece for piece, _ in exact(text)]
+
+        return split

@@ -1,10 +1,12 @@
 import hashlib
 import random
 import struct
+import sys
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,13 @@ def test_tokens_glued_together_and_long_runs_encode_exactly(encoder, merge_by_ra
     assert len(encoder.encode("ab" * 200_000)) == 200_000
 
 
+def test_letters_and_numerals_of_any_unicode_version_split_as_in_merging_by_rank(encoder, merge_by_rank):
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    ranges = regex.findall(r"\p{L}+|\p{N}+|\s+", everything)
+    texts = [f"a{edge}'s 1{edge}'t {edge}!" for members in ranges for edge in {*members[::200], members[-1]}]
+    assert [encoder.encode(text) for text in texts] == [merge_by_rank.encode_ordinary(text) for text in texts]
+
+
 def test_backtracking_leaves_a_longest_match_that_merging_would_not_make():
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab", b"cb", b"ac", b"bb", b"cbb", b"aa", b"acbb", b"aaa"]
     small = {token: rank for rank, token in enumerate(tokens)}
