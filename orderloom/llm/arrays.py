@@ -11,6 +11,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
+# For each byte: A-Z in lower case, and all white space as a space.
+_PLAIN_SPELLING = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+
 
 class Ragged(NamedTuple):
     """Rows of uneven length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -91,14 +94,15 @@ def is_ascii_letter(data: np.ndarray) -> np.ndarray:
 
 def spaced_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """All words, with A-Z in lower case and one space after each, and their offsets by text."""
-    in_word = ~is_space(texts.values)
-    starts, ends, by_text = runs(in_word, texts.offsets)
-    offsets = offsets_of(ends - starts + 1)
-    is_copied = np.ones(offsets[-1], bool)
-    is_copied[offsets[1:] - 1] = False
-    data = np.full(offsets[-1], ord(" "), np.uint8)
-    data[is_copied] = texts.values[in_word]
-    return Ragged(data | is_between(data, "A", "Z").view(np.uint8) << 5, offsets), by_text
+    ended = np.insert(texts.values, texts.offsets[1:], ord(" "))
+    data = np.frombuffer(ended.tobytes().translate(_PLAIN_SPELLING), np.uint8)
+    is_gap = data == ord(" ")
+    is_gap[1:] &= is_gap[:-1].copy()
+    bounds = texts.offsets + np.arange(len(texts.offsets))
+    bounds -= np.searchsorted(np.flatnonzero(is_gap), bounds)
+    data = data[~is_gap]
+    offsets = np.concatenate([[0], np.flatnonzero(data == ord(" ")) + 1])
+    return Ragged(data, offsets), np.searchsorted(offsets, bounds)
 
 
 def byte_windows(data: np.ndarray, width: int) -> np.ndarray:

@@ -54,23 +54,23 @@ def score_texts(docs: DataFrame, learn_from: Column, depth: int = 5) -> DataFram
     tokens = count_keys(texts, _tokens, "binary")
     total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").first()
     frequency = (F.col("count") + BASE_SMOOTHING) / (total + BASE_SMOOTHING * (distinct + 1))
-    by_token = {"n_tokens": F.lit(1), "n_known": F.expr("int(count > 0)"), "base_score": F.log10(frequency)}
+    by_token = {"n_known": F.expr("int(count > 0)"), "base_score": F.log10(frequency)}
 
     grams_of = partial(_grams, depth=depth)
     lengths = materialize(code_lengths(count_keys(texts, grams_of, "long"), depth), "lengths")
     lookups = [
-        Lookup(_tokens, tokens.withColumns(by_token), list(by_token)),
-        Lookup(grams_of, lengths.withColumn("n_bytes", F.lit(1)), ["n_bytes", "bits"]),
+        Lookup(_tokens, tokens.withColumns(by_token), list(by_token), counted_as="n_tokens"),
+        Lookup(grams_of, lengths, ["bits"], counted_as="n_bytes"),
     ]
     return sum_lookups(texts, lookups).selectExpr(
         "doc_id",
         "learned",
-        "bigint(n_tokens)",
+        "n_tokens",
         "bigint(n_known)",
         f"bigint({total}) AS train_tokens",
         "base_score",
         "-bits * log10(2) AS score",
-        "bigint(n_bytes)",
+        "n_bytes",
         "bits / n_bytes AS bits_per_byte",
     )
 

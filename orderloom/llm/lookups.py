@@ -27,55 +27,73 @@ MAX_BROADCAST_KEY_BYTES = 32
 # Holds about as many words as are broadcast, whose hash table is built anew for every chunk.
 _CHUNK_BYTES = 4 << 20
 
+# A task adds up the counts of its chunks whenever they fill so much, and hands them on once that frees too little.
+_HELD_BYTES = 48 << 20
+
+# Numbers are looked up so many at a time, which keeps the arrays in between in the processor's cache.
+_KEYS_PER_BLOCK = 1 << 14
+
 # From a batch of texts to all their keys, and the keys' offsets by text.
 KeysOf = Callable[[Ragged], tuple[pa.Array, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """``table`` has a row for each ``key`` in the texts, with how often it is ``seen`` and its ``values``."""
+    """``table`` has a row for each ``key`` in the texts, with how often it is ``seen`` and its ``values``.
+
+    ``counted_as`` names the column for the number of a text's keys.
+    """
 
     keys_of: KeysOf
     table: DataFrame
     values: Sequence[str]
+    counted_as: str
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """Each ``key`` with how often it is ``seen`` in ``text``, and its ``count`` in the rows that are ``learned``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             for weight, chosen in ((1, chunk["learned"]), (0, pc.invert(chunk["learned"]))):
                 keys, _ = keys_of(ragged(chunk["text"].filter(chosen)))
                 distinct, seen = _value_counts(keys)
-                yield pa.record_batch({"key": distinct, "seen": seen, "count": pc.multiply(seen, weight)})
+                held.append(pa.record_batch({"key": distinct, "seen": seen, "count": pc.multiply(seen, weight)}))
+            if sum(counts.nbytes for counts in held) > _HELD_BYTES:
+                held = _added_up(held)
+                if sum(counts.nbytes for counts in held) > _HELD_BYTES // 2:
+                    yield from held
+                    held = []
+        yield from _added_up(held)
 
     partial = texts.select("text", "learned").mapInArrow(count, f"key {key_type}, seen long, count long")
     return materialize(partial.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("count").alias("count")), "counts")
 
 
 def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Replace ``text`` by one double for each value of each lookup: its sum over the text's keys."""
+    """Replace ``text`` by the number of its keys in each lookup, and each value's sum over them as a double."""
     frequent = [_is_frequent(lookup.table) for lookup in lookups]
     heads = [
-        (lookup.keys_of, _Head(lookup.table.where(chosen).select("key", *lookup.values)))
+        (lookup.keys_of, lookup.counted_as, _Head(lookup.table.where(chosen).select("key", *lookup.values)))
         for lookup, chosen in zip(lookups, frequent)
     ]
 
     def sum_frequent(batch: Ragged) -> dict:
         columns = {}
-        for number, (keys_of, head) in enumerate(heads):
+        for number, (keys_of, counted_as, head) in enumerate(heads):
             keys, offsets = keys_of(batch)
             slots = head.find(keys)
+            columns[counted_as] = np.diff(offsets)
             columns |= {name: row_sums(values[slots], offsets) for name, values in head.values.items()}
             rare = np.flatnonzero(slots < 0)
             columns[f"rare_{number}"] = pa.LargeListArray.from_arrays(np.searchsorted(rare, offsets), keys.take(rare))
         return columns
 
     values = [name for lookup in lookups for name in lookup.values]
-    fields = [f"{name} double" for name in values] + [
-        f"rare_{number} array<{dict(lookup.table.dtypes)['key']}>" for number, lookup in enumerate(lookups)
-    ]
+    counts = [lookup.counted_as for lookup in lookups]
+    fields = [f"{name} long" for name in counts] + [f"{name} double" for name in values]
+    fields += [f"rare_{number} array<{dict(lookup.table.dtypes)['key']}>" for number, lookup in enumerate(lookups)]
     summed = map_column(texts, "text", sum_frequent, ", ".join(fields), chunk_size=_CHUNK_BYTES)
     # The ids are stored before anything relies on them, so a retried task cannot change them.
     summed = materialize(summed.withColumn("row_id", F.monotonically_increasing_id()), "sums")
@@ -87,7 +105,7 @@ def sum_lookups(texts: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         rest = rare.groupBy("row_id").agg(*[F.sum(name).alias(f"rest_{name}") for name in lookup.values])
         whole = {name: F.col(name) + F.zeroifnull(f"rest_{name}") for name in lookup.values}
         totals = totals.join(rest, "row_id", "left").withColumns(whole)
-    return totals.select(*texts.drop("text").columns, *values)
+    return totals.select(*texts.drop("text").columns, *counts, *values)
 
 
 def _is_frequent(table: DataFrame) -> Column:
@@ -108,6 +126,14 @@ def _value_counts(keys: pa.Array) -> Sequence:
     return np.unique(keys.to_numpy(), return_counts=True) if is_numeric else keys.value_counts().flatten()
 
 
+def _added_up(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not counts:
+        return []
+    by_key = pa.Table.from_batches(counts).group_by("key", use_threads=False)
+    sums = by_key.aggregate([("seen", "sum"), ("count", "sum")])
+    return pa.table({"key": sums["key"], "seen": sums["seen_sum"], "count": sums["count_sum"]}).to_batches()
+
+
 class _Head:
     """The broadcast rows of a table. Numeric keys get an index that each task builds once."""
 
@@ -118,14 +144,21 @@ class _Head:
         """The row of each key, or -1."""
         if not pa.types.is_integer(keys.type):
             return pc.index_in(keys, value_set=self._shared.value["key"].cast(keys.type)).fill_null(-1).to_numpy()
+        numbers, found = keys.to_numpy().view(np.uint64), np.empty(len(keys), np.int32)
+        for start in range(0, len(keys), _KEYS_PER_BLOCK):
+            block = slice(start, start + _KEYS_PER_BLOCK)
+            found[block] = self._find_numbers(numbers[block])
+        return found
+
+    def _find_numbers(self, numbers: np.ndarray) -> np.ndarray:
         hashes, rows, shift, starts = self._index
-        wanted = keys.to_numpy().view(np.uint64) * GOLDEN
-        at = starts[(wanted >> shift).view(np.int64)]
-        behind = np.flatnonzero(hashes[at] < wanted)
+        wanted = numbers * GOLDEN
+        at = starts.take((wanted >> shift).view(np.int64)).astype(np.intp)
+        behind = np.flatnonzero(hashes.take(at) < wanted)
         while len(behind):
             at[behind] += 1
             behind = behind[hashes[at[behind]] < wanted[behind]]
-        return np.where(hashes[at] == wanted, rows[at], -1)
+        return np.where(hashes.take(at) == wanted, rows.take(at), -1)
 
     @cached_property
     def values(self) -> dict[str, np.ndarray]:
@@ -139,4 +172,5 @@ class _Head:
         hashes = self._shared.value["key"].to_numpy().view(np.uint64) * GOLDEN
         rows, bits = np.argsort(hashes), len(hashes).bit_length() + 1
         starts = offsets_of(np.bincount((hashes >> 64 - bits).view(np.int64), minlength=1 << bits))
-        return np.append(hashes[rows], ~np.uint64(0)), np.append(rows, -1), 64 - bits, starts
+        ordered = np.append(hashes[rows], ~np.uint64(0))
+        return ordered, np.append(rows, -1).astype(np.int32), 64 - bits, starts.astype(np.int32)

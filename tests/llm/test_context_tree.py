@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import context_tree, lookups, queries
+from orderloom.llm.arrays import spaced_words
 from tests.llm.corpora import by_id, documents, lowered, odd_rows, prose, words_of
 from tests.support.samples import assert_same_rows, rows_of
 
@@ -76,6 +77,22 @@ def test_scores_equal_the_definition_however_few_keys_are_broadcast(spark, monke
         assert row["bits_per_byte"] * row["n_bytes"] == pytest.approx(-row["score"] / math.log10(2))
 
 
+@pytest.mark.parametrize("held_bytes", [0, 20_000])
+def test_counts_are_whole_however_often_a_task_hands_them_on(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(lookups, "_CHUNK_BYTES", 500)
+    monkeypatch.setattr(lookups, "_HELD_BYTES", held_bytes)
+    texts = [prose(seed, syllables=["ka", "to", "mi", "ren", "sol"]) for seed in range(90)]
+    docs = documents(spark, texts).withColumn("learned", F.col("doc_id") < 40)
+    seen, learned = (Counter(word for text in part for word in words_of(lowered(text))) for part in (texts, texts[:40]))
+
+    def words(batch):
+        spaced, by_text = spaced_words(batch)
+        return spaced.to_binary().cast("binary"), by_text
+
+    counts = lookups.count_keys(docs, words, "binary").withColumn("key", F.expr("trim(string(key))"))
+    assert_same_rows(counts, [{"key": word, "seen": seen[word], "count": learned[word]} for word in seen])
+
+
 def test_held_out_prose_is_cheaper_than_its_letters_shuffled(spark):
     texts = [prose(seed, 300) for seed in range(40)]
     texts += ["".join(random.Random(1).sample(texts[-1], len(texts[-1])))]
