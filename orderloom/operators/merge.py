@@ -24,11 +24,12 @@ from orderloom.config import LOAD_KEYS, KeySpec
 from orderloom.operators.keys import match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup, distinct_keys, fits_broadcast
+from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast
 from orderloom.sources.tables import Table
 
 _AUDIT_TIMES = ["ingested_at", "updated_ingestion_at"]
 _VALUES = [name for name in schemas.MAIN.names if name not in _AUDIT_TIMES]
+_ROW = f"struct({', '.join(_VALUES)})"
 _TURN = f"struct({', '.join(schemas.LOAD_ORDER)}, row_hash)"
 
 # A stored row changes unless every staged row of its key has the hash that it has itself.
@@ -52,23 +53,31 @@ def settle(accepted: DataFrame, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: b
         f"{_TURN} AS turn",
         f"struct(key, if(key IS NULL, struct(source, sheet_kind, {_TURN}, raw_payload), NULL)) AS claim",
     )
-    values = f"struct({', '.join(_VALUES)})"
-    if distinct_hashes or accepted.groupBy("row_hash").count().where("count > 1").isEmpty():
-        winners = rows.groupBy("claim").agg(
-            F.expr(f"max_by({values}, turn) AS row"), F.expr("count(*) > 1 AS revised")
-        )
-    else:
-        # An equal hash changes nothing, so a key ends on the first row of its last run of them.
-        last = rows.groupBy("claim").agg(F.expr("max_by(row_hash, turn) AS last_hash"))
-        others = rows.join(as_lookup(last), "claim").where("row_hash != last_hash")
-        before_run = others.groupBy("claim").agg(F.expr("max(turn) AS last_other"))
-        winners = (
-            rows.join(as_lookup(before_run), "claim", "left")
-            .where("last_other IS NULL OR turn > last_other")
-            .groupBy("claim")
-            .agg(F.expr(f"min_by({values}, turn) AS row"), F.expr("count(last_other) > 0 AS revised"))
-        )
-    return with_match_key(materialize(winners.select("row.*", "revised"), "settled"), keys)
+    last = rows.groupBy("claim").agg(F.expr(f"max_by({_ROW}, turn) AS row"), F.expr("count(*) > 1 AS revised"))
+    settled = materialize(last.select("row.*", "revised"), "settled")
+    if not distinct_hashes and _repeats_a_hash(accepted, settled.where("revised")):
+        settled = materialize(_first_of_last_run(rows).select("row.*", "revised"), "settled")
+    return with_match_key(settled, keys)
+
+
+def _repeats_a_hash(accepted: DataFrame, contested: DataFrame) -> bool:
+    """Whether the last row of a contested key may share its hash with another. No other repeat matters."""
+    digest = F.xxhash64("row_hash").alias("digest")
+    alike = accepted.select(digest).join(broadcast_if_small(contested.select(digest), "32"), "digest", "left_semi")
+    return not alike.groupBy("digest").count().where("count > 1").isEmpty()
+
+
+def _first_of_last_run(rows: DataFrame) -> DataFrame:
+    """An equal hash changes nothing, so a key ends on the first row of its last run of them."""
+    last = rows.groupBy("claim").agg(F.expr("max_by(row_hash, turn) AS last_hash"))
+    others = rows.join(as_lookup(last), "claim").where("row_hash != last_hash")
+    before_run = others.groupBy("claim").agg(F.expr("max(turn) AS last_other"))
+    return (
+        rows.join(as_lookup(before_run), "claim", "left")
+        .where("last_other IS NULL OR turn > last_other")
+        .groupBy("claim")
+        .agg(F.expr(f"min_by({_ROW}, turn) AS row"), F.expr("count(last_other) > 0 AS revised"))
+    )
 
 
 def upsert(main: DataFrame, settled: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from orderloom import schemas, skew
-from orderloom.operators.merge import merge_into
+from orderloom.operators.merge import merge_into, settle
 from orderloom.operators.validation import validated
 from orderloom.queries import merging
 from orderloom.sources.tables import MONTHLY, Table
@@ -73,6 +73,16 @@ def test_recorded_rows_by_status(spark, odd, query, status):
     assert_same_rows(query(spark, odd.folder), expected)
 
 
+@pytest.mark.parametrize(
+    ("hashes", "winner", "revised"), [("aab", "f2", True), ("abb", "f1", True), ("aaa", "f0", False)]
+)
+def test_a_key_ends_on_the_first_row_of_its_last_run_of_one_hash(spark, hashes, winner, revised):
+    batch = [staged(f"f{file}", "202601", "order", 2, {"o": "#1"}, row_hash=own) for file, own in enumerate(hashes)]
+    batch.append(staged("f3", "202601", "order", 2, {"o": "#2"}, row_hash="a"))
+    settled = settle(spark.createDataFrame(batch, schemas.STAGING)).select("order_name", "source_file_id", "revised")
+    assert sorted(settled.collect()) == [("#1", winner, revised), ("#2", "f3", False)]
+
+
 def random_rows(rng: random.Random, files: int) -> list[dict]:
     """Rows drawn from so few keys and hashes that every kind of collision happens many times."""
     rows = []
