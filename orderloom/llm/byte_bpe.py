@@ -103,8 +103,11 @@ class Encoder:
         return ids
 
     def _backtrack(self, piece: str) -> list[int]:
-        # Matches come longest first at each end, so in reverse the longest is written last.
-        longest = dict(reversed(list(self._automaton.iter(piece))))
+        # Every byte ends a match, and the longest comes first. The others are not kept: there can be many.
+        longest = []
+        for end, token in self._automaton.iter(piece):
+            if end == len(longest):
+                longest.append(token)
         fits, lengths, shorter = self._fits, self._lengths, self._shorter
         chosen, end = [], len(piece) - 1
         token = longest[end]

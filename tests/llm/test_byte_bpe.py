@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 import sys
+import tracemalloc
 from itertools import product
 
 import pyarrow as pa
@@ -43,6 +44,19 @@ def test_tokens_glued_together_and_long_runs_encode_exactly(encoder, merge_by_ra
     assert len(encoder.encode("ab" * 200_000)) == 200_000
 
 
+@pytest.mark.parametrize("unit", [".", "-", "station", "語"])
+def test_an_unbroken_run_needs_memory_for_one_match_per_byte(encoder, unit):
+    text = unit * 30_000
+    encoder.encode(text[:1000])
+    tracemalloc.start()
+    try:
+        encoder.encode(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(text.encode())
+
+
 def test_letters_and_numerals_of_any_unicode_version_split_as_in_merging_by_rank(encoder, merge_by_rank):
     everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
     ranges = regex.findall(r"\p{L}+|\p{N}+|\s+", everything)
