@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import byte_bpe, importance, line_dedup, mixing, simhash
 from orderloom.llm.corpus import read_table
-from orderloom.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_path
+from orderloom.llm.queries import BOILERPLATE_DOCUMENTS, BYTE_VOCABULARY, SOURCE_WEIGHTS, vocabulary_path
 from orderloom.scratch import materialize
 
 
@@ -24,8 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and count ``n_chars`` anew. An emptied document stays."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete later copies of runs of lines and of boilerplate, and recount ``n_chars``. An emptied document stays."""
+    cleaned = line_dedup.drop_repeated_lines(docs, min_documents=BOILERPLATE_DOCUMENTS)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

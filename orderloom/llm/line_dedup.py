@@ -2,9 +2,10 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) takes the smallest line hash of every window as a
 fingerprint. A window here is the shortest run from a line that is long enough to be deleted, so two
-copies of any such run are certain to share a fingerprint. Only fingerprints are shuffled. Positions
+copies of any such run are certain to share a fingerprint. Only hashes are shuffled. Positions
 that share one are extended line by line to both sides, as far as the next fingerprint's reach, and
 each extension is compared with the earliest that agrees with it; no pairs of positions are formed.
+Boilerplate too short to fill a window is found by counting the documents that hold each short line.
 """
 
 from __future__ import annotations
@@ -16,33 +17,46 @@ from orderloom.llm.corpus import KEY_BYTES, document_key, whole_row, word_count
 from orderloom.scratch import materialize
 from orderloom.skew import as_lookup, broadcast_if_small
 
+# Too many words to recur by chance, yet few enough for the whole lines inside a passage that starts mid-line.
+MIN_WORDS = 8
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = MIN_WORDS, min_documents: int | None = None
+) -> DataFrame:
     """Each document's ``text`` without its repeated runs, the ``removed_runs`` and ``n_removed_lines``.
 
     A line goes if it lies in a run of ``min_lines`` lines or ``min_words`` words that also starts
     earlier: further up, or in a document with a smaller id. Lines are split at LF and compared exactly.
+    With ``min_documents``, a shorter line that so many documents hold also goes wherever it is not the
+    first, unless it is a single word: those recur by chance.
     Lines without a word are skipped over, and go only between two lines that go. A run is given by its
     ``first`` and ``last`` line, from 0. A null text stays null, and a text that loses all lines is empty.
     Different texts with one id are ordered by a hash; repeated rows are one document, not copies of it.
     """
     removed = F.aggregate("removed_runs", F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1)
-    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_words)
+    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_words, min_documents)
     return cleaned.select("row.doc_id", "text", removed.cast("long").alias("n_removed_lines"), "removed_runs")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = MIN_WORDS, min_documents: int | None = None
+) -> DataFrame:
     """All documents, with the ``text`` that `dedup_lines` leaves."""
-    cleaned = _cleaned(docs, min_lines, min_words)
+    cleaned = _cleaned(docs, min_lines, min_words, min_documents)
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_lines: int, min_words: int, min_documents: int | None) -> DataFrame:
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
     hashed = materialize(docs.select(document_key(), _hashed_lines().alias("lines")), "lines")
     extended = materialize(_extended(_shared_positions(hashed, min_lines, min_words), min_lines, min_words), "matches")
-    removed = materialize(_merged(_later(extended)), "runs")
+    later = _later(extended, F.count("*") > 1)
+    if min_documents is not None:
+        short = materialize(_short_lines(hashed, min_words), "short")
+        later = later.unionByName(_later(short, F.count_distinct("key") >= min_documents))
+    removed = materialize(_merged(later), "runs")
     removed = broadcast_if_small(removed, f"{KEY_BYTES} + 32 * size(removed_runs)")
     marked = docs.select(document_key(), whole_row()).join(removed, "key", "left")
     text, runs = F.col("row.text"), F.col("removed_runs")
@@ -115,10 +129,25 @@ def _extended(matched: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     return matched.select("key", F.inline(F.array_compact(F.flatten(extensions))))
 
 
-def _later(matches: DataFrame) -> DataFrame:
+def _short_lines(hashed: DataFrame, min_words: int) -> DataFrame:
+    """The lines of several words that fill no window, each as a match of its own."""
+    lines = hashed.select("key", F.posexplode("lines").alias("start", "line"))
+    return lines.where(F.col("line.words").between(2, min_words - 1)).selectExpr(
+        "key",
+        "line.hash AS fingerprint",
+        "line.checksum AS content",
+        "start",
+        "start AS end",
+        "line.number AS first",
+        "line.number AS last",
+    )
+
+
+def _later(matches: DataFrame, is_repeated: Column) -> DataFrame:
+    """All but the earliest of each group of equal matches for which the aggregate ``is_repeated`` holds."""
     place = F.struct("key", "start")
-    earliest = matches.groupBy("fingerprint", "content").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    repeated = as_lookup(earliest.where("n > 1"))
+    groups = matches.groupBy("fingerprint", "content")
+    repeated = as_lookup(groups.agg(F.min(place).alias("earliest"), is_repeated.alias("repeated")).where("repeated"))
     return matches.join(repeated, ["fingerprint", "content"]).where(place > F.col("earliest"))
 
 

@@ -36,6 +36,9 @@ BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
+# A short line is boilerplate once this many documents hold it.
+BOILERPLATE_DOCUMENTS = 5
+
 
 def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary on the machine where the application starts, whatever Spark's default file system is."""
@@ -89,8 +92,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier, and where those stood."""
-    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    """Each document's text without the runs of lines and the boilerplate that occur earlier, and where those stood."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"), min_documents=BOILERPLATE_DOCUMENTS)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,18 @@
 import random
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from orderloom.llm import line_dedup, queries
 from tests.llm.corpora import by_id, documents, odd_rows, prose, words_of
 from tests.support.samples import assert_same_rows
 
 
-def cleaned_by_hand(rows, min_lines=3, min_words=50):
+def cleaned_by_hand(rows, min_lines=3, min_words=8, min_documents=None):
     """Tries every run of up to 12 lines against all earlier ones."""
+    holders = Counter(line for _, text in rows for line in set(text.split("\n")) if len(words_of(line)) > 1)
+    boilerplate = {(line,) for line, count in holders.items() if min_documents and count >= min_documents}
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
@@ -19,6 +23,8 @@ def cleaned_by_hand(rows, min_lines=3, min_words=50):
                 run = tuple(lines[number] for number in filled[start:end])
                 if run in seen and (len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words):
                     going.update(range(start, end))
+                if run in seen and run in boilerplate:
+                    going.add(start)
                 seen.add(run)
         gone = {n for place in going for n in range(filled[place], filled[place + (place + 1 in going)] + 1)}
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -26,7 +32,7 @@ def cleaned_by_hand(rows, min_lines=3, min_words=50):
     return cleaned
 
 
-@pytest.mark.parametrize("min_lines, min_words", [(3, 50), (1, 50), (5, 8)])
+@pytest.mark.parametrize("min_lines, min_words", [(3, 50), (1, 50), (5, 8), (3, 8)])
 def test_exactly_the_later_long_runs_go(spark, min_lines, min_words):
     draw = random.Random(min_lines)
     lines = ["", "  ", *(prose(seed, size) for seed, size in enumerate([1, 1, 2, 2, 3, 3, 4, 6, 20, 30, 49, 50]))]
@@ -44,8 +50,27 @@ def test_a_shared_passage_goes_and_a_shared_short_line_stays(spark):
     assert [cleaned[number]["removed_runs"] for number in (0, 1)] == [[], [{"first": 2, "last": 4}]]
 
 
+def test_a_passage_that_starts_and_ends_inside_lines_loses_its_whole_lines(spark):
+    head, *inner, tail = prose(1, 56, line=14).split("\n")
+    texts = ["\n".join([f"{prose(seed, 5)} {head}", *inner, f"{tail} {prose(seed + 2, 5)}"]) for seed in (2, 3)]
+    cleaned = by_id(line_dedup.dedup_lines(documents(spark, texts)))
+    assert [cleaned[number]["text"] for number in (0, 1)] == [texts[0], f"{prose(3, 5)} {head}\n{tail} {prose(5, 5)}"]
+
+
+def test_boilerplate_goes_and_chance_lines_stay_in_the_query_and_the_stage(spark, tmp_path):
+    # The footers are made up for the test.
+    long, short = "Sign up for our letter to hear more", "All rights reserved."
+    own = [f"Of.\n{prose(seed, 20)}" + ("\nThank you." if seed < 4 else "") for seed in range(40)]
+    texts = [f"{text}\nend {n}\n{long if n > 4 else short}" for n, text in enumerate(own)]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [{"doc_id": n, "text": texts[n] if n in (0, 5) else f"{own[n]}\nend {n}"} for n in range(40)]
+    assert_same_rows(queries.deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+    assert_same_rows(corpus_pipeline.dedup_lines(spark, docs, str(tmp_path)).select("doc_id", "text"), expected)
+
+
 def test_the_query_cleans_the_corpus(spark, corpus, corpus_dir):
-    expected = cleaned_by_hand([(row["doc_id"], row["text"]) for row in corpus["documents"]])
+    expected = cleaned_by_hand([(row["doc_id"], row["text"]) for row in corpus["documents"]], min_documents=5)
     assert_same_rows(queries.deduplicated_lines(spark, corpus_dir).drop("removed_runs"), expected)
 
 
