@@ -7,6 +7,7 @@ Gumbel noise to the log weights and taking the top k samples k documents without
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from orderloom.llm.arrays import (
 from orderloom.llm.corpus import KEY_BYTES, chunks, document_key, map_column, uniform_draw, whole_row
 from orderloom.operators.running import sum_before, with_running
 from orderloom.scratch import materialize
-from orderloom.skew import broadcast_if_small
+from orderloom.skew import broadcast_if_small, distinct_keys
 
 # Both models have this many buckets whatever the corpus holds, which bounds what is broadcast.
 _BUCKET_BITS = 16
@@ -37,14 +38,20 @@ BUCKETS = 1 << _BUCKET_BITS
 # Added to the targets' count in every bucket.
 SMOOTHING = 100
 
+# The spread of this lowest share of the good documents' priorities is the margin that a cut leaves below them.
+_TAIL_SHARE = 0.1
+
 
 def resample(
-    docs: DataFrame, targets: DataFrame, share: float, *, example_tokens: int = 256, seed: int = 0
+    docs: DataFrame, targets: DataFrame, share: float | DataFrame, *, example_tokens: int = 256, seed: int = 0
 ) -> DataFrame:
     """Each document's ``log_weight``, its ``priority`` with the noise added, and whether it is ``kept``.
 
     ``targets`` holds the ``text`` to resemble; `labelled_targets` takes it from labels. The ``share``
     of all rows with the highest priority is kept; repeated rows have one priority and stay or go together.
+    Given labels in place of a number, the share is that of the rows above the priority that separates
+    the good among ``docs`` from the bad. Labels of other documents count for nothing, and all rows are
+    kept unless some cut rejects more labelled bad ones than good ones.
 
     Weights of texts that differ in length cannot be compared, so a text of over ``example_tokens``
     weighs as an average stretch of its own of that length. A null or blank text has log weight 0.
@@ -54,7 +61,7 @@ def resample(
 
 
 def keep_resampled(
-    docs: DataFrame, targets: DataFrame, share: float, *, example_tokens: int = 256, seed: int = 0
+    docs: DataFrame, targets: DataFrame, share: float | DataFrame, *, example_tokens: int = 256, seed: int = 0
 ) -> DataFrame:
     """The documents that `resample` keeps."""
     rejected = _resampled(docs, targets, share, example_tokens, seed).where("NOT kept").select("key").distinct()
@@ -62,16 +69,11 @@ def keep_resampled(
     return docs.select(document_key(), whole_row()).join(rejected, "key", "left_anti").select("row.*")
 
 
-def labelled_targets(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """The documents whose ``quality`` label is 1, and the share of the corpus that may be as good.
-
-    The share is that of the good labels plus two standard errors, which errs toward keeping.
-    Null labels are ignored, and without any the share is 1.
-    """
-    good, total = labels.selectExpr("count_if(quality = 1)", "count(quality)").first()
-    share = min(1.0, good / total + 2 * (good * (total - good) / total**3) ** 0.5) if total else 1.0
+def labelled_targets(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``quality`` label is 1, and the labels that set the share to keep: all but the null ones."""
+    known = labels.where("quality IS NOT NULL").select("doc_id", "quality")
     good_ids = broadcast_if_small(labels.where("quality = 1").select("doc_id"), "32")
-    return docs.select("doc_id", "text").join(good_ids, "doc_id", "left_semi"), share
+    return docs.select("doc_id", "text").join(good_ids, "doc_id", "left_semi"), known
 
 
 def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
@@ -85,8 +87,11 @@ def log_ratios(docs: DataFrame, targets: DataFrame) -> np.ndarray:
     return np.log((target + SMOOTHING) / (expected + SMOOTHING))
 
 
-def _resampled(docs: DataFrame, targets: DataFrame, share: float, example_tokens: int, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
+def _resampled(
+    docs: DataFrame, targets: DataFrame, share: float | DataFrame, example_tokens: int, seed: int
+) -> DataFrame:
+    by_labels = isinstance(share, DataFrame)
+    if not by_labels and not 0 <= share <= 1:
         raise ValueError("share must be between 0 and 1")
     ratios = log_ratios(docs, targets)
 
@@ -98,11 +103,40 @@ def _resampled(docs: DataFrame, targets: DataFrame, share: float, example_tokens
     weighed = map_column(docs.select(document_key(), "text"), "text", weigh, "log_weight double")
     gumbel = -F.log(-F.log(uniform_draw(seed, "key")))
     weighed = materialize(weighed.withColumn("priority", F.col("log_weight") + gumbel), "weights")
+    cut = _cut_by_labels(weighed, share) if by_labels else _cut_by_share(weighed, share)
+    return weighed.withColumn("kept", F.col("priority") >= cut)
+
 
+def _cut_by_share(weighed: DataFrame, share: float) -> float:
     levels = weighed.groupBy(F.lit(0).alias("all"), F.expr("-priority AS order")).count()
     ranked = with_running(levels, ["all"], ["order"], before=sum_before("count"))
     lowest = ranked.where(F.col("before") < round(share * weighed.count())).selectExpr("-max(order)").first()[0]
-    return weighed.withColumn("kept", F.lit(False) if lowest is None else F.col("priority") >= lowest)
+    return math.inf if lowest is None else lowest
+
+
+def _cut_by_labels(weighed: DataFrame, labels: DataFrame) -> float:
+    """The middle of the lowest gap between priorities that leaves the fewest labelled rows on the wrong side.
+
+    The good ones are the targets, so they weigh a little more than equally good documents without a
+    label. Where the gap is too narrow to allow for that, the cut moves down, which errs toward keeping.
+    """
+    labels = broadcast_if_small(distinct_keys(labels, "doc_id", "quality"), "32")
+    labelled = weighed.select("key.doc_id", "priority").join(labels, "doc_id")
+    counts = F.expr("count_if(quality = 1) AS good"), F.expr("count_if(quality != 1) AS bad")
+    levels = labelled.groupBy(F.lit(0).alias("all"), "priority").agg(*counts)
+    ranked = with_running(levels, ["all"], ["priority"], good_below=sum_before("good"), bad_below=sum_before("bad"))
+    ranked = materialize(ranked.withColumn("gain", F.expr("bad_below + bad - good_below - good")), "cuts")
+
+    best = "max_by(priority, struct(gain, -priority)) FILTER (WHERE gain > 0)"
+    last_bad, n_good = ranked.selectExpr(best, "sum(good)").first()
+    if last_bad is None:
+        return -math.inf
+    above = ranked.where((F.col("good") > 0) & (F.col("priority") > last_bad))
+    in_tail = F.when(F.col("good_below") <= _TAIL_SHARE * n_good, F.col("priority"))
+    first_good, tail_end = above.agg(F.min("priority"), F.coalesce(F.max(in_tail), F.min("priority"))).first()
+    if first_good is None:
+        return math.nextafter(last_bad, math.inf)
+    return first_good - max((first_good - last_bad) / 2, tail_end - first_good)
 
 
 def _bucket_counts(docs: DataFrame) -> np.ndarray:

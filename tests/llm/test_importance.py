@@ -51,6 +51,23 @@ def test_documents_whose_labels_were_held_out_are_classified(spark, corpus, corp
     assert queries.quality_sample(spark, corpus_dir).count() == len(corpus["documents"])
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_labels_of_absent_documents_do_not_set_the_share(spark, corpus_dir, quality):
+    docs, labels = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs = docs.join(labels.where(f"quality = {quality}"), "doc_id", "left_semi")
+    sampled = rows_of(importance.resample(docs, *importance.labelled_targets(docs, labels)))
+    assert {row["kept"] for row in sampled} == {quality == 1}
+
+
+def test_an_unlabelled_group_of_copies_does_not_shield_junk(spark):
+    # The junk and the spam are made up for the test.
+    junk, spam = [prose(seed, 20).upper() for seed in range(80, 100)], "buy!!! now!!! " * 60
+    docs = documents(spark, [*(prose(seed) for seed in range(80)), *junk, *[spam] * 50])
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id < 80) AS quality")
+    kept = importance.keep_resampled(docs, *importance.labelled_targets(docs, labels))
+    assert set(by_id(kept)) == set(range(80))
+
+
 def test_odd_rows_no_labels_and_no_rows(spark, odd_docs, no_docs):
     targets = documents(spark, [prose(seed) for seed in range(50)])
     sampled = rows_of(importance.resample(odd_docs, targets, 0.5))
