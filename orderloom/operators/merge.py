@@ -7,30 +7,37 @@ The result equals applying the rows one at a time in ``LOAD_ORDER``:
   and gets ``updated_ingestion_at`` now;
 * a match with the same hash is left alone, and nothing is ever deleted.
 
-It gets there in two set-based steps: ``settle`` reduces the batch to the row that each key ends
-on, and ``upsert`` applies those rows at once. The main table is only ever the streamed side of a
-join on a unique key, so a key with many stored repeats can be split over tasks.
+Payloads are most of the data, so they are shuffled once: the stored and staged rows of a key meet
+in a window, in ranges that suit the table's files. A key with too many stored repeats for one task
+takes two steps instead: ``settle`` reduces the batch to the row that the key ends on, and ``upsert``
+applies that row in a join, which can be split over tasks.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.config import LOAD_KEYS, KeySpec
-from orderloom.operators.keys import match_key
+from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
+from orderloom.operators.keys import key_columns, match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast
+from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast, thinned
 from orderloom.sources.tables import Table
 
+# A key with more stored rows than this is not left to one task.
+MAX_ROWS_PER_KEY = 50_000
+
 _AUDIT_TIMES = ["ingested_at", "updated_ingestion_at"]
 _VALUES = [name for name in schemas.MAIN.names if name not in _AUDIT_TIMES]
 _ROW = f"struct({', '.join(_VALUES)})"
 _TURN = f"struct({', '.join(schemas.LOAD_ORDER)}, row_hash)"
+_CLAIM = ["source", "sheet_kind", *LINE_FIELDS, "claim_rest"]
+_DIGEST = f"xxhash64({', '.join(_CLAIM)})"
+_IN_TURN = ["is_stored", *schemas.LOAD_ORDER, "row_hash"]
 
 # A stored row changes unless every staged row of its key has the hash that it has itself.
 _CHANGES = "new.revised OR new.row_hash != row_hash"
@@ -107,6 +114,83 @@ def _inserted(settled: DataFrame, stored_keys: DataFrame, now: datetime) -> Data
     return new_rows.selectExpr(*schemas.MAIN.names)
 
 
+def _with_claim(typed: DataFrame, keys: KeySpec, *, is_stored: bool) -> DataFrame:
+    """Complete the ``_CLAIM`` columns, in which rows are equal if they match. A row without a key claims itself."""
+    content = "string(NULL)" if is_stored else "sha2(raw_payload, 256)"
+    itself = F.expr(f"struct(is_stored, {_TURN} AS turn, {content} AS content)")
+    parts = [column for part, column in zip(keys.parts, key_columns(keys)) if part not in LINE_FIELDS]
+    rest = F.struct(*parts, F.when(match_key(keys).isNull(), itself).alias("itself"))
+    return typed.withColumn("is_stored", F.lit(is_stored)).withColumn("claim_rest", rest)
+
+
+def _with_winner(rows: DataFrame, claim: list[str], value: str) -> DataFrame:
+    """Go through each claim's staged rows in turn and then its stored ones, up to the one that ``is_last``.
+
+    ``new`` is the ``value`` of the staged row that has won so far: the first of the last run of one
+    hash. ``revised`` says that there was an earlier run.
+    """
+    in_turn = Window.partitionBy(claim).orderBy(_IN_TURN)
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_run = ~F.col("is_stored") & F.coalesce(F.lag("row_hash").over(in_turn) != F.col("row_hash"), F.lit(True))
+    winner = F.last(F.expr(f"if(starts_run, {value}, NULL)"), ignorenulls=True)
+    runs = rows.withColumns({"starts_run": starts_run, "is_last": F.lead("is_stored").over(in_turn).isNull()})
+    return runs.withColumns({"new": winner.over(so_far), "revised": F.count_if("starts_run").over(so_far) > 1})
+
+
+def _crowded(stored: DataFrame) -> list[int]:
+    """The digests of the claims that have too many rows for one task."""
+    counts = stored.groupBy(F.expr(_DIGEST)).count()
+    return [row[0] for row in counts.where(F.col("count") > MAX_ROWS_PER_KEY).collect()]
+
+
+def _merged(main: Table, stored: DataFrame, batch: DataFrame, now: datetime, keys: KeySpec) -> DataFrame:
+    """The ``stored`` rows of the table after applying a batch of claims, in ranges of its buckets."""
+    stored = _with_claim(stored, keys, is_stored=True)
+    crowded = _crowded(stored)
+    is_crowded, claim = F.expr(_DIGEST).isin(crowded), ["bucket", *_CLAIM]
+
+    values = {name: f"if(changes OR NOT is_stored, new.{name}, {name})" for name in _VALUES} | {
+        "ingested_at": "if(is_stored, ingested_at, run_time)",
+        "updated_ingestion_at": "CASE WHEN changes THEN run_time WHEN is_stored THEN updated_ingestion_at END",
+    }
+    rows = stored.unionByName(batch, allowMissingColumns=True).where(~is_crowded).withColumn("bucket", main.bucket())
+    merged = (
+        _with_winner(rows.repartitionByRange(*claim), claim, _ROW)
+        .where("is_stored OR is_last")
+        .withColumns({"changes": F.expr("revised OR new.row_hash != row_hash"), "run_time": F.lit(now)})
+        .selectExpr(*[f"{values[name]} AS {name}" for name in schemas.MAIN.names])
+    )
+    if not crowded:
+        return merged
+    settled = settle(batch.where(is_crowded).drop(*schemas.PROMOTED.names), keys)
+    return merged.unionByName(upsert(stored.where(is_crowded).select(schemas.MAIN.names), settled, now, keys))
+
+
+def _effects(
+    main: Table, stored: DataFrame, batch: DataFrame, now: datetime, keys: KeySpec, distinct_hashes: bool
+) -> DataFrame:
+    """Each claim that changes the table, whether it ``is_matched``, and the partitions ``touched`` by it."""
+    partition = main.partition_key().alias("partition")
+    # A restarted run finds the rows that it has revised already, and would only write them as they are.
+    is_current = (F.col("updated_ingestion_at").eqNullSafe(now) & F.lit(distinct_hashes)).alias("is_current")
+    stored = _with_claim(stored.where(match_key(keys).isNotNull()), keys, is_stored=True)
+    versions = stored.select(*_CLAIM, "is_stored", "row_hash", partition, is_current)
+    if crowded := _crowded(versions):
+        # All hashes of a partition equal the new one just if the least and the greatest do.
+        is_crowded = F.expr(_DIGEST).isin(crowded)
+        ends = versions.where(is_crowded).groupBy(*_CLAIM, "is_stored", "partition", "is_current")
+        ends = ends.agg(F.expr("explode(array(min(row_hash), max(row_hash))) AS row_hash"))
+        versions = versions.where(~is_crowded).unionByName(ends)
+
+    rows = batch.select(*_CLAIM, *_IN_TURN, partition).unionByName(versions, allowMissingColumns=True)
+    effects = (
+        _with_winner(rows, _CLAIM, "struct(row_hash, partition)")
+        .where("if(is_stored, new.row_hash != row_hash OR (revised AND NOT is_current), is_last)")
+        .selectExpr(*_CLAIM, "is_stored AS is_matched", "array(partition, new.partition) AS touched")
+    )
+    return materialize(effects.distinct(), "effects")
+
+
 def merge_into(
     main: Table, accepted: DataFrame, now: datetime, keys: KeySpec = LOAD_KEYS, *, distinct_hashes: bool = False
 ) -> None:
@@ -114,29 +198,25 @@ def merge_into(
 
     A key can be stored under any creation time, so the key columns of the batch's sources are read
     once. Payloads are read and written only in the partitions that a row enters, leaves or changes
-    in; an exact replay writes nothing.
+    in. A batch that changes no stored row is appended, and an exact replay writes nothing.
+    ``distinct_hashes`` vouches that a hash stands for one row, as when it covers values and position.
     """
-    settled = settle(accepted, keys, distinct_hashes=distinct_hashes)
+    batch = _with_claim(promote(accepted).select(_VALUES), keys, is_stored=False)
     if not main.create().is_written():
-        main.replace(upsert(main.read(), settled, now, keys))
+        main.replace(_merged(main, main.read(), batch, now, keys), in_ranges=True)
         return
 
-    partition = main.partition_key().alias("partition")
-    news = settled.select("key", F.struct("row_hash", "revised", partition).alias("new"))
-    matches = (
-        with_match_key(main.of_sources(settled), keys)
-        .select("key", "row_hash", partition)
-        .join(news, "key")
-        .selectExpr("key", f"if({_CHANGES}, array(partition, new.partition), NULL) AS touched")
-        .distinct()
-    )
-    matches = materialize(matches, "matches")
-    inserted = _inserted(settled, matches, now)
-    touched = matches.select(F.explode("touched")).union(inserted.select(partition)).distinct()
-    partitions = [row[0] for row in touched.collect()]
-    if partitions:
-        updated = _updated(main.read(partitions), settled, now, keys)
-        main.rewrite(updated.unionByName(inserted), partitions)
+    effects = _effects(main, main.of_sources(accepted), batch, now, keys, distinct_hashes)
+    touched = effects.selectExpr("explode(touched) AS partition", "is_matched").distinct().collect()
+    if not touched:
+        return
+    claims = effects.select(F.struct(*_CLAIM).alias("claim")).hint("merge")
+    news = thinned(batch, effects.select(_CLAIM)).join(claims, F.struct(*_CLAIM) == F.col("claim"), "left_semi")
+    if any(row.is_matched for row in touched):
+        partitions = sorted({row.partition for row in touched})
+        main.rewrite(_merged(main, main.read(partitions), news, now, keys), partitions, in_ranges=True)
+    else:
+        main.append(_merged(main, main.no_rows(), news, now, keys), in_ranges=True)
 
 
 def written_by(main: DataFrame, now: datetime) -> DataFrame:

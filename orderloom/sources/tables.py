@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Enough for a few hundred shops. Choose so many that one partition holds a few hundred megabytes at most.
 SOURCE_BUCKETS = 8
 
+# Snappy leaves JSON payloads and hexadecimal hashes twice as large.
+COMPRESSION = "zstd"
+
 # Partition columns that are not part of a schema but follow from ``created_at`` or ``source``.
 _BUCKET = "source_bucket"
 _PERIODS = {
@@ -31,6 +34,9 @@ _PERIODS = {
     "created_year": (IntegerType(), lambda time: F.year(calendar_date(time))),
 }
 
+# Ranges of buckets and sources cut the folders of these columns into few files, unlike those of months or days.
+_FEW_PER_RANGE = {_BUCKET, "source", "sheet_kind", "created_year"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -123,14 +129,18 @@ class Table:
         """At least the table's rows of each ``source`` in ``rows``, from as few folders as the layout allows."""
         if not self.is_written() or not {"source", _BUCKET} & set(self.layout.partition_by):
             return self.read()
-        buckets = [row[0] for row in rows.select(self._bucket()).distinct().collect()]
-        stored = self.scan(buckets) if self._is_bucketed else self.scan().where(self._bucket().isin(buckets))
+        buckets = [row[0] for row in rows.select(self.bucket()).distinct().collect()]
+        stored = self.scan(buckets) if self._is_bucketed else self.scan().where(self.bucket().isin(buckets))
         return stored.selectExpr(*self.schema.names)
 
     def no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def bucket(self) -> Column:
+        """The bucket that a row's source is dealt into."""
+        return F.expr(f"int(pmod(xxhash64(source), {self.layout.buckets}))")
+
     def partition_key(self) -> Column:
         """The partition that a row of the table's schema belongs in."""
         return _partition_key(self._derived.get(name, F.col(name)) for name in self.layout.partition_by)
@@ -141,16 +151,20 @@ class Table:
             return None
         return [row[0] for row in rows.select(self.partition_key()).distinct().collect()]
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole content. They must not be read from this table's own files."""
-        self.create()._write(rows, "overwrite")
+    def replace(self, rows: DataFrame, *, in_ranges: bool = False) -> Table:
+        """Make ``rows`` the whole content. They must not be read from this table's own files.
+
+        ``in_ranges`` vouches that they are shared out evenly, in ranges of ``bucket`` and source. Where
+        such a range falls into only a few folders, that saves shuffling them again.
+        """
+        self.create()._write(rows, "overwrite", in_ranges=in_ranges)
         return self
 
-    def append(self, rows: DataFrame) -> Table:
-        """Add ``rows`` to the content."""
+    def append(self, rows: DataFrame, *, in_ranges: bool = False) -> Table:
+        """Add ``rows`` to the content. ``in_ranges`` is as in ``replace``."""
         if not self.is_written():
             return self.replace(self.read().unionByName(rows.select(self.schema.names)))
-        self.create()._write(rows, "append")
+        self.create()._write(rows, "append", in_ranges=in_ranges)
         return self
 
     def replace_partitions(self, rows: DataFrame) -> Table:
@@ -169,22 +183,30 @@ class Table:
         partitions = self.create().partitions_of(in_groups(self.of_sources(groups), groups).unionByName(rows))
         return self.rewrite(in_groups(self.read(partitions), groups, "left_anti").unionByName(rows), partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None = None, *, fills_all: bool = False) -> Table:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        *,
+        fills_all: bool = False,
+        in_ranges: bool = False,
+    ) -> Table:
         """Replace the given partitions, or the whole table, by rows computed from the table.
 
         An overwrite that stops midway would lose the rows it was computed from. So the new rows
         go to a journal first, and ``create`` applies any complete journal that it finds.
         ``fills_all`` vouches that each of the partitions gets a row, and saves looking for emptied ones.
+        ``in_ranges`` is as in ``replace``.
         """
         if not self.is_written():
             if partitions is not None:
                 raise ValueError("a table that was never written can only be rewritten whole")
-            return self.replace(rows)
+            return self.replace(rows, in_ranges=in_ranges)
         if partitions is not None and not partitions:
             return self
         journal = OwnFolder(self.spark, f"{self._home.uri}/_journal/{uuid4().hex}")
         try:
-            self._checked(rows).write.parquet(f"{journal.uri}/rows")
+            self._checked(rows).write.parquet(f"{journal.uri}/rows", compression=COMPRESSION)
         except Exception:
             journal.remove()
             raise
@@ -238,13 +260,10 @@ class Table:
     def _is_bucketed(self) -> bool:
         return self.layout.partition_by[:1] == (_BUCKET,)
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64(source), {self.layout.buckets}))")
-
     @cached_property
     def _derived(self) -> dict[str, Column]:
         names = [name for name in self.layout.partition_by if name not in self.schema.names]
-        return {name: self._bucket() if name == _BUCKET else _PERIODS[name][1]("created_at") for name in names}
+        return {name: self.bucket() if name == _BUCKET else _PERIODS[name][1]("created_at") for name in names}
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         """Parquet does not enforce required columns, so the write itself fails on a null."""
@@ -256,17 +275,19 @@ class Table:
             columns.append(f"{value} AS {field.name}")
         return rows.selectExpr(*columns)
 
-    def _write(self, rows: DataFrame, mode: str, *, dynamic: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, *, dynamic: bool = False, in_ranges: bool = False) -> None:
         partition_by, cluster_by = self.layout.partition_by, self.layout.cluster_by
         rows = self._checked(rows).withColumns(self._derived)
         if cluster_by:
-            # Unlike a repartition, a rebalance splits a hot partition over several tasks.
-            rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
+            if not (in_ranges and set(partition_by) <= _FEW_PER_RANGE):
+                # Unlike a repartition, a rebalance splits a hot partition over several tasks.
+                rows = rows.hint("rebalance", *partition_by)
+            rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
         (
             rows.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .partitionBy(*partition_by)
-            .parquet(self.data_path)
+            .parquet(self.data_path, compression=COMPRESSION)
         )
         if not self.is_written():
             self._written.write_text()
