@@ -14,16 +14,16 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.config import LINE_FIELDS, STANDARD, Conventions
 from orderloom.functions.text import matches
 from orderloom.functions.times import calendar_date, month_number
-from orderloom.operators.records import canonical_cells, header_names
+from orderloom.operators.records import column_values, tab_headers
 from orderloom.schemas import FILE, LINE, UNIT
 from orderloom.scratch import materialize, scratch_path
-from orderloom.skew import as_lookup, spread
+from orderloom.skew import as_lookup
 
 FEATURE_SLOTS = 1 << 14
 
@@ -163,22 +163,29 @@ def suggest_field_names(grid: DataFrame, conventions: Conventions = STANDARD) ->
     return Scored(scored.select(*_COLUMN, "field_name", "suggested_name"), accuracy.first().asDict())
 
 
+def _shape(text: Column) -> Column:
+    return F.regexp_replace(F.translate(text, "012345678", "9" * 9), r"\p{L}+", "a")
+
+
 def _column_clues(grid: DataFrame, conventions: Conventions) -> DataFrame:
-    """Each distinct ``clue`` of each payload column, with whether the column is unnamed or held out."""
-    hashes = ", ".join(f"xxhash64({kind}, {clue})" for kind, clue in enumerate(_CLUES))
-    clues = (
-        canonical_cells(spread(grid))
-        .where("cell_value IS NOT NULL")
-        .withColumn("shape", F.regexp_replace(F.translate("cell_value", "012345678", "9" * 9), r"\p{L}+", "a"))
-        .selectExpr(*_COLUMN, f"posexplode(array({hashes})) AS (kind, clue)")
-        .distinct()
-    )
+    """Each distinct ``clue`` of each payload column, with whether the column is unnamed or held out.
+
+    Repeats are dropped inside each block of rows, so only the clues of tabs with several blocks are shuffled.
+    """
     last_files = grid.select(FILE).distinct().groupBy("source").agg(F.expr("max(source_file_id) AS last_file"))
-    columns = (
-        header_names(grid, conventions)
-        .where("in_payload")
-        .join(as_lookup(last_files), "source")
+    tabs = tab_headers(grid, conventions).join(as_lookup(last_files), "source")
+    tabs = tabs.selectExpr(*UNIT, "columns", "source_file_id = last_file AS held_out")
+    hashes = ", ".join(
+        f"array_distinct(zip_with(cell_values, shapes, (cell_value, shape) -> xxhash64({kind}, {clue})))"
+        for kind, clue in enumerate(_CLUES)
+    )
+    column = [*_COLUMN, "field_name", "unnamed", "held_out", "is_split"]
+    clues = (
+        column_values(grid, tabs)
+        .withColumn("shapes", F.transform("cell_values", _shape))
         .withColumn("unnamed", matches("field_name", r"unnamed(?:_\d+)?"))
-        .selectExpr(*_COLUMN, "field_name", "unnamed", "source_file_id = last_file AS held_out")
+        .selectExpr(*column, f"posexplode(array({hashes})) AS (kind, clues)")
+        .selectExpr(*column, "kind", "explode(clues) AS clue")
     )
-    return materialize(clues.join(columns.hint("merge"), _COLUMN), "clues")
+    clues = materialize(clues, "clues")
+    return clues.where("NOT is_split").union(materialize(clues.where("is_split").distinct(), "clues")).drop("is_split")

@@ -29,6 +29,8 @@ from orderloom.skew import distinct_keys
 # A tab meets its header in blocks of so many rows, so that a huge tab spreads over many tasks.
 ROWS_PER_BLOCK = 4096
 
+_BLOCK = f"row_number div {ROWS_PER_BLOCK} AS block"
+
 
 def tab_headers(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """One row per header: the unit, its ``cells`` and its ``columns`` (see ``header_columns``)."""
@@ -78,6 +80,31 @@ def canonical_cells(grid: DataFrame) -> DataFrame:
     return with_cell_value(explode_cells(grid.where("row_number > 1"))).drop("cell")
 
 
+def column_values(grid: DataFrame, tabs: DataFrame) -> DataFrame:
+    """One row per payload column and block of rows, with its distinct canonical ``cell_values``.
+
+    ``tabs`` is from ``tab_headers``; columns added to it are kept. A tab that ``is_split`` has several
+    blocks, so its values can repeat from one to the next. Only whole rows are shuffled, never single cells.
+    """
+    block = [*UNIT, "block"]
+    below = grid.where("row_number > 1").select(*UNIT, F.expr(_BLOCK), F.transform("cells", cell_text).alias("texts"))
+    numbers = below.select(block).distinct().groupBy(UNIT).agg(F.collect_list("block").alias("blocks"))
+    headed = numbers.join(tabs.drop("cells").hint("merge"), UNIT)
+    headed = headed.selectExpr("* EXCEPT (blocks)", "size(blocks) > 1 AS is_split", "explode(blocks) AS block")
+    columns = """inline(transform(filter(columns, c -> c.in_payload), c -> struct(
+        c.position + 1 AS column_number,
+        c.name AS field_name,
+        array_compact(array_distinct(transform(texts, row -> get(row, c.position)))) AS cell_values
+    )))"""
+    return (
+        below.repartition(*block)
+        .groupBy(block)
+        .agg(F.collect_list("texts").alias("texts"))
+        .join(headed.hint("merge"), block)
+        .selectExpr("* EXCEPT (block, texts, columns)", columns)
+    )
+
+
 def data_rows(grid: DataFrame) -> DataFrame:
     """The rows below the header that are not blank. Cells beyond the header count too."""
     return grid.where("row_number > 1").where(F.exists("cells", is_filled))
@@ -93,7 +120,7 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     ``wanted`` has one row per file or per unit, and the rows of other units are dropped. The
     ``shared`` columns are added too, but computed once per block rather than once per row.
     """
-    block = F.expr(f"row_number div {ROWS_PER_BLOCK} AS block")
+    block = F.expr(_BLOCK)
     fields = tab_headers(grid, conventions).selectExpr(
         *UNIT,
         """sort_array(transform(
