@@ -196,7 +196,7 @@ class Table:
         An overwrite that stops midway would lose the rows it was computed from. So the new rows
         go to a journal first, and ``create`` applies any complete journal that it finds.
         ``fills_all`` vouches that each of the partitions gets a row, and saves looking for emptied ones.
-        ``in_ranges`` is as in ``replace``.
+        ``in_ranges`` is as in ``replace``; the journal's files keep the ranges.
         """
         if not self.is_written():
             if partitions is not None:
@@ -211,7 +211,7 @@ class Table:
             journal.remove()
             raise
         (journal / "ready").write_text(json.dumps(None if partitions is None else list(partitions)))
-        self._apply(journal, fills_all)
+        self._apply(journal, fills_all, in_ranges)
         journal.remove(first="ready")
         return self
 
@@ -220,11 +220,11 @@ class Table:
         contents = {name: (journals / name).names() for name in journals.names()}
         return [journals / name for name, found in contents.items() if "ready" in found and "applied" not in found]
 
-    def _apply(self, journal: Location, fills_all: bool = False) -> None:
+    def _apply(self, journal: Location, fills_all: bool = False, in_ranges: bool = False) -> None:
         partitions = json.loads((journal / "ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet(f"{journal.uri}/rows")
         is_partial = partitions is not None and bool(self.layout.partition_by)
-        self._write(rows, "overwrite", dynamic=is_partial)
+        self._write(rows, "overwrite", dynamic=is_partial, in_ranges=in_ranges)
         if is_partial and not fills_all:
             filled = {row[0] for row in rows.select(self.partition_key()).distinct().collect()}
             self._empty(set(partitions) - filled)
