@@ -134,10 +134,14 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     # Headers and cells shrink a hundredfold in Parquet, so their size on disk must not get them broadcast.
     blocks = blocks.join(fields.hint("merge"), UNIT, "left")
     blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())")).select("*", *shared)
+    # Kept apart from the texts, the tags are alike from row to row and take little room in the shuffle.
     return (
         data_rows(grid)
-        .select("*", block)
+        .select("*", block, F.to_json("cells.t").alias("t"), "cells.v", "cells.raw")
         .join(blocks.hint("merge"), [*UNIT, "block"])
+        .withColumn("t", F.from_json("t", "array<string>"))
+        .withColumn("cells", F.arrays_zip("t", "v", "raw"))
+        .drop("t", "v", "raw")
         .withColumnRenamed("row_number", "source_row_number")
     )
 
