@@ -17,7 +17,7 @@ from orderloom.config import EXPORT_FAILED, READ_FAILED, Conventions
 from orderloom.operators.discovery import named_targets, select_targets
 from orderloom.schemas import FILE, UNIT
 from orderloom.scratch import materialize
-from orderloom.skew import fits_broadcast
+from orderloom.skew import thinned
 from orderloom.sources import landing, workbooks
 from orderloom.sources.dataset import Dataset
 
@@ -101,9 +101,7 @@ class ListedSheets:
         if len(few) <= MAX_NAMED_TABS:
             of_source, of_file = (F.col(name).isin(sorted({unit[name] for unit in few})) for name in FILE)
             return self.grid.where(of_source & of_file)
-        if fits_broadcast(units, row_bytes="64 + octet_length(source) + octet_length(source_file_id)"):
-            return self.grid.join(F.broadcast(units), UNIT, "left_semi")
-        return self.grid
+        return thinned(self.grid, units.select(UNIT))
 
     def _refused(self, stage: str) -> DataFrame:
         if self.failures is None:
