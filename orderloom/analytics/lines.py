@@ -12,10 +12,14 @@ from orderloom.functions.text import matches
 from orderloom.functions.times import parse_sheet_time
 from orderloom.operators.payloads import SHIPPED_AT_FIELD, with_fields
 from orderloom.schemas import LINE, LOAD_ORDER
+from orderloom.scratch import materialize
+from orderloom.skew import sifted
 from orderloom.sources.tables import Layout, Table
 
 _AMOUNT, _COUNT = DecimalType(14, 2), IntegerType()
 
+_IS_ORDER_LINE = "sheet_kind = 'order' AND order_name IS NOT NULL AND lineitem_id IS NOT NULL"
+
 # Text that is not written like this, such as ``1,200`` or ``1.2E+3``, is read as null.
 _SPELLINGS = {_AMOUNT: r"-?\d{1,12}(?:\.\d\d?)?", _COUNT: r"-?\d{1,6}"}
 
@@ -49,14 +53,25 @@ def order_lines_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, ORDER_LINES, Layout(cluster_by=("source", "created_at")))
 
 
-def order_lines(main: DataFrame) -> DataFrame:
-    """The last loaded row of each order line, typed. ``net_amount`` is price times quantity less discount."""
+def repeated_lines(main: DataFrame) -> DataFrame:
+    """The order lines that have more than one row, stored."""
+    counts = main.where(_IS_ORDER_LINE).groupBy(LINE).count()
+    return materialize(counts.where("count > 1").select(LINE), "repeated")
+
+
+def order_lines(main: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The last loaded row of each order line, typed. ``net_amount`` is price times quantity less discount.
+
+    Given the ``repeated_lines`` of ``main``, the payloads of all other lines are typed without a shuffle.
+    """
+    orders = main.where(_IS_ORDER_LINE)
+    contested, single = (orders, orders.limit(0)) if repeated is None else sifted(orders, repeated)
     last = F.max(F.struct(*LOAD_ORDER, "ingested_at", "raw_payload", "created_at", "lineitem_sku"))
     rows = (
-        main.where("sheet_kind = 'order' AND order_name IS NOT NULL AND lineitem_id IS NOT NULL")
-        .groupBy(LINE)
+        contested.groupBy(LINE)
         .agg(last.alias("last"))
         .selectExpr(*LINE, "last.created_at", "last.lineitem_sku", "last.raw_payload")
+        .unionByName(single.select(*LINE, "created_at", "lineitem_sku", "raw_payload"))
     )
     typed = [_typed(field, kind).alias(name) for name, (field, kind) in _FROM_PAYLOAD.items()]
     return (

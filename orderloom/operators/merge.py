@@ -25,7 +25,7 @@ from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
 from orderloom.operators.keys import key_columns, match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast, thinned
+from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast, in_sized_ranges, size_of, thinned
 from orderloom.sources.tables import Table
 
 # A key with more stored rows than this is not left to one task.
@@ -34,6 +34,7 @@ MAX_ROWS_PER_KEY = 50_000
 _AUDIT_TIMES = ["ingested_at", "updated_ingestion_at"]
 _VALUES = [name for name in schemas.MAIN.names if name not in _AUDIT_TIMES]
 _ROW = f"struct({', '.join(_VALUES)})"
+_ROW_BYTES = "512 + coalesce(octet_length(raw_payload), 0)"
 _TURN = f"struct({', '.join(schemas.LOAD_ORDER)}, row_hash)"
 _CLAIM = ["source", "sheet_kind", *LINE_FIELDS, "claim_rest"]
 _DIGEST = f"xxhash64({', '.join(_CLAIM)})"
@@ -97,7 +98,7 @@ def _updated(main: DataFrame, settled: DataFrame, now: datetime, keys: KeySpec)
     news = settled.where("key IS NOT NULL").select(
         "key", F.struct(*_VALUES, "revised", F.lit(now).alias("updated_ingestion_at")).alias("new")
     )
-    is_small = fits_broadcast(settled, row_bytes="512 + coalesce(octet_length(raw_payload), 0)")
+    is_small = fits_broadcast(settled, _ROW_BYTES)
     columns = [f"if(changes, new.{name}, {name}) AS {name}" for name in [*_VALUES, "updated_ingestion_at"]]
     return (
         with_match_key(main, keys)
@@ -143,8 +144,11 @@ def _crowded(stored: DataFrame) -> list[int]:
     return [row[0] for row in counts.where(F.col("count") > MAX_ROWS_PER_KEY).collect()]
 
 
-def _merged(main: Table, stored: DataFrame, batch: DataFrame, now: datetime, keys: KeySpec) -> DataFrame:
-    """The ``stored`` rows of the table after applying a batch of claims, in ranges of its buckets."""
+def _merged(
+    main: Table, stored: DataFrame, batch: DataFrame, batch_bytes: int, now: datetime, keys: KeySpec
+) -> DataFrame:
+    """The ``stored`` rows of the table after applying up to ``batch_bytes`` of claims, in ranges of its buckets."""
+    size = size_of(stored, _ROW_BYTES) + batch_bytes
     stored = _with_claim(stored, keys, is_stored=True)
     crowded = _crowded(stored)
     is_crowded, claim = F.expr(_DIGEST).isin(crowded), ["bucket", *_CLAIM]
@@ -155,7 +159,7 @@ def _merged(main: Table, stored: DataFrame, batch: DataFrame, now: datetime, key
     }
     rows = stored.unionByName(batch, allowMissingColumns=True).where(~is_crowded).withColumn("bucket", main.bucket())
     merged = (
-        _with_winner(rows.repartitionByRange(*claim), claim, _ROW)
+        _with_winner(in_sized_ranges(rows, size, *claim), claim, _ROW)
         .where("is_stored OR is_last")
         .withColumns({"changes": F.expr("revised OR new.row_hash != row_hash"), "run_time": F.lit(now)})
         .selectExpr(*[f"{values[name]} AS {name}" for name in schemas.MAIN.names])
@@ -203,7 +207,7 @@ def merge_into(
     """
     batch = _with_claim(promote(accepted).select(_VALUES), keys, is_stored=False)
     if not main.create().is_written():
-        main.replace(_merged(main, main.read(), batch, now, keys), in_ranges=True)
+        main.replace(_merged(main, main.read(), batch, size_of(accepted, _ROW_BYTES), now, keys), in_ranges=True)
         return
 
     effects = _effects(main, main.of_sources(accepted), batch, now, keys, distinct_hashes)
@@ -212,11 +216,12 @@ def merge_into(
         return
     claims = effects.select(F.struct(*_CLAIM).alias("claim")).hint("merge")
     news = thinned(batch, effects.select(_CLAIM)).join(claims, F.struct(*_CLAIM) == F.col("claim"), "left_semi")
+    batch_bytes = size_of(accepted, _ROW_BYTES)
     if any(row.is_matched for row in touched):
         partitions = sorted({row.partition for row in touched})
-        main.rewrite(_merged(main, main.read(partitions), news, now, keys), partitions, in_ranges=True)
+        main.rewrite(_merged(main, main.read(partitions), news, batch_bytes, now, keys), partitions, in_ranges=True)
     else:
-        main.append(_merged(main, main.no_rows(), news, now, keys), in_ranges=True)
+        main.append(_merged(main, main.no_rows(), news, batch_bytes, now, keys), in_ranges=True)
 
 
 def written_by(main: DataFrame, now: datetime) -> DataFrame:

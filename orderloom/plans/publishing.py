@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.analytics.lines import ORDER_LINES, order_lines, with_lifecycle
+from orderloom.analytics.lines import ORDER_LINES, order_lines, repeated_lines, with_lifecycle
 from orderloom.analytics.sales import monthly_net_sales
 from orderloom.functions.times import utc_month
 from orderloom.schemas import LINE
 from orderloom.scratch import materialize
-from orderloom.skew import in_groups
+from orderloom.skew import broadcast_if_small, fits_broadcast, in_groups, in_stored_groups, key_bytes, thinned
 from orderloom.sources.tables import FLAT, SOURCE_BUCKETS, Layout, Table, in_buckets
 
 _LEDGER = ["source", "currency"]
@@ -34,7 +34,8 @@ class PublishedSales:
 
     def rebuild(self, main: DataFrame) -> PublishedSales:
         """Compute both tables from the whole main table."""
-        self.sales.replace(monthly_net_sales(with_lifecycle(self.lines.replace(order_lines(main)).read(), main)))
+        self.lines.replace(order_lines(main, repeated_lines(main)))
+        self.sales.replace(monthly_net_sales(with_lifecycle(self.lines.read(), main)))
         return self
 
     def refresh(self, main: Table, changed: DataFrame) -> PublishedSales:
@@ -43,20 +44,22 @@ class PublishedSales:
         Sales are written first: until the lines are, they still say which months a repeated run must restate.
         """
         touched = materialize(changed.select(LINE).dropna().distinct(), "touched")
-        rows, published = main.of_sources(touched), self.lines.create().of_sources(touched)
-        fresh = materialize(order_lines(in_groups(rows, touched)), "lines")
-        current = _dated(in_groups(published, touched, "left_anti").unionByName(fresh))
-        old_and_new = _dated(in_groups(published, touched).unionByName(fresh))
-        months = materialize(old_and_new.select(_MONTH).distinct(), "months")
-
-        restated = monthly_net_sales(with_lifecycle(in_groups(current, months), rows)).where("order_month != 'all'")
-        restated = materialize(restated, "restated")
-        ledgers = months.select(_LEDGER)
+        rows = main.of_sources(touched)
+        fresh = materialize(_lines_of(rows, touched), "lines")
+        stale, kept = _split(self.lines.create().of_sources(touched), touched)
+        current, old_and_new = kept.unionByName(fresh), stale.unionByName(fresh)
+        months = materialize(_dated(old_and_new).select(_MONTH).distinct(), "months")
+
+        restated = monthly_net_sales(with_lifecycle(in_stored_groups(_dated(current), months), rows))
+        restated = materialize(restated.where("order_month != 'all'"), "restated")
+        ledgers = materialize(months.select(_LEDGER).distinct(), "ledgers")
         groups = months.union(ledgers.withColumn("order_month", F.lit("all")))
         unchanged = in_groups(in_groups(self.sales.create().of_sources(touched), ledgers), groups, "left_anti")
-        totals = _totals(unchanged.unionByName(restated), in_groups(current, ledgers))
+        totals = _totals(unchanged.unionByName(restated), in_stored_groups(_dated(current), ledgers))
         self.sales.replace_groups(groups, restated.unionByName(materialize(totals, "totals")))
-        self.lines.replace_groups(touched, fresh)
+
+        partitions = self.lines.partitions_of(old_and_new)
+        self.lines.rewrite(self.lines.within(current, partitions), partitions)
         return self
 
 
@@ -74,6 +77,22 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _lines_of(main: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``touched`` order lines. A semi join would be pushed below their typing, and shuffle the payloads."""
+    rows = thinned(main, touched)
+    return order_lines(rows, repeated_lines(rows)).join(broadcast_if_small(touched, key_bytes(*LINE)), LINE)
+
+
+def _split(lines: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are ``touched``, and the others. If it takes a shuffle to tell them apart, that is done once."""
+    marks = touched.withColumn("mark", F.lit(True))
+    if fits_broadcast(touched, key_bytes(*LINE)):
+        marked = lines.join(F.broadcast(marks), LINE, "left")
+    else:
+        marked = materialize(lines.join(marks.hint("merge"), LINE, "left"), "marked")
+    return marked.where("mark").drop("mark"), marked.where("mark IS NULL").drop("mark")
+
+
 def _dated(lines: DataFrame) -> DataFrame:
     return lines.where("created_at IS NOT NULL").withColumn("order_month", utc_month("created_at"))
 

@@ -72,6 +72,12 @@ def _partition_key(values: Iterable[Column]) -> Column:
     return F.to_json(F.array(*[value.cast("string") for value in values]))
 
 
+def _listed(rows: DataFrame, key: Column, partitions: Collection[str]) -> DataFrame:
+    """The rows whose partition ``key`` is one of the given ones."""
+    listed = ",".join(f"X'{partition.encode().hex()}'" for partition in partitions) or "NULL"
+    return rows.withColumn("_key", key).where(f"binary(_key) IN ({listed})").drop("_key")
+
+
 class Table:
     """A table whose rows are ordinary partitioned Parquet under ``<path>/data``.
 
@@ -121,9 +127,8 @@ class Table:
         if partitions is None:
             return self.scan().selectExpr(*self.schema.names)
         rows = self.scan({int(json.loads(key)[0]) for key in partitions} if self._is_bucketed else None)
-        listed = ",".join(f"X'{key.encode().hex()}'" for key in partitions) or "NULL"
         key = _partition_key(map(F.col, self.layout.partition_by))
-        return rows.withColumn("_key", key).where(f"binary(_key) IN ({listed})").selectExpr(*self.schema.names)
+        return _listed(rows, key, partitions).selectExpr(*self.schema.names)
 
     def of_sources(self, rows: DataFrame) -> DataFrame:
         """At least the table's rows of each ``source`` in ``rows``, from as few folders as the layout allows."""
@@ -151,6 +156,10 @@ class Table:
             return None
         return [row[0] for row in rows.select(self.partition_key()).distinct().collect()]
 
+    def within(self, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+        """Those of ``rows`` that belong in the given partitions; ``None`` stands for all."""
+        return rows if partitions is None else _listed(rows, self.partition_key(), partitions)
+
     def replace(self, rows: DataFrame, *, in_ranges: bool = False) -> Table:
         """Make ``rows`` the whole content. They must not be read from this table's own files.
 
