@@ -25,7 +25,15 @@ from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
 from orderloom.operators.keys import key_columns, match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup, broadcast_if_small, distinct_keys, fits_broadcast, in_sized_ranges, size_of, thinned
+from orderloom.skew import (
+    as_lookup,
+    broadcast_if_small,
+    distinct_keys,
+    fits_broadcast,
+    in_sized_ranges,
+    size_of,
+    thinned,
+)
 from orderloom.sources.tables import Table
 
 # A key with more stored rows than this is not left to one task.
