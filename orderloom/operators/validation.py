@@ -15,7 +15,7 @@ from orderloom.operators.keys import has_blank_part, key_columns
 from orderloom.operators.payloads import with_fields
 from orderloom.schemas import FILE_DETAILS, PROMOTED_TIMES, UNIT
 from orderloom.scratch import materialize
-from orderloom.skew import as_lookup
+from orderloom.skew import as_lookup, broadcast_if_small, key_bytes
 
 
 def _all_parts(specs: Iterable[KeySpec]) -> list[str]:
@@ -77,8 +77,11 @@ def unit_outcomes(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
 
 
 def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The staged rows, less those of units whose verdict has an ``error_message``."""
-    rejected = verdicts.where("error_message IS NOT NULL").select(UNIT)
+    """The staged rows, less those of units whose stored verdict has an ``error_message``.
+
+    The rejected units are measured, since Spark would go by the size of all verdicts and shuffle the payloads.
+    """
+    rejected = broadcast_if_small(verdicts.where("error_message IS NOT NULL").select(UNIT), key_bytes(*UNIT))
     return staged.join(rejected, UNIT, "left_anti").selectExpr(*staged.columns)
 
 
