@@ -135,10 +135,11 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     blocks = blocks.join(fields.hint("merge"), UNIT, "left")
     blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())")).select("*", *shared)
     # Kept apart from the texts, the tags are alike from row to row and take little room in the shuffle.
+    # A hash join holds only a task's headers and lets the cells stream past, where a sort would spill them.
     return (
         data_rows(grid)
         .select("*", block, F.to_json("cells.t").alias("t"), "cells.v", "cells.raw")
-        .join(blocks.hint("merge"), [*UNIT, "block"])
+        .join(blocks.hint("shuffle_hash"), [*UNIT, "block"])
         .withColumn("t", F.from_json("t", "array<string>"))
         .withColumn("cells", F.arrays_zip("t", "v", "raw"))
         .drop("t", "v", "raw")
