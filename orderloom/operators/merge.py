@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.config import LINE_FIELDS, LOAD_KEYS, KeySpec
+from orderloom.functions.text import matches
 from orderloom.operators.keys import key_columns, match_key
 from orderloom.operators.payloads import promote
 from orderloom.scratch import materialize
@@ -48,6 +49,9 @@ _CLAIM = ["source", "sheet_kind", *LINE_FIELDS, "claim_rest"]
 _DIGEST = f"xxhash64({', '.join(_CLAIM)})"
 _IN_TURN = ["is_stored", *schemas.LOAD_ORDER, "row_hash"]
 
+# The columns that differ between the rows of one tab, the most variable in length last.
+_OF_ONE_ROW = [*schemas.PROMOTED.names, "source_row_number", "claim_rest", "row_hash", "hash_bytes", "raw_payload"]
+
 # A stored row changes unless every staged row of its key has the hash that it has itself.
 _CHANGES = "new.revised OR new.row_hash != row_hash"
 
@@ -152,6 +156,20 @@ def _crowded(stored: DataFrame) -> list[int]:
     return [row[0] for row in counts.where(F.col("count") > MAX_ROWS_PER_KEY).collect()]
 
 
+def _in_ranges(rows: DataFrame, size: int, claim: list[str]) -> DataFrame:
+    """The rows in ranges of their claims, shuffled in a form that compresses well.
+
+    What a tab's rows have in common comes first, where it repeats exactly. A SHA-256 in lower-case
+    digits travels as bytes, at half the size; any other hash stays text.
+    """
+    text = F.col("row_hash")
+    is_hex = matches(text, "[0-9a-f]{64}")
+    lean = rows.withColumns({"row_hash": F.when(~is_hex, text), "hash_bytes": F.when(is_hex, F.unhex(text))})
+    lean = lean.select(*[name for name in lean.columns if name not in _OF_ONE_ROW], *_OF_ONE_ROW)
+    spelled = F.coalesce(text, F.translate(F.hex("hash_bytes"), "ABCDEF", "abcdef"))
+    return in_sized_ranges(lean, size, *claim).withColumn("row_hash", spelled).drop("hash_bytes")
+
+
 def _merged(
     main: Table, stored: DataFrame, batch: DataFrame, batch_bytes: int, now: datetime, keys: KeySpec
 ) -> DataFrame:
@@ -167,7 +185,7 @@ def _merged(
     }
     rows = stored.unionByName(batch, allowMissingColumns=True).where(~is_crowded).withColumn("bucket", main.bucket())
     merged = (
-        _with_winner(in_sized_ranges(rows, size, *claim), claim, _ROW)
+        _with_winner(_in_ranges(rows, size, claim), claim, _ROW)
         .where("is_stored OR is_last")
         .withColumns({"changes": F.expr("revised OR new.row_hash != row_hash"), "run_time": F.lit(now)})
         .selectExpr(*[f"{values[name]} AS {name}" for name in schemas.MAIN.names])
