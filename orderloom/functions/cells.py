@@ -26,6 +26,10 @@ _VERBATIM_STRING = rf"(?={_EDGE})(?!{VALUE_ERROR}){UNESCAPED}(?<={_EDGE})"
 _DATE = rf"{YEAR}-\d\d-\d\d"
 _DATETIME = rf"{_DATE}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?{ZONE}?"
 
+# In packed cells, these control characters stand between two texts and for a null.
+_SEPARATOR, _NULL = "\x1f", "\x1e"
+_PARTS = ("t", "raw", "v")
+
 
 def recovered_text(cell: Column) -> Column:
     """The cell's text, or the stored text behind ``#VALUE!`` where there is any."""
@@ -98,3 +102,29 @@ def make_cell(tag: Column | str, text: Column) -> Column:
     """A cell without stored error text."""
     raw = F.lit(None).cast("string")
     return F.named_struct(F.lit("t"), F.lit(tag), F.lit("v"), text, F.lit("raw"), raw)
+
+
+def pack_cells(cells: Column) -> dict[str, Column]:
+    """Columns that carry a row of cells through a shuffle in little room.
+
+    Arrays spend more on offsets and padding than on short texts, so ``packed`` is one text: all tags,
+    then all stored texts, then all values. A row that could not be split again, as it holds one of
+    the two marks or broken UTF-8, has the arrays ``t``, ``raw`` and ``v`` instead.
+    """
+    texts = F.concat(*[cells[part] for part in _PARTS])
+    content = F.array_join(texts, " ")
+    has_mark = content.contains(_SEPARATOR) | content.contains(_NULL)
+    is_plain = (F.size(cells) > 0) & F.is_valid_utf8(content) & ~has_mark
+    arrays = {part: F.when(~is_plain, cells[part]) for part in _PARTS}
+    return arrays | {"packed": F.when(is_plain, F.array_join(texts, _SEPARATOR, _NULL))}
+
+
+def unpack_cells() -> Column:
+    """The cells in the columns of ``pack_cells``. A null cell comes back as one of nulls, which is as empty."""
+
+    def zipped(texts: Column) -> Column:
+        width = (F.size(texts) / len(_PARTS)).cast("int")
+        parts = {part: F.slice(texts, index * width + 1, width) for index, part in enumerate(_PARTS)}
+        return F.arrays_zip(*[F.coalesce(part, parts[part]).alias(part) for part in ("t", "v", "raw")])
+
+    return bind(F.transform(F.split("packed", _SEPARATOR), lambda text: F.when(text != _NULL, text)), zipped)

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.config import STANDARD, Conventions
 from orderloom.functions import headers
-from orderloom.functions.cells import cell_entry, cell_text, cell_type, is_filled, is_unreadable
+from orderloom.functions.cells import (
+    cell_entry,
+    cell_text,
+    cell_type,
+    is_filled,
+    is_unreadable,
+    pack_cells,
+    unpack_cells,
+)
 from orderloom.functions.hashing import row_hash, unit_entries
 from orderloom.functions.json_text import json_object
 from orderloom.functions.sharing import bind, with_struct_fields
@@ -134,19 +142,25 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     # Headers and cells shrink a hundredfold in Parquet, so their size on disk must not get them broadcast.
     blocks = blocks.join(fields.hint("merge"), UNIT, "left")
     blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())")).select("*", *shared)
-    # Kept apart from the texts, the tags are alike from row to row and take little room in the shuffle.
+    packed, unpacked = _packing_steps()
     # A hash join holds only a task's headers and lets the cells stream past, where a sort would spill them.
     return (
         data_rows(grid)
-        .select("*", block, F.to_json("cells.t").alias("t"), "cells.v", "cells.raw")
+        .select("*", block)
+        .withColumns(packed)
         .join(blocks.hint("shuffle_hash"), [*UNIT, "block"])
-        .withColumn("t", F.from_json("t", "array<string>"))
-        .withColumn("cells", F.arrays_zip("t", "v", "raw"))
-        .drop("t", "v", "raw")
+        .withColumn("cells", unpacked)
+        .drop(*packed)
         .withColumnRenamed("row_number", "source_row_number")
     )
 
 
+@cache
+def _packing_steps() -> tuple[dict[str, Column], Column]:
+    """The columns in which a row's cells are shuffled, and the cells from those."""
+    return pack_cells(F.col("cells")), unpack_cells()
+
+
 @cache
 def _payload() -> Column:
     """The row's JSON ``entries`` and its ``raw_payload``, which is null if one is unreadable."""
