@@ -39,6 +39,9 @@ ROWS_PER_BLOCK = 4096
 
 _BLOCK = f"row_number div {ROWS_PER_BLOCK} AS block"
 
+# The JSON labels of a tab's payload fields, in order, and the positions of their cells.
+_FIELDS = "struct<label:array<string>,position:array<int>>"
+
 
 def tab_headers(grid: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """One row per header: the unit, its ``cells`` and its ``columns`` (see ``header_columns``)."""
@@ -129,19 +132,15 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     ``shared`` columns are added too, but computed once per block rather than once per row.
     """
     block = F.expr(_BLOCK)
-    fields = tab_headers(grid, conventions).selectExpr(
-        *UNIT,
-        """sort_array(transform(
-            filter(columns, c -> c.in_payload),
-            c -> struct(concat('"', c.name, '":') AS label, c.position AS position)
-        )) AS fields""",
-    )
+    as_text, fields = _field_steps()
+    layouts = tab_headers(grid, conventions).select(*UNIT, as_text.alias("layout"))
     blocks = grid.where("row_number > 1").select(*UNIT, block).distinct()
     if wanted is not None:
         blocks = blocks.join(wanted, _identity(wanted))
     # Headers and cells shrink a hundredfold in Parquet, so their size on disk must not get them broadcast.
-    blocks = blocks.join(fields.hint("merge"), UNIT, "left")
-    blocks = blocks.withColumn("fields", F.expr("coalesce(fields, array())")).select("*", *shared)
+    blocks = blocks.join(layouts.hint("merge"), UNIT, "left")
+    # This is the shuffle that the join needs. Naming it lets the bulky columns be worked out after it.
+    blocks = blocks.repartition(*UNIT, "block").withColumn("fields", fields).drop("layout").select("*", *shared)
     packed, unpacked = _packing_steps()
     # A hash join holds only a task's headers and lets the cells stream past, where a sort would spill them.
     return (
@@ -155,6 +154,17 @@ def _under_headers(grid: DataFrame, conventions: Conventions, wanted: DataFrame
     )
 
 
+@cache
+def _field_steps() -> tuple[Column, Column]:
+    """A header's payload fields as the one text, ``layout``, in which they are shuffled, and the fields from it."""
+    in_order = F.expr("""sort_array(transform(
+        filter(columns, c -> c.in_payload),
+        c -> struct(concat('"', c.name, '":') AS label, c.position AS position)
+    ))""")
+    layout = bind(in_order, lambda fields: F.struct(*[fields[part].alias(part) for part in ("label", "position")]))
+    return F.to_json(layout), F.from_json(F.coalesce("layout", F.lit('{"label":[],"position":[]}')), _FIELDS)
+
+
 @cache
 def _packing_steps() -> tuple[dict[str, Column], Column]:
     """The columns in which a row's cells are shuffled, and the cells from those."""
