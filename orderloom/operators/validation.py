@@ -58,11 +58,16 @@ def key_gate(staged: DataFrame, keys: KeySpec = LOAD_KEYS) -> DataFrame:
 
     ``issue_count`` counts the unit's rows in ``key_issues``, not its data rows. ``lacks_payload``
     tells that one of the issues is a row without a payload.
+
+    A unit's keys are scattered over all tasks, so only those with an issue are shuffled again. Rows
+    are counted in a second read of the unit columns; ``staged`` should therefore be stored.
     """
     groups = _key_groups(with_key_texts(staged, keys), keys, "any(raw_payload IS NULL) AS lacks_payload")
-    units = groups.groupBy(UNIT).agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(int(is_blank) + int(row_count > 1)) AS issue_count"),
+    issues = groups.selectExpr(*UNIT, "0L AS counted", "int(is_blank) + int(row_count > 1) AS issues", "lacks_payload")
+    rows = staged.selectExpr(*UNIT, "1L AS counted", "0 AS issues", "false AS lacks_payload")
+    units = rows.unionByName(issues.where("issues > 0")).groupBy(UNIT).agg(
+        F.expr("sum(counted) AS row_count"),
+        F.expr("sum(issues) AS issue_count"),
         F.expr("any(lacks_payload) AS lacks_payload"),
     )
     accepted = F.col("issue_count") == 0
